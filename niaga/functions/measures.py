@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from niaga.config import DEFAULT, Settings
 from niaga.functions.text import as_col
 
-MILLION = F.lit(1_000_000).cast("decimal(7,0)")
+
+
+def million() -> Column:
+    """One million as an exact decimal literal."""
+    return F.lit(1_000_000).cast("decimal(7,0)")
 
 
 def pack_weight(sku: Column | str, settings: Settings = DEFAULT) -> Column:
@@ -47,7 +51,7 @@ def qty_mc(sku: Column | str, packs: Column | str, settings: Settings = DEFAULT)
 
 def amount_million(amount: Column | str) -> Column:
     """Rupiah as double millions."""
-    return (as_col(amount) / MILLION).cast("double")
+    return (as_col(amount) / million()).cast("double")
 
 
 def sum_units(sku: Column | str, packs: Column | str, settings: Settings = DEFAULT) -> Column:
@@ -68,7 +72,7 @@ def cartons_2(units_sum: Column | str, settings: Settings = DEFAULT) -> Column:
 
 def millions_2(amount_sum: Column | str) -> Column:
     """Exact rupiah sum -> millions rounded half-even to 2 decimals (decimal)."""
-    return F.bround(as_col(amount_sum) / MILLION, 2).cast("decimal(24,2)")
+    return F.bround(as_col(amount_sum) / million(), 2).cast("decimal(24,2)")
 
 
 def round_2(x: Column | str) -> Column:

@@ -56,7 +56,7 @@ def rfm_features(lines: DataFrame) -> DataFrame:
         *KEYS,
         (newest - F.col("_last")).cast("int").alias("Recency"),
         F.col("Frequency").cast("bigint").alias("Frequency"),
-        M.dbl(F.coalesce(F.col("_amount"), F.lit(0).cast("decimal(28,2)")) / M.MILLION).alias("Monetary"),
+        M.dbl(F.coalesce(F.col("_amount"), F.lit(0).cast("decimal(28,2)")) / M.million()).alias("Monetary"),
         M.whole_half_even(F.col("_n") * newest - F.col("_days"), F.col("_n")).cast("int").alias("Avg_order_gap"),
     )
 

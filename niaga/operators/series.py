@@ -18,7 +18,8 @@ from niaga.functions import measures as M
 from niaga.functions import text
 from niaga.operators.rollups import FIRST_ORDER, WK
 
-ZERO2 = F.lit(0).cast("decimal(24,2)")
+def _zero2():
+    return F.lit(0).cast("decimal(24,2)")
 
 
 def _window_bounds(lines: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def weekly_product_sales(lines: DataFrame, settings: Settings = DEFAULT) -> Data
                       C.week_start("invoice_date"), week_periods(lines), _amount_value(), F.lit(None))
     return df.select(*WK, "company", "product", F.col("_p").alias("week_start"),
                      C.week_label("_p").alias("week_label"),
-                     M.dbl(F.coalesce(M.millions_2("_v"), ZERO2)).alias("amount_million"))
+                     M.dbl(F.coalesce(M.millions_2("_v"), _zero2())).alias("amount_million"))
 
 
 def calendar_spine(lines: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ def _monthly(lines: DataFrame, keys: dict[str, Column], first_attr: dict[str, Co
     df = dense_series(lines, keys, C.month_start("invoice_date"), periods, _amount_value(), F.lit(None),
                       first_attr)
     return df.withColumns({"year": F.year("_p"), "month": F.month("_p"),
-                           "amount_million": M.dbl(F.coalesce(M.millions_2("_v"), ZERO2))})
+                           "amount_million": M.dbl(F.coalesce(M.millions_2("_v"), _zero2()))})
 
 
 def monthly_by_province(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from niaga import schemas
 from niaga.config import DEFAULT, Settings
 from niaga.operators import reports
+from niaga.streaming.source import parquet_stream
 
 ACCEPTED_COLUMNS = ["file_id", "folder", "file_name", "modified_at", "route"]
 
@@ -90,12 +91,9 @@ def ingest_inbox(spark: SparkSession, listing_stream: DataFrame, accepted_path:
     return writer.start()
 
 
-def listing_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream of listing rows from Parquet listing files arriving in ``folder``."""
-    r = spark.readStream.schema(schemas.INBOX)
-    if files_per_batch:
-        r = r.option("maxFilesPerTrigger", files_per_batch)
-    return r.parquet(folder)
+def listing_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream of listing rows from the Parquet listing files at ``path``."""
+    return parquet_stream(spark, path, schemas.INBOX, files_per_batch)
 
 
 def accepted_files(spark: SparkSession, accepted_path: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from niaga import schemas
 from niaga.config import DEFAULT, Settings
 from niaga.functions import measures as M
+from niaga.streaming.source import parquet_stream
 
 
 def monthly_state(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -32,11 +33,9 @@ def finish_monthly(state: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
         M.dbl(F.coalesce(M.cartons_2("units_sum", settings), F.lit(0).cast("decimal(24,2)"))).alias("qty_mc"))
 
 
-def sales_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    r = spark.readStream.schema(schemas.SALES)
-    if files_per_batch:
-        r = r.option("maxFilesPerTrigger", files_per_batch)
-    return r.parquet(folder)
+def sales_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream of appended sales lines from the Parquet files at ``path``."""
+    return parquet_stream(spark, path, schemas.SALES, files_per_batch)
 
 
 def stream_monthly_revenue(lines_stream: DataFrame, result_path: str, checkpoint: str,
