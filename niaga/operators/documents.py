@@ -60,10 +60,11 @@ def records_to_json(rows: DataFrame, group: list[str], record: list[str | Column
     """Nest flat rows into one JSON document per ``group`` (split in parts above
     ``max_records``): {graph_description, filter_links?, <extra>, output: [records]}.
 
-    Records are ordered by ``sort``; NaN becomes null and null fields are kept."""
+    Each record is serialised once (null fields kept), so records may hold
+    maps; records are ordered by ``sort``."""
     extra = extra or {}
     rec_cols = [F.col(c) if isinstance(c, str) else c for c in record]
-    rec = F.struct(*rec_cols)
+    rec = F.to_json(F.struct(*rec_cols), {"ignoreNullFields": "false"})
     counts = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
     parts = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(max_records))).cast("int")
     # ``group`` names documents (chart windows), so the counts are a few rows.
@@ -76,9 +77,11 @@ def records_to_json(rows: DataFrame, group: list[str], record: list[str | Column
     if filter_links is not None:
         fields.append(F.lit(filter_links).alias("filter_links"))
     fields += [F.col(k) for k in extra]
-    fields.append(F.transform("_items", lambda x: x["v"]).alias("output"))
-    return g.select(*group, "part", F.lit(description).alias("graph_type"),
-                    F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("json_file"))
+    head = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    output = F.concat(F.lit("["), F.array_join(F.transform("_items", lambda x: x["v"]), ","), F.lit("]"))
+    doc = F.concat(F.expr("substring(_head, 1, length(_head) - 1)"), F.lit(',"output":'), F.col("_out"), F.lit("}"))
+    return (g.withColumns({"_head": head, "_out": output})
+            .select(*group, "part", F.lit(description).alias("graph_type"), doc.alias("json_file")))
 
 
 def nan_to_null(c: str) -> Column:

@@ -108,7 +108,11 @@ def attach_segments(lines: DataFrame, segments: DataFrame) -> DataFrame:
     three keys, so lines are never multiplied) and its age in days."""
     hist = direct_history(lines)
     newest = newest_date(hist)
-    seg = segments.select(*KEYS, "segment", "Recency")
+    seg = segments.select(*KEYS, "segment")
+    if "Recency" in segments.columns:
+        seg = segments.select(*KEYS, "segment", "Recency")
+    else:
+        seg = seg.join(rfm_features(lines).select(*KEYS, "Recency"), KEYS)
     out = hist.join(seg, KEYS, "left")
     return out.select(
         *KEYS, "invoice_date", "sku", "series_num", M.amount_million("amount").alias("amount_million"),

@@ -10,6 +10,8 @@ strings, rich-text runs and numbers (as written in the file) are read.
 
 from __future__ import annotations
 
+import sys
+
 import io
 import posixpath
 import re
@@ -17,10 +19,14 @@ import zipfile
 import xml.etree.ElementTree as ET
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from niaga import schemas
 
+# Task code of this module travels with the task, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
