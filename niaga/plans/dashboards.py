@@ -204,7 +204,7 @@ def segments(lines: DataFrame, settings: Settings = DEFAULT, method: str = "ward
         clusters = clustering.cluster_gmm(feats).select(*rfm.KEYS, "cluster")
     else:
         raise ValueError(f"unknown clustering method {method!r}")
-    named = rfm.name_segments(scores.join(clusters, rfm.KEYS), settings)
+    named = rfm.name_segments(scores.join(clusters, rfm.KEYS), settings).persist(StorageLevel.MEMORY_AND_DISK)
     return feats, named
 
 

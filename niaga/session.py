@@ -43,3 +43,13 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }
+
+
+def reliable_checkpoint(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used before iterative passes (clustering) so each pass reads the small
+    materialised table instead of recomputing it, and a lost executor does
+    not force a recompute from the source tables."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
