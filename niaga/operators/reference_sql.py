@@ -333,3 +333,371 @@ ORACLES = {
     "month_week_drilldown": MONTH_WEEK_DRILLDOWN,
     "reject_bad_requests": REJECT_BAD_REQUESTS,
 }
+
+FIRST = "(invoice_date, system_date, source_file, source_row)"
+
+COMPANY_SHARE = f"""
+WITH {CHART_LINES},
+c AS (SELECT channel, dt_range, out_province AS province, out_city AS city, company, sum({UNITS}) AS u,
+             sum(amount) AS a, arg_min([latitude, longitude], {FIRST}) AS pos
+      FROM cl GROUP BY ALL),
+r AS (SELECT *, round_even(a * 0.000001, 2) AS am,
+             round_even(sum(a) OVER (PARTITION BY channel, dt_range, province, city) * 0.000001, 2) AS ct FROM c),
+q AS (SELECT channel, dt_range, quantile_cont(am::DOUBLE, [0.25, 0.5, 0.75]) AS e FROM r GROUP BY ALL)
+SELECT r.channel, r.dt_range, province, city, company, {cartons2('u')} AS qty_mc, am::DOUBLE AS amount_million,
+       {percent2('am', 'ct')} AS company_percentage, pos[1] AS latitude, pos[2] AS longitude,
+       (CASE WHEN am <= e[1] THEN 0 WHEN am <= e[2] THEN 1 WHEN am <= e[3] THEN 2 ELSE 3 END)::INTEGER AS size_category
+FROM r JOIN q USING (channel, dt_range)
+"""
+
+MAIN = "(product LIKE '%Starter Deck%' OR product LIKE '%Booster A%' OR product LIKE '%Booster B%')"
+
+
+def _matrix_sql(axis: str, out: str, by: str = "") -> str:
+    by_sel = f"{by}, " if by else ""
+    by_eq = f" AND s.{by} IS NOT DISTINCT FROM x.{by}" if by else ""
+    return f"""
+WITH {CHART_LINES},
+p AS (SELECT DISTINCT channel, dt_range, product FROM cl WHERE {MAIN}),
+x AS (SELECT DISTINCT channel, dt_range, {by_sel}{axis} AS {out} FROM cl),
+s AS (SELECT channel, dt_range, {by_sel}product, {axis} AS {out}, sum(amount) AS a FROM cl GROUP BY ALL)
+SELECT p.channel, p.dt_range, {'x.' + by + ', ' if by else ''}p.product, x.{out},
+       coalesce(round_even(s.a * 0.000001, 2), 0)::DOUBLE AS amount_million
+FROM p JOIN x USING (channel, dt_range)
+LEFT JOIN s ON s.channel = p.channel AND s.dt_range = p.dt_range AND s.product = p.product
+  AND s.{out} IS NOT DISTINCT FROM x.{out}{by_eq}
+"""
+
+
+PRODUCT_BY_CITY = _matrix_sql("out_city", "city")
+PRODUCT_BY_COMPANY = _matrix_sql("company", "company")
+PRODUCT_BY_COMPANY_IN_CITY = _matrix_sql("company", "company", by="city").replace(
+    "FROM cl),", "FROM (SELECT * EXCLUDE (city), out_city AS city FROM cl)),", 1).replace(
+    "sum(amount) AS a FROM cl GROUP BY ALL", "sum(amount) AS a FROM (SELECT * EXCLUDE (city), out_city AS city FROM cl) GROUP BY ALL")
+
+MOBILE_COMPANY = _trim("split_part(CASE WHEN channel = 'chain' THEN split_part(customer_name, '-(', 1) "
+                       "ELSE customer_name END, '(', 1)")
+
+
+def _monthly_entity_sql(entity: str, out: str, attr: str | None, attr_out: str | None) -> str:
+    attr_cte = (f", f AS (SELECT channel, dt_range, {entity} AS {out}, arg_min_null({attr}, {FIRST}) AS {attr_out} "
+                f"FROM cl2 GROUP BY ALL)") if attr else ""
+    attr_sel = f"f.{attr_out}, " if attr else ""
+    attr_join = (f" JOIN f ON f.channel = e.channel AND f.dt_range = e.dt_range AND f.{out} IS NOT DISTINCT FROM e.{out}"
+                 if attr else "")
+    return f"""
+WITH {CHART_LINES},
+cl2 AS (SELECT *, {MOBILE_COMPANY} AS mobile_company FROM cl),
+mo AS (SELECT DISTINCT channel, dt_range, year(invoice_date)::INTEGER AS year, month(invoice_date)::INTEGER AS month FROM cl2),
+e AS (SELECT DISTINCT channel, dt_range, {entity} AS {out} FROM cl2),
+s AS (SELECT channel, dt_range, {entity} AS {out}, year(invoice_date)::INTEGER AS year,
+             month(invoice_date)::INTEGER AS month, sum(amount) AS a FROM cl2 GROUP BY ALL){attr_cte}
+SELECT e.channel, e.dt_range, e.{out}, {attr_sel}mo.year, mo.month,
+       coalesce(round_even(s.a * 0.000001, 2), 0)::DOUBLE AS amount_million
+FROM e JOIN mo USING (channel, dt_range){attr_join}
+LEFT JOIN s ON s.channel = e.channel AND s.dt_range = e.dt_range AND s.{out} IS NOT DISTINCT FROM e.{out}
+  AND s.year = mo.year AND s.month = mo.month
+"""
+
+
+MONTHLY_BY_CITY = _monthly_entity_sql("out_city", "city", "out_province", "province")
+MONTHLY_BY_COMPANY = _monthly_entity_sql("mobile_company", "company", "out_city", "city")
+
+MONTHLY_PRODUCT_SALES = f"""
+WITH {CHART_LINES},
+cl2 AS (SELECT *, {MOBILE_COMPANY} AS mobile_company FROM cl),
+b AS (SELECT channel, dt_range, date_trunc('month', min(invoice_date))::DATE AS lo,
+             date_trunc('month', max(invoice_date))::DATE AS hi FROM cl2 GROUP BY ALL),
+mo AS (SELECT channel, dt_range, unnest(generate_series(lo, hi, INTERVAL 1 MONTH))::DATE AS month_start FROM b),
+pairs AS (SELECT DISTINCT channel, dt_range, mobile_company AS company, product FROM cl2),
+s AS (SELECT channel, dt_range, mobile_company AS company, product,
+             date_trunc('month', invoice_date)::DATE AS month_start, sum(amount) AS a FROM cl2 GROUP BY ALL)
+SELECT p.channel, p.dt_range, p.company, p.product, mo.month_start,
+       coalesce(round_even(s.a * 0.000001, 2), 0)::DOUBLE AS amount_million
+FROM pairs p JOIN mo USING (channel, dt_range)
+LEFT JOIN s ON s.channel = p.channel AND s.dt_range = p.dt_range AND s.company IS NOT DISTINCT FROM p.company
+  AND s.product = p.product AND s.month_start = mo.month_start
+"""
+
+DENSIFY_MONTHS = f"""
+WITH {CHART_LINES},
+mo AS (SELECT DISTINCT channel, dt_range, year(invoice_date)::INTEGER AS year, month(invoice_date)::INTEGER AS month FROM cl),
+e AS (SELECT DISTINCT channel, dt_range, out_province AS province FROM cl),
+s AS (SELECT channel, dt_range, out_province AS province, year(invoice_date)::INTEGER AS year,
+             month(invoice_date)::INTEGER AS month, count(*) AS n FROM cl GROUP BY ALL)
+SELECT e.channel, e.dt_range, e.province, mo.year, mo.month, coalesce(s.n, 0)::BIGINT AS lines
+FROM e JOIN mo USING (channel, dt_range)
+LEFT JOIN s ON s.channel = e.channel AND s.dt_range = e.dt_range AND s.province = e.province
+  AND s.year = mo.year AND s.month = mo.month
+"""
+
+CALENDAR_SPINE = f"""
+WITH {CHART_LINES},
+b AS (SELECT channel, dt_range, date_trunc('week', min(invoice_date))::DATE AS lo,
+             date_trunc('week', max(invoice_date))::DATE AS hi FROM cl GROUP BY ALL),
+wk AS (SELECT channel, dt_range, unnest(generate_series(lo, hi, INTERVAL 7 DAY))::DATE AS week_start FROM b),
+e AS (SELECT DISTINCT channel, dt_range, company FROM cl),
+s AS (SELECT channel, dt_range, company, date_trunc('week', invoice_date)::DATE AS week_start, count(*) AS n
+      FROM cl GROUP BY ALL)
+SELECT e.channel, e.dt_range, e.company, wk.week_start, coalesce(s.n, 0)::BIGINT AS lines
+FROM e JOIN wk USING (channel, dt_range)
+LEFT JOIN s ON s.channel = e.channel AND s.dt_range = e.dt_range AND s.company IS NOT DISTINCT FROM e.company
+  AND s.week_start = wk.week_start
+"""
+
+PALETTE = ("['#ED5565', '#006B72', '#FF8000', '#142F4B', '#881E00', '#44B5BC', '#FFBF41', '#0669B4', "
+           "'#CC4D8B', '#00A37B', '#A1B746', '#693E00', '#005700', '#76079C', '#5D9CEC', '#6C6DA3']")
+
+PROVINCE_PALETTE = f"""
+WITH {CHART_LINES},
+pc AS (SELECT DISTINCT channel, dt_range, out_province AS province, out_city AS city FROM cl),
+p AS (SELECT channel, dt_range, province,
+             row_number() OVER (PARTITION BY channel, dt_range ORDER BY province COLLATE "C") AS i
+      FROM (SELECT DISTINCT channel, dt_range, province FROM pc)),
+c AS (SELECT *, row_number() OVER (PARTITION BY channel, dt_range, province ORDER BY city COLLATE "C" NULLS FIRST) AS j
+      FROM pc)
+SELECT c.channel, c.dt_range, c.province, c.city, ({PALETTE})[((p.i - 1) % 16) + 1] AS province_color,
+       ({PALETTE})[((c.j - 1) % 16) + 1] AS city_color
+FROM c JOIN p USING (channel, dt_range, province)
+"""
+
+ORDER_PRODUCTS = f"""
+WITH p AS (SELECT DISTINCT {SKU} || '; Series ' || series_num AS product FROM invoice_lines)
+SELECT product,
+       row_number() OVER (ORDER BY CASE WHEN contains(product, 'Starter Deck') THEN 0 WHEN contains(product, 'Booster A')
+                          THEN 1 WHEN contains(product, 'Booster B') THEN 2 ELSE 3 END, product COLLATE "C")::INTEGER AS bar_rank,
+       row_number() OVER (ORDER BY CASE WHEN contains(product, 'Starter Deck') THEN 0 ELSE 1 END,
+                          product COLLATE "C")::INTEGER AS series_rank
+FROM p
+"""
+
+ORACLES.update({
+    "company_share": COMPANY_SHARE,
+    "product_by_city": PRODUCT_BY_CITY,
+    "product_by_company": PRODUCT_BY_COMPANY,
+    "product_by_company_in_city": PRODUCT_BY_COMPANY_IN_CITY,
+    "monthly_by_city": MONTHLY_BY_CITY,
+    "monthly_by_company": MONTHLY_BY_COMPANY,
+    "monthly_product_sales": MONTHLY_PRODUCT_SALES,
+    "densify_months": DENSIFY_MONTHS,
+    "calendar_spine": CALENDAR_SPINE,
+    "province_palette": PROVINCE_PALETTE,
+    "order_products": ORDER_PRODUCTS,
+})
+
+ROUTE = ("CASE WHEN NOT (lower(file_name) LIKE '%.xlsx') OR starts_with(file_name, '~$') THEN 'ignored' "
+         "WHEN contains(lower(split_part(file_name, '.', 1)), 'customer') THEN 'master' "
+         "WHEN contains(lower(split_part(file_name, '.', 1)), 'kedaimart') THEN 'chain' ELSE 'direct' END")
+
+DIRECT_ROWS = f"""
+dc AS (SELECT c.* FROM sheet_cells c
+       WHERE c.sheet = 'Sheet1' AND c.file_name IN (SELECT file_name FROM inbox_files WHERE {ROUTE} = 'direct')),
+lay AS (SELECT file_name, sheet, min(CASE WHEN value = 'Date' THEN row END) AS hr, max(row) AS lr
+        FROM dc GROUP BY ALL HAVING min(CASE WHEN value = 'Date' THEN row END) IS NOT NULL),
+tot AS (SELECT DISTINCT file_name, sheet, row FROM dc WHERE col = 1 AND value = 'Total'),
+kept AS (SELECT DISTINCT dc.file_name, dc.sheet, dc.row, dc.col, dc.value FROM dc JOIN lay USING (file_name, sheet)
+         WHERE dc.value IS NOT NULL AND dc.value <> '' AND dc.row > lay.hr + 1 AND dc.row < lay.lr
+           AND (dc.file_name, dc.sheet, dc.row) NOT IN (SELECT (file_name, sheet, row) FROM tot)),
+krow AS (SELECT file_name, sheet, row, max(CASE WHEN col = 0 THEN value END) AS d,
+                max(CASE WHEN col = 1 THEN value END) AS id, max(CASE WHEN col = 2 THEN value END) AS name
+         FROM kept GROUP BY ALL),
+filled AS (SELECT *, last_value(d IGNORE NULLS) OVER (PARTITION BY file_name, sheet ORDER BY row
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS dtext FROM krow),
+heads AS (SELECT DISTINCT dc.file_name, dc.sheet, dc.col AS c, dc.value AS header FROM dc JOIN lay USING (file_name, sheet)
+          WHERE dc.row = lay.hr AND dc.col >= 3 AND dc.value IS NOT NULL AND dc.value <> ''),
+cand AS (SELECT f.file_name, f.sheet, f.row, h.c AS col, h.header, f.dtext, f.id, f.name,
+                (SELECT any_value(value) FROM kept k WHERE k.file_name = f.file_name AND k.sheet = f.sheet
+                   AND k.row = f.row AND k.col = h.c) AS packs,
+                (SELECT any_value(value) FROM kept k WHERE k.file_name = f.file_name AND k.sheet = f.sheet
+                   AND k.row = f.row AND k.col = h.c + 1) AS amt
+         FROM filled f JOIN heads h USING (file_name, sheet))
+"""
+
+SKU_RULE = ("CASE WHEN contains(upper(header), ' A') THEN 'BOOSTER A' WHEN contains(upper(header), ' B') "
+            "THEN 'BOOSTER B' WHEN contains(upper(header), 'STARTER') THEN 'STARTER DECK' ELSE header END")
+SERIES_RULE = "coalesce(nullif(regexp_extract(header, '[0-9]'), ''), '1')"
+REPORT_DATE = "try_strptime(substr(dtext, 1, 10), '%Y-%m-%d')::DATE"
+
+STRIP_REPORT_PADDING = f"""
+WITH {DIRECT_ROWS}
+SELECT file_name, row, col, value FROM kept
+"""
+
+FORWARD_FILL_DATES = f"""
+WITH {DIRECT_ROWS}
+SELECT file_name, row, {REPORT_DATE} AS invoice_date FROM filled
+"""
+
+CLASSIFY_SKU = f"""
+WITH {DIRECT_ROWS}
+SELECT DISTINCT header, {SKU_RULE} AS sku FROM heads
+"""
+
+EXTRACT_SERIES = f"""
+WITH {DIRECT_ROWS}
+SELECT DISTINCT header, {SERIES_RULE} AS series_num FROM heads
+"""
+
+MISSING = "({x} IS NULL OR {x} = '' OR {x} = '-')"
+
+DROP_MISSING_MEASURES = f"""
+WITH {DIRECT_ROWS}
+SELECT file_name, row, col, NOT {MISSING.format(x='packs')} AND NOT {MISSING.format(x='amt')} AS kept,
+       CASE WHEN {MISSING.format(x='packs')} AND {MISSING.format(x='amt')} THEN 'missing both'
+            WHEN {MISSING.format(x='packs')} THEN 'missing packs' WHEN {MISSING.format(x='amt')} THEN 'missing amount' END AS reason
+FROM cand
+"""
+
+UNPIVOT_DIRECT_REPORT = f"""
+WITH {DIRECT_ROWS},
+l AS (SELECT *, {SKU_RULE} AS sku, TRY_CAST(packs AS DECIMAL(18, 2)) AS p, TRY_CAST(amt AS DECIMAL(18, 2)) AS a
+      FROM cand WHERE NOT {MISSING.format(x='packs')} AND NOT {MISSING.format(x='amt')})
+SELECT file_name, row, col, {REPORT_DATE} AS invoice_date, regexp_replace(id, '\\.0$', '') AS customer_id,
+       name AS customer_name, sku, {SERIES_RULE} AS series_num, p AS qty_packs, a AS amount,
+       CASE WHEN sku = 'STARTER DECK' THEN p::DOUBLE / 120 ELSE p::DOUBLE / 720 END AS qty_mc,
+       a::DOUBLE / 1000000 AS amount_million
+FROM l
+"""
+
+CHAIN_BLOCKS = f"""
+cc AS (SELECT file_name, sheet, row, col, {_trim('value')} AS value FROM sheet_cells
+       WHERE file_name IN (SELECT file_name FROM inbox_files WHERE {ROUTE} = 'chain')),
+st AS (SELECT file_name, sheet, row, row_number() OVER (PARTITION BY file_name, sheet ORDER BY row) AS block
+       FROM (SELECT DISTINCT file_name, sheet, row FROM cc WHERE value = 'Invoice Date')),
+en AS (SELECT file_name, sheet, row, row_number() OVER (PARTITION BY file_name, sheet ORDER BY row) AS block
+       FROM (SELECT DISTINCT file_name, sheet, row FROM cc WHERE value = 'Total')),
+ti AS (SELECT file_name, sheet, row, arg_min(value, col) AS title FROM cc WHERE value IS NOT NULL AND value <> ''
+       GROUP BY ALL),
+blocks AS (SELECT st.file_name, st.sheet, st.block::INTEGER AS block, st.row AS start_row, en.row AS end_row,
+                  nullif(regexp_extract(ti.title, '[0-9]'), '') AS series_num
+           FROM st JOIN en USING (file_name, sheet, block)
+           LEFT JOIN ti ON ti.file_name = st.file_name AND ti.sheet = st.sheet AND ti.row = st.row - 1),
+chead AS (SELECT b.*, c.col AS c, c.value AS header FROM blocks b JOIN cc c
+          ON c.file_name = b.file_name AND c.sheet = b.sheet AND c.row = b.start_row AND c.col >= 2
+          WHERE c.value IS NOT NULL AND c.value <> ''),
+crow AS (SELECT b.file_name, b.sheet, b.block, r.row, max(CASE WHEN r.col = 0 AND r.value <> '' THEN r.value END) AS d,
+                max(CASE WHEN r.col = 1 THEN r.value END) AS name
+         FROM blocks b JOIN cc r ON r.file_name = b.file_name AND r.sheet = b.sheet
+           AND r.row > b.start_row + 1 AND r.row < b.end_row
+         GROUP BY ALL),
+cfill AS (SELECT *, last_value(d IGNORE NULLS) OVER (PARTITION BY file_name, sheet, block ORDER BY row
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS dtext FROM crow),
+ccand AS (SELECT f.file_name, f.sheet, f.row, h.c AS col, h.header, h.series_num, f.dtext, f.name,
+                 (SELECT any_value(value) FROM cc k WHERE k.file_name = f.file_name AND k.sheet = f.sheet
+                    AND k.row = f.row AND k.col = h.c) AS packs,
+                 (SELECT any_value(value) FROM cc k WHERE k.file_name = f.file_name AND k.sheet = f.sheet
+                    AND k.row = f.row AND k.col = h.c + 1) AS amt
+          FROM cfill f JOIN chead h USING (file_name, sheet, block)),
+cval AS (SELECT *, CASE WHEN {MISSING.format(x='packs')} THEN 0::DECIMAL(18, 2) ELSE TRY_CAST(packs AS DECIMAL(18, 2)) END AS p,
+                CASE WHEN {MISSING.format(x='amt')} THEN 0::DECIMAL(18, 2) ELSE TRY_CAST(amt AS DECIMAL(18, 2)) END AS a
+         FROM ccand)
+"""
+
+SPLIT_REPORT_BLOCKS = f"""
+WITH {CHAIN_BLOCKS}
+SELECT file_name, sheet, block, start_row, end_row, series_num FROM blocks
+"""
+
+DROP_ZERO_MEASURES = f"""
+WITH {CHAIN_BLOCKS}
+SELECT file_name, row, col, p AS qty_packs, a AS amount, NOT (p = 0 AND a = 0) AS kept FROM cval
+"""
+
+UNPIVOT_CHAIN_REPORT = f"""
+WITH {CHAIN_BLOCKS}
+SELECT file_name, row, col, {REPORT_DATE} AS invoice_date, name AS customer_name, header AS sku, series_num,
+       p AS qty_packs, a AS amount, CASE WHEN header = 'STARTER DECK' THEN p::DOUBLE / 120 ELSE p::DOUBLE / 720 END AS qty_mc,
+       a::DOUBLE / 1000000 AS amount_million
+FROM cval WHERE NOT (p = 0 AND a = 0)
+"""
+
+PROMOTE_HEADER = f"""
+WITH f AS (SELECT DISTINCT file_name, {ROUTE} AS route FROM inbox_files),
+c AS (SELECT s.*, f.route FROM sheet_cells s JOIN f USING (file_name) WHERE f.route IN ('direct', 'master')),
+h AS (SELECT file_name, sheet, min(row) AS hr FROM c
+      WHERE (route = 'direct' AND value = 'Date') OR (route = 'master' AND col = 0 AND value IN ('Customer No.', 'Customer Number'))
+      GROUP BY ALL),
+names AS (SELECT c.file_name, c.sheet, c.col, any_value(c.value) AS header FROM c JOIN h USING (file_name, sheet)
+          WHERE c.row = h.hr GROUP BY ALL)
+SELECT c.file_name, c.sheet, c.row, c.col, c.value, n.header
+FROM c JOIN h USING (file_name, sheet)
+LEFT JOIN names n ON n.file_name = c.file_name AND n.sheet = c.sheet AND n.col = c.col
+WHERE c.row > h.hr
+"""
+
+MASTER_ROWS = f"""
+m AS (SELECT arg_max(file_name, (modified_at, file_id)) AS file_name FROM inbox_files WHERE {ROUTE} = 'master'),
+mc AS (SELECT * FROM sheet_cells WHERE file_name = (SELECT file_name FROM m) AND sheet IN ('Non-Kedaimart', 'Kedaimart')),
+mh AS (SELECT sheet, min(row) AS hr FROM mc WHERE col = 0 AND value IN ('Customer No.', 'Customer Number') GROUP BY ALL),
+mrow AS (SELECT mc.sheet, mc.row, max(CASE WHEN col = 0 THEN value END) AS c0, max(CASE WHEN col = 1 THEN value END) AS c1,
+                max(CASE WHEN col = 2 THEN value END) AS c2, max(CASE WHEN col = 3 THEN value END) AS c3,
+                max(CASE WHEN col = 4 THEN value END) AS c4, max(CASE WHEN col = 5 THEN value END) AS c5,
+                max(CASE WHEN col = 6 THEN value END) AS c6
+         FROM mc JOIN mh USING (sheet) WHERE mc.row > mh.hr AND mc.value IS NOT NULL AND mc.value <> '' GROUP BY ALL),
+um AS (SELECT sheet, row, CASE WHEN sheet = 'Kedaimart' THEN 'INDO' ELSE 'NON_INDO' END AS indo_type,
+              CASE WHEN sheet = 'Kedaimart' THEN
+                CASE WHEN contains(c1, '(') THEN coalesce(nullif(regexp_extract(c1, '\\w+[\\d\\-]\\w+'), ''), c1) ELSE c1 END
+              ELSE c0 END AS customer_id,
+              c1 AS customer_name, c2 AS customer_address, c3 AS city, c4 AS province, c5 AS shop_type, c6 AS contact_name
+       FROM mrow),
+nm AS (SELECT sheet, row, upper(indo_type) AS indo_type, customer_id, upper(customer_name) AS customer_name,
+              upper(customer_address) AS customer_address, upper(city) AS city, upper(province) AS province,
+              upper(shop_type) AS shop_type, upper(contact_name) AS contact_name FROM um),
+dd AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY customer_id, customer_name
+          ORDER BY CASE WHEN sheet = 'Non-Kedaimart' THEN 0 ELSE 1 END, row) AS rn FROM nm) WHERE rn = 1)
+"""
+
+UNION_MASTER_SHEETS = f"""
+WITH {MASTER_ROWS}
+SELECT * FROM um
+"""
+
+NORMALIZE_MASTER = f"""
+WITH {MASTER_ROWS}
+SELECT * FROM nm
+"""
+
+DEDUPE_CUSTOMERS = f"""
+WITH {MASTER_ROWS}
+SELECT * FROM dd
+"""
+
+FULL_ADDRESS = f"""
+WITH {MASTER_ROWS}
+SELECT sheet, row, customer_id, concat_ws(', ', customer_address, city, province) || ', Indonesia' AS full_address FROM nm
+"""
+
+EXTRACT_OUTLET_CODE = f"""
+WITH {MASTER_ROWS}
+SELECT DISTINCT customer_name, customer_id FROM um WHERE indo_type = 'INDO'
+"""
+
+CARRY_FORWARD_GEOCODES = f"""
+WITH {MASTER_ROWS},
+cur AS (SELECT * FROM customer_snapshots WHERE updated_date = (SELECT max(updated_date) FROM customer_snapshots)),
+k AS (SELECT customer_id, first({'f': formal_address, 'lo': longitude, 'la': latitude}
+                                ORDER BY formal_address NULLS FIRST, longitude NULLS FIRST, latitude NULLS FIRST) AS g
+      FROM cur WHERE longitude IS NOT NULL GROUP BY ALL)
+SELECT dd.customer_id, dd.customer_name, k.g.f AS formal_address, k.g.lo AS longitude, k.g.la AS latitude,
+       k.g IS NOT NULL AS carried
+FROM dd LEFT JOIN k USING (customer_id)
+"""
+
+ORACLES.update({
+    "strip_report_padding": STRIP_REPORT_PADDING,
+    "forward_fill_dates": FORWARD_FILL_DATES,
+    "classify_sku": CLASSIFY_SKU,
+    "extract_series": EXTRACT_SERIES,
+    "drop_missing_measures": DROP_MISSING_MEASURES,
+    "unpivot_direct_report": UNPIVOT_DIRECT_REPORT,
+    "split_report_blocks": SPLIT_REPORT_BLOCKS,
+    "drop_zero_measures": DROP_ZERO_MEASURES,
+    "unpivot_chain_report": UNPIVOT_CHAIN_REPORT,
+    "promote_header": PROMOTE_HEADER,
+    "union_master_sheets": UNION_MASTER_SHEETS,
+    "normalize_master": NORMALIZE_MASTER,
+    "dedupe_customers": DEDUPE_CUSTOMERS,
+    "full_address": FULL_ADDRESS,
+    "extract_outlet_code": EXTRACT_OUTLET_CODE,
+    "carry_forward_geocodes": CARRY_FORWARD_GEOCODES,
+})

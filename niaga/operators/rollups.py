@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from niaga.config import DEFAULT, Settings
 from niaga.functions import measures as M
 from niaga.operators.binning import with_quartile_bin
+from niaga.operators.common import join_null_safe
 
 WK = ["channel", "dt_range"]
 FIRST_ORDER = ["invoice_date", "system_date", "source_file", "source_row"]
@@ -150,7 +151,7 @@ def _matrix(lines: DataFrame, axis: str, out: str, settings: Settings, by: list[
     sums = (lines.groupBy(*WK, *by, "product", F.col(axis).alias(out))
             .agg(M.sum_amount("amount").alias("_amount")))
     grid = products.join(axis_vals, WK)
-    return (grid.join(sums, [*WK, *by, "product", out], "left")
+    return (join_null_safe(grid, sums, [*WK, *by, "product", out], "left")
             .select(*WK, *by, "product", out,
                     M.dbl(F.coalesce(M.millions_2("_amount"), F.lit(0).cast("decimal(24,2)")))
                     .alias("amount_million")))
