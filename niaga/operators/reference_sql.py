@@ -675,7 +675,7 @@ SELECT DISTINCT customer_name, customer_id FROM um WHERE indo_type = 'INDO'
 CARRY_FORWARD_GEOCODES = f"""
 WITH {MASTER_ROWS},
 cur AS (SELECT * FROM customer_snapshots WHERE updated_date = (SELECT max(updated_date) FROM customer_snapshots)),
-k AS (SELECT customer_id, first({'f': formal_address, 'lo': longitude, 'la': latitude}
+k AS (SELECT customer_id, first({{'f': formal_address, 'lo': longitude, 'la': latitude}}
                                 ORDER BY formal_address NULLS FIRST, longitude NULLS FIRST, latitude NULLS FIRST) AS g
       FROM cur WHERE longitude IS NOT NULL GROUP BY ALL)
 SELECT dd.customer_id, dd.customer_name, k.g.f AS formal_address, k.g.lo AS longitude, k.g.la AS latitude,
