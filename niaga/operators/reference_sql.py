@@ -701,3 +701,135 @@ ORACLES.update({
     "extract_outlet_code": EXTRACT_OUTLET_CODE,
     "carry_forward_geocodes": CARRY_FORWARD_GEOCODES,
 })
+
+CURRENT = "cur AS (SELECT * FROM customer_snapshots WHERE updated_date = (SELECT max(updated_date) FROM customer_snapshots))"
+
+DIRECT_LINES = f"""
+{DIRECT_ROWS.strip()},
+dl AS (SELECT file_name, row, col, regexp_replace(id, '\\.0$', '') AS customer_id, name AS customer_name,
+              {REPORT_DATE} AS invoice_date, {SKU_RULE} AS sku, {SERIES_RULE} AS series_num,
+              TRY_CAST(amt AS DECIMAL(18, 2)) AS amount
+       FROM cand WHERE NOT {MISSING.format(x='packs')} AND NOT {MISSING.format(x='amt')})
+"""
+
+ENRICH_DIRECT_SALES = f"""
+WITH {DIRECT_LINES}, {CURRENT},
+m AS (SELECT customer_id, first({{'ci': city, 'pr': province, 'st': shop_type, 'ad': customer_address,
+                                  'la': latitude, 'lo': longitude}}
+                                ORDER BY customer_name NULLS FIRST, customer_address NULLS FIRST, city NULLS FIRST,
+                                         province NULLS FIRST, shop_type NULLS FIRST, latitude NULLS FIRST,
+                                         longitude NULLS FIRST) AS g
+      FROM cur WHERE indo_type = 'NON_INDO' GROUP BY ALL)
+SELECT file_name, row, col, dl.customer_id, coalesce(g.ci, 'CITY NA') AS city, g.pr AS province, g.st AS shop_type,
+       g.ad AS customer_address, g.la AS latitude, g.lo AS longitude
+FROM dl LEFT JOIN m USING (customer_id)
+"""
+
+CHAIN_LINES = f"""
+{CHAIN_BLOCKS.strip()},
+chl AS (SELECT file_name, row, col, {REPORT_DATE} AS invoice_date, name AS customer_name, header AS sku, series_num,
+               a AS amount FROM cval WHERE NOT (p = 0 AND a = 0))
+"""
+
+ENRICH_CHAIN_SALES = f"""
+WITH {CHAIN_LINES}, {CURRENT},
+m AS (SELECT customer_name, first({{'ci': city, 'pr': province, 'st': shop_type, 'la': latitude, 'lo': longitude}}
+                                  ORDER BY customer_id DESC NULLS LAST, city DESC NULLS LAST, province DESC NULLS LAST,
+                                           shop_type DESC NULLS LAST, latitude DESC NULLS LAST,
+                                           longitude DESC NULLS LAST) AS g
+      FROM cur WHERE indo_type = 'INDO' GROUP BY ALL)
+SELECT file_name, row, col, chl.customer_name, coalesce(g.ci, 'CITY NA') AS city, g.pr AS province,
+       g.st AS shop_type, g.la AS latitude, g.lo AS longitude
+FROM chl LEFT JOIN m USING (customer_name)
+"""
+
+UNKNOWN_CUSTOMERS = f"""
+WITH {DIRECT_LINES}, {CHAIN_BLOCKS.strip()},
+chl AS (SELECT name AS customer_name FROM cval WHERE NOT (p = 0 AND a = 0)), {CURRENT}
+SELECT DISTINCT 'direct' AS channel, customer_id AS customer FROM dl
+WHERE customer_id IS NOT NULL AND customer_id <> ''
+  AND customer_id NOT IN (SELECT customer_id FROM cur WHERE indo_type = 'NON_INDO' AND customer_id IS NOT NULL)
+UNION ALL
+SELECT DISTINCT 'chain', customer_name FROM chl
+WHERE customer_name IS NOT NULL AND customer_name <> ''
+  AND customer_name NOT IN (SELECT customer_name FROM cur WHERE indo_type = 'INDO' AND customer_name IS NOT NULL)
+"""
+
+DROP_ALREADY_LOADED = f"""
+WITH {DIRECT_LINES}, {CHAIN_LINES.strip()},
+b AS (SELECT 'direct' AS channel, file_name, row, col, invoice_date, sku, series_num, amount, customer_name FROM dl
+      UNION ALL
+      SELECT 'chain', file_name, row, col, invoice_date, sku, series_num, amount, customer_name FROM chl)
+SELECT channel, file_name, row, col,
+       EXISTS (SELECT 1 FROM invoice_lines h WHERE h.channel = b.channel
+               AND h.invoice_date IS NOT DISTINCT FROM b.invoice_date AND h.sku IS NOT DISTINCT FROM b.sku
+               AND h.series_num IS NOT DISTINCT FROM b.series_num AND h.amount IS NOT DISTINCT FROM b.amount
+               AND h.customer_name IS NOT DISTINCT FROM b.customer_name) AS already_loaded
+FROM b
+"""
+
+ERROR_REPORT = f"""
+WITH {CURRENT},
+run_day AS (SELECT max(system_date) AS d FROM invoice_lines),
+batch AS (SELECT * FROM invoice_lines WHERE system_date = (SELECT d FROM run_day)),
+bad AS (SELECT * FROM batch WHERE qty_packs < 0 OR sku IS NULL OR series_num IS NULL OR customer_name IS NULL
+        OR invoice_date IS NULL OR system_date IS NULL)
+SELECT (SELECT d FROM run_day) AS processing_date, 'transaction_error' AS type,
+       to_json({{'customer_name': customer_name, 'sku': sku, 'invoice_date': strftime(invoice_date, '%Y-%m-%d'),
+                'qty_mc': qty_mc}})::VARCHAR AS output_json FROM bad
+UNION ALL
+SELECT (SELECT d FROM run_day), 'missing_customer_error', to_json({{'customer': customer}})::VARCHAR FROM (
+  SELECT DISTINCT customer_id AS customer FROM batch WHERE channel = 'direct' AND customer_id IS NOT NULL
+    AND customer_id <> '' AND customer_id NOT IN (SELECT customer_id FROM cur WHERE indo_type = 'NON_INDO' AND customer_id IS NOT NULL)
+  UNION
+  SELECT DISTINCT customer_name FROM batch WHERE channel = 'chain' AND customer_name IS NOT NULL AND customer_name <> ''
+    AND customer_name NOT IN (SELECT customer_name FROM cur WHERE indo_type = 'INDO' AND customer_name IS NOT NULL))
+UNION ALL
+SELECT (SELECT d FROM run_day), 'cusotmer_error_json',
+       to_json({{'customer_id': customer_id, 'customer_name': customer_name, 'city': city,
+                'customer_address': customer_address, 'error_type': error_type}})::VARCHAR
+FROM cur WHERE error_type IS DISTINCT FROM 'No_Error'
+"""
+
+LATEST_DOCUMENTS = """
+WITH p AS (SELECT *, max(process_date) OVER (PARTITION BY surface, category, dt_range) AS newest FROM chart_documents
+           WHERE surface IN ('web', 'mobile') AND category IN ('non_indo', 'indo')
+             AND dt_range IN ('6_month', '3_month', '1_month')),
+r AS (SELECT *, max(process_date) OVER (PARTITION BY surface) AS newest FROM chart_documents
+      WHERE surface IN ('web', 'mobile') AND category = 'rfm')
+SELECT DISTINCT surface, category, dt_range, process_date, graph_type, json_file FROM p
+WHERE to_date = '' AND process_date = newest
+UNION
+SELECT DISTINCT surface, category, dt_range, process_date, graph_type, json_file FROM r WHERE process_date = newest
+"""
+
+PUBLISH_DOCUMENTS = """
+WITH b AS (SELECT * FROM chart_documents WHERE process_date = (SELECT max(process_date) FROM chart_documents)),
+u AS (SELECT *, 1 AS tag FROM b UNION ALL SELECT *, 0 AS tag FROM chart_documents)
+SELECT surface, graph_type, category, dt_range, coalesce(to_date, '') AS to_date, coalesce(from_date, '') AS from_date,
+       process_date, arg_max(json_file, (tag, json_file IS NOT NULL, json_file)) AS json_file
+FROM u GROUP BY surface, graph_type, category, dt_range, coalesce(to_date, ''), coalesce(from_date, ''), process_date
+"""
+
+INVALIDATE_CUSTOM_RANGES = """
+WITH load AS (SELECT DISTINCT channel, invoice_date FROM invoice_lines
+              WHERE system_date = (SELECT max(system_date) FROM invoice_lines)),
+d AS (SELECT *, CASE WHEN regexp_matches(from_date, '^\\d{4}-\\d{2}-\\d{2}$') THEN try_strptime(from_date, '%Y-%m-%d')::DATE END AS f,
+             CASE WHEN regexp_matches(to_date, '^\\d{4}-\\d{2}-\\d{2}$') THEN try_strptime(to_date, '%Y-%m-%d')::DATE END AS t
+      FROM chart_documents WHERE dt_range = 'custom_date')
+SELECT DISTINCT surface, graph_type, category, from_date, to_date, process_date FROM d
+WHERE f IS NOT NULL AND t IS NOT NULL AND EXISTS (
+  SELECT 1 FROM load WHERE load.channel = CASE d.category WHEN 'non_indo' THEN 'direct' WHEN 'indo' THEN 'chain' END
+    AND load.invoice_date BETWEEN d.f AND d.t)
+"""
+
+ORACLES.update({
+    "enrich_direct_sales": ENRICH_DIRECT_SALES,
+    "enrich_chain_sales": ENRICH_CHAIN_SALES,
+    "unknown_customers": UNKNOWN_CUSTOMERS,
+    "drop_already_loaded": DROP_ALREADY_LOADED,
+    "error_report": ERROR_REPORT,
+    "latest_documents": LATEST_DOCUMENTS,
+    "publish_documents": PUBLISH_DOCUMENTS,
+    "invalidate_custom_ranges": INVALIDATE_CUSTOM_RANGES,
+})

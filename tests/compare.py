@@ -6,6 +6,8 @@ import datetime as dt
 import decimal
 import math
 
+import json
+
 import duckdb
 
 TABLES = ["invoice_lines", "customer_snapshots", "sheet_cells", "inbox_files", "gazetteer", "chart_documents",
@@ -35,6 +37,11 @@ def _norm(v):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, str) and v[:1] == "{" and v[-1:] == "}":
+        try:
+            return json.dumps(json.loads(v), sort_keys=True)
+        except ValueError:
+            return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
