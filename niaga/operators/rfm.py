@@ -8,7 +8,7 @@ min and max) are one-row aggregates used as scalar subqueries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from niaga.config import DEFAULT, Settings
@@ -61,34 +61,49 @@ def rfm_features(lines: DataFrame) -> DataFrame:
     )
 
 
-def rfm_scores(features: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
-    """R (recent is 4) and M quartile scores, F equal-width score, and their mean.
-
-    With ``approx_accuracy`` the quartile edges come from ``percentile_approx``
-    (rank error at most 1/accuracy of the customer count); F stays exact."""
+def rfm_stats(features: DataFrame, approx_accuracy: int | None = None):
+    """Quartile edges of Recency and Monetary and the range of Frequency over all
+    customers: one aggregate row, read to the driver as nine numbers."""
     if approx_accuracy is None:
         r_edges, m_edges = F.percentile("Recency", QUARTILES), F.percentile("Monetary", QUARTILES)
     else:
         r_edges = F.percentile_approx(F.col("Recency").cast("double"), QUARTILES, approx_accuracy)
         m_edges = F.percentile_approx("Monetary", QUARTILES, approx_accuracy)
-    stats = features.agg(F.struct(
-        r_edges.alias("r"), m_edges.alias("m"),
-        F.min("Frequency").alias("f_lo"), F.max("Frequency").alias("f_hi")).alias("s")).scalar()
-    r = (F.lit(4) - quartile_bin("Recency", stats.getField("r"))).cast("int")
-    m = (quartile_bin("Monetary", stats.getField("m")) + 1).cast("int")
-    f = equal_width_bin("Frequency", stats.getField("f_lo"), stats.getField("f_hi"))
+    return features.agg(r_edges.alias("r"), m_edges.alias("m"),
+                        F.min("Frequency").alias("f_lo"), F.max("Frequency").alias("f_hi")).first()
+
+
+def _lit_array(values) -> Column:
+    return F.array(*[F.lit(None if v is None else float(v)).cast("double") for v in (values or [None] * 3)])
+
+
+def rfm_scores(features: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
+    """R (recent is 4) and M quartile scores, F equal-width score, and their mean.
+
+    With ``approx_accuracy`` the quartile edges come from ``percentile_approx``
+    (rank error at most 1/accuracy of the customer count); F stays exact. Pass
+    materialised features (see ``session.reliable_checkpoint``): the statistics
+    and the scores each read them once."""
+    st = rfm_stats(features, approx_accuracy)
+    f_lo = F.lit(None if st["f_lo"] is None else float(st["f_lo"])).cast("double")
+    f_hi = F.lit(None if st["f_hi"] is None else float(st["f_hi"])).cast("double")
+    r = (F.lit(4) - quartile_bin("Recency", _lit_array(st["r"]))).cast("int")
+    m = (quartile_bin("Monetary", _lit_array(st["m"])) + 1).cast("int")
+    f = equal_width_bin("Frequency", f_lo, f_hi)
     out = features.withColumns({"R_score": r, "F_score": f, "M_score": m})
     return out.withColumn("RFM_score", (F.col("R_score") + F.col("F_score") + F.col("M_score")) / F.lit(3.0))
 
 
 def scale_features(features: DataFrame, cols: list[str] = FEATURES) -> DataFrame:
     """Min-max scale each column to [0, 1]; a constant column scales to 0."""
-    stats = features.agg(F.struct(*[x for c in cols for x in (F.min(c).alias(f"{c}_lo"),
-                                                                F.max(c).alias(f"{c}_hi"))])).scalar()
+    st = features.agg(*[x for c in cols for x in (F.min(c).alias(f"{c}_lo"), F.max(c).alias(f"{c}_hi"))]).first()
     scaled = {}
     for c in cols:
-        lo, hi = stats.getField(f"{c}_lo").cast("double"), stats.getField(f"{c}_hi").cast("double")
-        scaled[c] = F.when(hi == lo, F.lit(0.0)).otherwise((F.col(c).cast("double") - lo) / (hi - lo))
+        lo, hi = st[f"{c}_lo"], st[f"{c}_hi"]
+        if lo is None or hi is None or lo == hi:
+            scaled[c] = F.lit(0.0)
+        else:
+            scaled[c] = (F.col(c).cast("double") - F.lit(float(lo))) / F.lit(float(hi) - float(lo))
     return features.select(*KEYS, *[v.alias(k) for k, v in scaled.items()])
 
 

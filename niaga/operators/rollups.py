@@ -66,8 +66,9 @@ def province_share(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Province sums and each province's percentage of the window's total of
     rounded province revenues."""
     g = _rounded(lines.groupBy(*WK, F.col("out_province").alias("province")).agg(*_sums(settings)), settings)
-    total = g.groupBy(*WK).agg(F.sum("_amt").alias("_total"))
-    return (g.join(F.broadcast(total), WK)
+    # One row per province and window: the window total is a window sum over these few rows.
+    g = g.withColumn("_total", F.sum("_amt").over(Window.partitionBy(*WK)))
+    return (g
             .select(*WK, "province", M.dbl("_qty").alias("qty_mc"), M.dbl("_amt").alias("amount_million"),
                     M.percent_2("_amt", "_total").alias("percentage"),
                     M.dbl("_total").alias("total_revenue")))
@@ -144,12 +145,15 @@ def main_products(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
 
 
 def _matrix(lines: DataFrame, axis: str, out: str, settings: Settings, by: list[str] | None = None) -> DataFrame:
-    """Zero-filled product x axis revenue grid per window (and per ``by``)."""
+    """Zero-filled product x axis revenue grid per window (and per ``by``).
+
+    Products and axis values are taken from the aggregated sums, so the lines
+    are read once."""
     by = by or []
-    products = main_products(lines, settings)
-    axis_vals = lines.select(*WK, *by, F.col(axis).alias(out)).distinct()
     sums = (lines.groupBy(*WK, *by, "product", F.col(axis).alias(out))
             .agg(M.sum_amount("amount").alias("_amount")))
+    products = main_products(sums, settings)
+    axis_vals = sums.select(*WK, *by, out).distinct()
     grid = products.join(axis_vals, WK)
     return (join_null_safe(grid, sums, [*WK, *by, "product", out], "left")
             .select(*WK, *by, "product", out,

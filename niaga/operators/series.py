@@ -22,35 +22,30 @@ def _zero2():
     return F.lit(0).cast("decimal(24,2)")
 
 
-def _window_bounds(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(*WK).agg(F.min("invoice_date").alias("_lo"), F.max("invoice_date").alias("_hi"))
+def week_periods(per: DataFrame) -> DataFrame:
+    """Per window, every Monday from its first week with lines to its last (``_p`` holds weeks)."""
+    b = per.groupBy(*WK).agg(F.min("_p").alias("_lo"), F.max("_p").alias("_hi"))
+    return b.select(*WK, F.sequence("_lo", "_hi", F.expr("INTERVAL 7 DAYS")).alias("_periods"))
 
 
-def week_periods(lines: DataFrame) -> DataFrame:
-    """Per window, every Monday from the week of its first line to the week of its last."""
-    b = _window_bounds(lines)
-    return b.select(*WK, F.sequence(C.week_start("_lo"), C.week_start("_hi"),
-                                    F.expr("INTERVAL 7 DAYS")).alias("_periods"))
+def all_month_periods(per: DataFrame) -> DataFrame:
+    """Per window, every calendar month from its first month with lines to its last."""
+    b = per.groupBy(*WK).agg(F.min("_p").alias("_lo"), F.max("_p").alias("_hi"))
+    return b.select(*WK, F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH")).alias("_periods"))
 
 
-def all_month_periods(lines: DataFrame) -> DataFrame:
-    """Per window, every calendar month from its first line's month to its last's."""
-    b = _window_bounds(lines)
-    return b.select(*WK, F.sequence(C.month_start("_lo"), C.month_start("_hi"),
-                                    F.expr("INTERVAL 1 MONTH")).alias("_periods"))
-
-
-def seen_month_periods(lines: DataFrame) -> DataFrame:
+def seen_month_periods(per: DataFrame) -> DataFrame:
     """Per window, the months that have lines, ascending."""
-    return lines.groupBy(*WK).agg(F.array_sort(F.collect_set(C.month_start("invoice_date"))).alias("_periods"))
+    return per.groupBy(*WK).agg(F.array_sort(F.collect_set("_p")).alias("_periods"))
 
 
-def dense_series(lines: DataFrame, keys: dict[str, Column], period: Column, periods: DataFrame,
+def dense_series(lines: DataFrame, keys: dict[str, Column], period: Column, periods,
                  value: Column, zero: Column, first_attr: dict[str, Column] | None = None) -> DataFrame:
     """One row per (window, keys, period in the window's list) with the
     aggregated ``value`` or ``zero``; ``first_attr`` adds attributes of the
     entity's first line in the window, by (invoice_date, system_date,
-    source_file, source_row)."""
+    source_file, source_row). ``periods`` builds each window's period list
+    from the aggregated rows, so the lines are read once."""
     first_attr = first_attr or {}
     order = [F.col(c) for c in FIRST_ORDER]
     aggs = [value.alias("_v")]
@@ -61,7 +56,7 @@ def dense_series(lines: DataFrame, keys: dict[str, Column], period: Column, peri
     if first_attr:
         ent_aggs.append(F.min("_first").alias("_first"))
     ent = per.groupBy(*WK, *keys.keys()).agg(*ent_aggs)
-    out = ent.join(F.broadcast(periods), WK).select(
+    out = ent.join(F.broadcast(periods(per)), WK).select(
         *WK, *keys.keys(), *[F.col(f"_first.{k}").alias(k) for k in first_attr],
         F.explode("_periods").alias("_p"), "_m")
     return out.withColumn("_v", F.coalesce(F.try_element_at("_m", F.col("_p")), zero)).drop("_m")
@@ -74,7 +69,7 @@ def _amount_value() -> Column:
 def weekly_product_sales(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Per (window, company, product bought), the zero-filled weekly revenue."""
     df = dense_series(lines, {"company": F.col("company"), "product": F.col("product")},
-                      C.week_start("invoice_date"), week_periods(lines), _amount_value(), F.lit(None))
+                      C.week_start("invoice_date"), week_periods, _amount_value(), F.lit(None))
     return df.select(*WK, "company", "product", F.col("_p").alias("week_start"),
                      C.week_label("_p").alias("week_label"),
                      M.dbl(F.coalesce(M.millions_2("_v"), _zero2())).alias("amount_million"))
@@ -83,7 +78,7 @@ def weekly_product_sales(lines: DataFrame, settings: Settings = DEFAULT) -> Data
 def calendar_spine(lines: DataFrame) -> DataFrame:
     """Per (window, company), every week of the window with its line count."""
     df = dense_series(lines, {"company": F.col("company")}, C.week_start("invoice_date"),
-                      week_periods(lines), F.count(F.lit(1)), F.lit(0).cast("bigint"))
+                      week_periods, F.count(F.lit(1)), F.lit(0).cast("bigint"))
     return df.select(*WK, "company", F.col("_p").alias("week_start"), F.col("_v").cast("bigint").alias("lines"))
 
 
@@ -108,13 +103,13 @@ def _monthly(lines: DataFrame, keys: dict[str, Column], first_attr: dict[str, Co
 
 
 def monthly_by_province(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    df = _monthly(lines, {"province": F.col("out_province")}, None, seen_month_periods(lines))
+    df = _monthly(lines, {"province": F.col("out_province")}, None, seen_month_periods)
     return df.select(*WK, "province", "year", "month", "amount_million")
 
 
 def monthly_by_city(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     df = _monthly(lines, {"city": F.col("out_city")}, {"province": F.col("out_province")},
-                  seen_month_periods(lines))
+                  seen_month_periods)
     return df.select(*WK, "city", "province", "year", "month", "amount_million")
 
 
@@ -125,7 +120,7 @@ def with_mobile_company(lines: DataFrame) -> DataFrame:
 def monthly_by_company(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     lines = with_mobile_company(lines)
     df = _monthly(lines, {"company": F.col("mobile_company")}, {"city": F.col("out_city")},
-                  seen_month_periods(lines))
+                  seen_month_periods)
     return df.select(*WK, "company", "city", "year", "month", "amount_million")
 
 
@@ -134,14 +129,14 @@ def monthly_product_sales(lines: DataFrame, settings: Settings = DEFAULT) -> Dat
     the window, zero-filled."""
     lines = with_mobile_company(lines)
     df = _monthly(lines, {"company": F.col("mobile_company"), "product": F.col("product")}, None,
-                  all_month_periods(lines))
+                  all_month_periods)
     return df.select(*WK, "company", "product", F.col("_p").alias("month_start"), "amount_million")
 
 
 def densify_months(lines: DataFrame) -> DataFrame:
     """Line counts per (window, province, month seen in the window)."""
     df = dense_series(lines, {"province": F.col("out_province")}, C.month_start("invoice_date"),
-                      seen_month_periods(lines), F.count(F.lit(1)), F.lit(0).cast("bigint"))
+                      seen_month_periods, F.count(F.lit(1)), F.lit(0).cast("bigint"))
     return df.select(*WK, "province", F.year("_p").alias("year"), F.month("_p").alias("month"),
                      F.col("_v").cast("bigint").alias("lines"))
 

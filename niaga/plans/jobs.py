@@ -17,7 +17,7 @@ from niaga.functions import measures as M
 from niaga.operators import clustering, customers, dimensions, documents, quality, reports, rfm, rollups, series, windows
 from niaga.plans import dashboards as dashboards_plan
 from niaga.plans import loads
-from niaga.session import fresh_folder
+from niaga.session import fresh_folder, reliable_checkpoint
 from niaga.sources.tables import Tables, scan_sales
 from niaga.streaming import inbox as inbox_stream
 from niaga.streaming import revenue as revenue_stream
@@ -371,18 +371,23 @@ def rfm_features(spark, tables_dir):
     return rfm.rfm_features(Tables(spark, tables_dir).invoice_lines)
 
 
+def _features(spark, tables_dir):
+    """Customer features materialised once in the shared folder for the passes that follow."""
+    return reliable_checkpoint(rfm_features(spark, tables_dir))
+
+
 def rfm_scores(spark, tables_dir):
-    return rfm.rfm_scores(rfm_features(spark, tables_dir)).select(
+    return rfm.rfm_scores(_features(spark, tables_dir)).select(
         *rfm.KEYS, "R_score", "F_score", "M_score", "RFM_score")
 
 
 def rfm_scores_approx(spark, tables_dir, accuracy: int = 10_000):
-    return rfm.rfm_scores(rfm_features(spark, tables_dir), approx_accuracy=accuracy).select(
+    return rfm.rfm_scores(_features(spark, tables_dir), approx_accuracy=accuracy).select(
         *rfm.KEYS, "R_score", "F_score", "M_score", "RFM_score")
 
 
 def scale_features(spark, tables_dir):
-    return rfm.scale_features(rfm_features(spark, tables_dir))
+    return rfm.scale_features(_features(spark, tables_dir))
 
 
 def cluster_ward(spark, tables_dir):
