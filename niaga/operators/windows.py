@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from niaga.config import DEFAULT, Settings
 from niaga.functions import text
-from niaga.functions.text import as_col
 
 
 @dataclass(frozen=True)
@@ -50,9 +49,14 @@ def channel_anchors(lines: DataFrame, settings: Settings = DEFAULT) -> dict[str,
     return {r["channel"]: r["anchor"] for r in rows if r["anchor"] is not None}
 
 
-def preset_windows(lines: DataFrame, settings: Settings = DEFAULT,
-                   channels: list[str] | None = None) -> list[ChartWindow]:
-    anchors = channel_anchors(lines, settings)
+def preset_windows(lines: DataFrame | None, settings: Settings = DEFAULT,
+                   channels: list[str] | None = None, anchors: dict | None = None) -> list[ChartWindow]:
+    """The preset windows of each channel; ``anchors`` (newest date per channel)
+    may be given when the store already knows them."""
+    if anchors is None:
+        anchors = channel_anchors(lines, settings)
+    if len(anchors) > settings.max_channels:
+        raise ValueError(f"more than {settings.max_channels} sales channels")
     out = []
     for ch in sorted(anchors):
         if channels is not None and ch not in channels:
@@ -142,5 +146,3 @@ def trailing_windows(lines: DataFrame, settings: Settings = DEFAULT) -> DataFram
                     F.coalesce("count", F.lit(0)).cast("bigint").alias("lines")))
 
 
-def col_or(c, default):
-    return as_col(c) if c is not None else default
