@@ -833,3 +833,89 @@ ORACLES.update({
     "publish_documents": PUBLISH_DOCUMENTS,
     "invalidate_custom_ranges": INVALIDATE_CUSTOM_RANGES,
 })
+
+LOCATED = f"""
+{MASTER_ROWS.strip()}, {CURRENT},
+k AS (SELECT customer_id, first({{'f': formal_address, 'lo': longitude, 'la': latitude}}
+                                ORDER BY formal_address NULLS FIRST, longitude NULLS FIRST, latitude NULLS FIRST) AS g
+      FROM cur WHERE longitude IS NOT NULL GROUP BY ALL),
+up AS (SELECT dd.*, k.g, k.g IS NOT NULL AS carried,
+              concat_ws(', ', customer_address, city, province) || ', Indonesia' AS full_address
+       FROM dd LEFT JOIN k USING (customer_id)),
+look AS (SELECT *, NOT carried AND (indo_type = 'INDO' OR (indo_type = 'NON_INDO' AND customer_address IS NOT NULL
+                                                          AND city IS NOT NULL)) AS lookup FROM up),
+cand AS (SELECT customer_id, customer_name, full_address, i - 1 AS depth,
+                regexp_replace(array_to_string(string_split(full_address, ',')[i:], ','), '^[\\s\\p{{Z}}]+', '') AS c
+         FROM look, range(1, len(string_split(full_address, ',')) + 1) t(i) WHERE lookup),
+gz AS (SELECT lower({_trim('address')}) AS key,
+              first({{'f': formal_address, 'la': latitude, 'lo': longitude}}
+                    ORDER BY formal_address NULLS FIRST, latitude NULLS FIRST, longitude NULLS FIRST) AS g
+       FROM gazetteer WHERE address IS NOT NULL GROUP BY ALL),
+hit AS (SELECT customer_id, customer_name, arg_min({{'c': c, 'g': gz.g}}, depth) AS h, min(depth) AS d
+        FROM cand JOIN gz ON gz.key = lower({_trim('c')}) GROUP BY ALL),
+geo AS (SELECT look.customer_id, look.customer_name, hit.h.c AS matched_address, hit.h.g.f AS formal_address,
+               hit.h.g.la AS latitude, hit.h.g.lo AS longitude, coalesce(hit.d <> 0, true) AS needs_confirmation
+        FROM look LEFT JOIN hit ON hit.customer_id IS NOT DISTINCT FROM look.customer_id
+          AND hit.customer_name IS NOT DISTINCT FROM look.customer_name
+        WHERE look.lookup),
+flags AS (SELECT look.*, geo.matched_address, geo.formal_address AS f_formal, geo.latitude AS f_lat,
+                 geo.longitude AS f_lon, geo.needs_confirmation,
+                 CASE WHEN indo_type = 'NON_INDO' AND (customer_address IS NULL OR city IS NULL) THEN 'missing city or address'
+                      WHEN lookup AND coalesce(geo.needs_confirmation, false)
+                        THEN 'address and api calling require double confirmation'
+                      ELSE 'No_Error' END AS error_type
+          FROM look LEFT JOIN geo ON geo.customer_id IS NOT DISTINCT FROM look.customer_id
+            AND geo.customer_name IS NOT DISTINCT FROM look.customer_name)
+"""
+
+GEOCODABLE_CUSTOMERS = f"""
+WITH {LOCATED}
+SELECT customer_id, customer_name, full_address FROM look WHERE lookup
+"""
+
+GEOCODE_ADDRESSES = f"""
+WITH {LOCATED}
+SELECT * FROM geo
+"""
+
+FLAG_CUSTOMER_ERRORS = f"""
+WITH {LOCATED}
+SELECT customer_id, customer_name, coalesce(city, 'CITY NA') AS city, error_type FROM flags
+"""
+
+BUILD_CUSTOMER_MASTER = f"""
+WITH {LOCATED}
+SELECT customer_id, customer_name, customer_address,
+       CASE WHEN carried THEN g.f ELSE f_formal END AS formal_address, coalesce(city, 'CITY NA') AS city, province,
+       shop_type, contact_name, CASE WHEN carried THEN g.lo ELSE f_lon END AS longitude,
+       CASE WHEN carried THEN g.la ELSE f_lat END AS latitude, error_type, indo_type, DATE '2022-01-10' AS updated_date
+FROM flags
+"""
+
+SERVE_DASHBOARD_REQUESTS = f"""
+WITH rej AS ({REJECT_BAD_REQUESTS}),
+latest AS ({LATEST_DOCUMENTS}),
+v AS (SELECT r.*, lower(r.category) AS cat FROM dashboard_requests r WHERE request_id NOT IN (SELECT request_id FROM rej)),
+pre AS (SELECT * FROM v WHERE cat = 'rfm' OR (from_date = '' AND to_date = '')),
+cus AS (SELECT * FROM v WHERE NOT (cat = 'rfm' OR (from_date = '' AND to_date = ''))),
+docs AS (SELECT DISTINCT surface, category, to_date, from_date, graph_type, process_date, json_file FROM chart_documents)
+SELECT request_id, 'rejected' AS status, NULL::VARCHAR AS graph_type, NULL::DATE AS process_date, NULL::VARCHAR AS json_file
+FROM rej
+UNION ALL
+SELECT pre.request_id, 'preset', l.graph_type, l.process_date, l.json_file FROM pre
+LEFT JOIN latest l ON l.surface = pre.surface AND l.category = pre.cat
+  AND (pre.cat = 'rfm' OR l.dt_range = pre.date_range)
+UNION ALL
+SELECT cus.request_id, CASE WHEN d.surface IS NULL THEN 'compute' ELSE 'cached' END, d.graph_type, d.process_date,
+       d.json_file
+FROM cus LEFT JOIN docs d ON d.surface = cus.surface AND d.category = cus.cat AND d.to_date = cus.to_date
+  AND d.from_date = cus.from_date
+"""
+
+ORACLES.update({
+    "geocodable_customers": GEOCODABLE_CUSTOMERS,
+    "geocode_addresses": GEOCODE_ADDRESSES,
+    "flag_customer_errors": FLAG_CUSTOMER_ERRORS,
+    "build_customer_master": BUILD_CUSTOMER_MASTER,
+    "serve_dashboard_requests": SERVE_DASHBOARD_REQUESTS,
+})
