@@ -919,3 +919,61 @@ ORACLES.update({
     "build_customer_master": BUILD_CUSTOMER_MASTER,
     "serve_dashboard_requests": SERVE_DASHBOARD_REQUESTS,
 })
+
+PRODUCT_STYLES = f"""
+WITH p AS (SELECT DISTINCT {SKU} AS sku, series_num FROM invoice_lines),
+s AS (SELECT DISTINCT sku FROM p),
+o AS (SELECT sku, row_number() OVER (ORDER BY sku COLLATE "C") AS i FROM s
+      WHERE sku NOT IN ('Starter Deck', 'Booster A', 'Booster B')),
+b AS (SELECT s.sku,
+             CASE s.sku WHEN 'Starter Deck' THEN '#0068BD' WHEN 'Booster A' THEN '#101214' WHEN 'Booster B' THEN '#fa0729'
+                  ELSE (['#00BD33', '#c5704b', '#BD009C', '#8B4513', '#8B8113'])[((o.i - 1) % 5) + 1] END AS base,
+             CASE s.sku WHEN 'Starter Deck' THEN 1 WHEN 'Booster A' THEN 2 WHEN 'Booster B' THEN 3 ELSE 3 + o.i END AS stack
+      FROM s LEFT JOIN o USING (sku)),
+r AS (SELECT p.*, dense_rank() OVER (PARTITION BY sku ORDER BY TRY_CAST(series_num AS INTEGER) NULLS LAST, series_num) - 1 AS rk,
+             count(*) OVER (PARTITION BY sku) AS n FROM p),
+x AS (SELECT r.*, b.base, b.stack, CASE WHEN n >= 5 THEN 30 ELSE 50 END * rk AS add FROM r JOIN b USING (sku))
+SELECT sku, series_num,
+       CASE WHEN rk = 0 THEN base ELSE '#' || printf('%02x', least(('0x' || substr(base, 2, 2))::INTEGER + add, 255))
+            || printf('%02x', least(('0x' || substr(base, 4, 2))::INTEGER + add, 255))
+            || printf('%02x', least(('0x' || substr(base, 6, 2))::INTEGER + add, 255)) END AS color,
+       stack::INTEGER AS stack
+FROM x
+"""
+
+SCAN_SALES = "SELECT * FROM invoice_lines"
+
+_LOAD_COLUMNS = """channel, sku, series_num, customer_id, customer_name, invoice_date, qty_mc, qty_packs, amount,
+       amount_million, city, province, shop_type, customer_address, latitude, longitude,
+       year(invoice_date)::INTEGER AS year, month(invoice_date)::INTEGER AS month,
+       week(invoice_date)::INTEGER AS week_of_month, DATE '2022-01-10' AS system_date, file_name AS source_file,
+       row AS source_row"""
+
+_NOT_LOADED = """NOT EXISTS (SELECT 1 FROM invoice_lines h WHERE h.channel = b.channel
+                 AND h.invoice_date IS NOT DISTINCT FROM b.invoice_date AND h.sku IS NOT DISTINCT FROM b.sku
+                 AND h.series_num IS NOT DISTINCT FROM b.series_num AND h.amount IS NOT DISTINCT FROM b.amount
+                 AND h.customer_name IS NOT DISTINCT FROM b.customer_name)"""
+
+LOAD_DIRECT_REPORT = f"""
+WITH e AS ({UNPIVOT_DIRECT_REPORT}),
+n AS ({ENRICH_DIRECT_SALES}),
+b AS (SELECT 'direct' AS channel, e.*, n.city, n.province, n.shop_type, n.customer_address, n.latitude, n.longitude
+      FROM e JOIN n USING (file_name, row, col))
+SELECT {_LOAD_COLUMNS} FROM b WHERE {_NOT_LOADED}
+"""
+
+LOAD_CHAIN_REPORT = f"""
+WITH e AS ({UNPIVOT_CHAIN_REPORT}),
+n AS ({ENRICH_CHAIN_SALES}),
+b AS (SELECT 'chain' AS channel, e.*, NULL::VARCHAR AS customer_id, NULL::VARCHAR AS customer_address, n.city,
+             n.province, n.shop_type, n.latitude, n.longitude
+      FROM e JOIN n USING (file_name, row, col))
+SELECT {_LOAD_COLUMNS} FROM b WHERE {_NOT_LOADED}
+"""
+
+ORACLES.update({
+    "product_styles": PRODUCT_STYLES,
+    "scan_sales": SCAN_SALES,
+    "load_direct_report": LOAD_DIRECT_REPORT,
+    "load_chain_report": LOAD_CHAIN_REPORT,
+})

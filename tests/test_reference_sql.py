@@ -7,13 +7,15 @@ from niaga.plans import jobs
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 
 NAMES = sorted(reference_sql.ORACLES)
+# Job functions whose name differs from the query they compute.
+JOB_NAMES = {"scan_sales": "scan_sales_table"}
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_reference_sql(spark, data_root, dataset, name):
     folder = f"{data_root}/{dataset}"
-    df = getattr(jobs, name)(spark, folder)
+    df = getattr(jobs, JOB_NAMES.get(name, name))(spark, folder)
     cols = df.columns
     got = rows_of_spark(df, cols)
     want = rows_of_duck(duck(folder), reference_sql.ORACLES[name], cols)
