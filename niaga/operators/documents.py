@@ -177,6 +177,9 @@ def serve_dashboard_requests(requests: DataFrame, docs: DataFrame) -> DataFrame:
                                                .otherwise(F.col("dt_range")))
     preset = valid.where(is_preset).withColumn(
         "_range", F.when(F.col("_cat") == "rfm", F.lit("*")).otherwise(F.col("date_range")))
+    # The newest stored set is bounded by the document catalogue (surfaces x categories x ranges x charts),
+    # so it is broadcast instead of shuffling the request log onto a few keys.
+    latest = F.broadcast(latest)
     p = preset.join(latest, (preset["surface"] == latest["surface"]) & (preset["_cat"] == latest["category"])
                     & (preset["_range"] == latest["_range"]), "left").select(
         "request_id", F.lit("preset").alias("status"), latest["graph_type"], latest["process_date"],

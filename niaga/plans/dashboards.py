@@ -33,16 +33,12 @@ def _styles(lines: DataFrame, settings: Settings) -> DataFrame:
     return st.select(F.concat("sku", F.lit("; Series "), "series_num").alias("product"), "color", "stack")
 
 
-def _bar_matrix(matrix: DataFrame, axis: str, styles: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Per (window, by..., product): values ordered by the axis labels, with colour."""
-    by = by or []
-    ds = (matrix.groupBy(*WK, *by, "product")
-          .agg(F.array_sort(F.collect_list(F.struct(axis, "amount_million"))).alias("_v"))
-          .join(F.broadcast(styles), "product", "left"))
-    return ds.select(*WK, *by, "product", F.struct(
-        F.col("product").alias("label"), F.transform("_v", lambda x: x["amount_million"]).alias("data"),
-        F.col("color").alias("backgroundColor")).alias("dataset"),
-        F.transform("_v", lambda x: x[axis]).alias("labels"))
+def _bar_records(matrix: DataFrame, axis: str, styles: DataFrame) -> DataFrame:
+    """Bar-chart records in long form: one per (product, axis value) with the
+    product's colour. A window can have any number of cities or companies, so
+    the records are not gathered into one array per product; the document's
+    parts bound what any one row holds."""
+    return matrix.join(F.broadcast(styles), "product", "left").withColumnRenamed("color", "backgroundColor")
 
 
 def web_documents(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -106,17 +102,18 @@ def web_documents(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
                      [F.col("company").alias("company_name"), "comp_total_value", "province", "city",
                       "sku_percent", "sku_level"], ["province", "city", "company"], settings=settings))
 
-    by_city = _bar_matrix(rollups.product_by_city(lines, settings), "city", styles)
-    docs.append(_doc(by_city, "bar_chart top performing location", ["labels", "dataset"], ["product"],
-                     settings=settings))
-    by_comp = _bar_matrix(rollups.product_by_company(lines, settings), "company", styles)
-    docs.append(_doc(by_comp, "bar_chart top performing company", ["labels", "dataset"], ["product"],
-                     settings=settings))
-    in_city = _bar_matrix(rollups.product_by_company_in_city(lines, settings), "company", styles, by=["city"])
-    in_city = in_city.groupBy(*WK, "city").agg(F.first("labels").alias("labels"),
-                                               F.array_sort(F.collect_list("dataset")).alias("datasets"))
-    docs.append(_doc(in_city, "all companies wihtin one city level", ["city", "labels", "datasets"], ["city"],
-                     settings=settings))
+    by_city = _bar_records(rollups.product_by_city(lines, settings), "city", styles)
+    docs.append(_doc(by_city, "bar_chart top performing location",
+                     [F.col("product").alias("label"), "city", F.col("amount_million").alias("data"), "backgroundColor"],
+                     ["product", "city"], settings=settings))
+    by_comp = _bar_records(rollups.product_by_company(lines, settings), "company", styles)
+    docs.append(_doc(by_comp, "bar_chart top performing company",
+                     [F.col("product").alias("label"), "company", F.col("amount_million").alias("data"),
+                      "backgroundColor"], ["product", "company"], settings=settings))
+    in_city = _bar_records(rollups.product_by_company_in_city(lines, settings), "company", styles)
+    docs.append(_doc(in_city, "all companies wihtin one city level",
+                     ["city", F.col("product").alias("label"), "company", F.col("amount_million").alias("data"),
+                      "backgroundColor"], ["city", "product", "company"], settings=settings))
 
     weekly = series.weekly_product_sales(lines, settings)
     docs.append(_doc(_company_series(weekly, "week_start", "week_label", styles, descending=True),
