@@ -51,9 +51,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def archive_files(spark: SparkSession, accepted: list, archive_dir: str, remove_original: bool = False) -> int:
-    """Copy accepted files that exist into ``archive_dir``; optionally remove the
-    originals after a successful copy. Returns the number archived."""
+def archive_files(spark: SparkSession, accepted: list, archive_dir: str) -> int:
+    """Copy accepted files that exist into ``archive_dir``. Originals are left in
+    place: clearing the upload folder belongs to whoever owns it. Returns the
+    number archived."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     n = 0
@@ -63,14 +64,13 @@ def archive_files(spark: SparkSession, accepted: list, archive_dir: str, remove_
         if not fs.exists(src):
             continue
         dst = jvm.org.apache.hadoop.fs.Path(f"{archive_dir}/{r['file_id']}_{r['file_name']}")
-        if jvm.org.apache.hadoop.fs.FileUtil.copy(fs, src, dst.getFileSystem(conf), dst, remove_original, True, conf):
+        if jvm.org.apache.hadoop.fs.FileUtil.copy(fs, src, dst.getFileSystem(conf), dst, False, True, conf):
             n += 1
     return n
 
 
 def ingest_inbox(spark: SparkSession, listing_stream: DataFrame, accepted_path: str, checkpoint: str,
-                 archive_dir: str | None = None, remove_original: bool = False,
-                 settings: Settings = DEFAULT, trigger_once: bool = True):
+                 archive_dir: str | None = None, settings: Settings = DEFAULT, trigger_once: bool = True):
     """Start the intake stream; returns the StreamingQuery."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -84,7 +84,7 @@ def ingest_inbox(spark: SparkSession, listing_stream: DataFrame, accepted_path:
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(accepted_path))
         if archive_dir and rows:
-            archive_files(spark, rows, archive_dir, remove_original)
+            archive_files(spark, rows, archive_dir)
 
     writer = listing_stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")

@@ -72,3 +72,21 @@ def test_document_upsert_replaces_same_keys(spark):
     assert got == {"g1": '{"v":3}', "g2": '{"v":2}'}
     store.delete_documents(store.documents().where(F.col("graph_type") == "g2"))
     assert [r.graph_type for r in store.documents().collect()] == ["g1"]
+
+
+def test_inbox_archives_existing_files(spark):
+    base = fresh_folder(spark, "archive-test")
+    os.makedirs(f"{base}/up", exist_ok=True)
+    with open(f"{base}/up/daily_1.xlsx", "wb") as f:
+        f.write(b"not really a workbook, made up for this test")
+    rows = [(1, "daily_1.xlsx", f"{base}/up", dt.datetime(2021, 1, 1), 10),
+            (2, "daily_1.xlsx", f"{base}/up", dt.datetime(2021, 1, 2), 10),
+            (3, "missing.xlsx", f"{base}/up", dt.datetime(2021, 1, 1), 10)]
+    spark.createDataFrame(rows, schemas.INBOX).write.parquet(f"{base}/in/a")
+    q = inbox.ingest_inbox(spark, inbox.listing_stream(spark, f"{base}/in/*"), f"{base}/acc", f"{base}/ck",
+                           archive_dir=f"{base}/archive")
+    q.awaitTermination()
+    assert sorted(r.file_id for r in inbox.accepted_files(spark, f"{base}/acc").collect()) == [1, 3]
+    assert os.listdir(f"{base}/archive") == ["1_daily_1.xlsx"] or sorted(
+        n for n in os.listdir(f"{base}/archive") if not n.startswith(".")) == ["1_daily_1.xlsx"]
+    assert os.path.exists(f"{base}/up/daily_1.xlsx")
