@@ -158,5 +158,3 @@ def build_customer_master(cells: DataFrame, inbox: DataFrame, snapshots: DataFra
         "longitude", "latitude", "error_type", "indo_type", F.lit(as_of).alias("updated_date"))
 
 
-def null_safe_keys_join(a: DataFrame, b: DataFrame) -> DataFrame:
-    return join_null_safe(a, b, ["customer_id", "customer_name"])

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from niaga.config import DEFAULT, Settings
 from niaga.functions import calendar as C
-from niaga.operators.common import join_null_safe
 
 DOC_KEY = ["surface", "graph_type", "category", "dt_range", "to_date", "from_date", "process_date"]
 PRESET_RANGES = ["6_month", "3_month", "1_month"]
@@ -84,10 +83,6 @@ def records_to_json(rows: DataFrame, group: list[str], record: list[str | Column
             .select(*group, "part", F.lit(description).alias("graph_type"), doc.alias("json_file")))
 
 
-def nan_to_null(c: str) -> Column:
-    return F.when(F.isnan(F.col(c)), F.lit(None)).otherwise(F.col(c)).alias(c)
-
-
 def as_documents(docs: DataFrame, surface: str, process_date: dt.date, from_date: str = "",
                  to_date: str = "") -> DataFrame:
     """Stored-document rows from assembled documents keyed by channel and dt_range."""

@@ -15,7 +15,6 @@ from niaga.config import DEFAULT, Settings
 from niaga.functions import measures as M
 from niaga.functions import text
 from niaga.operators.binning import QUARTILES, equal_width_bin, quartile_bin
-from niaga.operators.common import join_null_safe
 
 KEYS = ["customer_name", "customer_id", "city"]
 FEATURES = ["Frequency", "Monetary", "Avg_order_gap", "Recency"]
@@ -190,5 +189,3 @@ def segment_city_drilldown(segments: DataFrame, features: DataFrame) -> DataFram
                     M.dbl(M.round_2("_sales")).alias("sales"))
 
 
-def stand_in_join(left: DataFrame, right: DataFrame) -> DataFrame:
-    return join_null_safe(left, right, KEYS)

@@ -10,10 +10,9 @@ strings, rich-text runs and numbers (as written in the file) are read.
 
 from __future__ import annotations
 
-import sys
-
 import io
 import posixpath
+import sys
 import re
 import zipfile
 import xml.etree.ElementTree as ET
