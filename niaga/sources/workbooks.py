@@ -12,8 +12,8 @@ from __future__ import annotations
 
 import io
 import posixpath
-import sys
 import re
+import sys
 import zipfile
 import xml.etree.ElementTree as ET
 
