@@ -103,3 +103,13 @@ def reloaded_lines(lines: DataFrame) -> DataFrame:
     return out.where(F.col("system_date") > F.col("first_load")).select(
         "channel", "invoice_date", "sku", "series_num", "amount", "customer_name", "first_load", "system_date",
         F.col("copies").cast("bigint").alias("copies"))
+
+
+def clean_sales_history(lines: DataFrame) -> DataFrame:
+    """The sales history without lines that a later load stored again: per line
+    key (nulls equal) only the rows of its first load date stay, repeats within
+    that load included. Rows without a load date are kept as they are."""
+    keys = ["channel", *LINE_KEY]
+    first = F.min("system_date").over(Window.partitionBy(*keys))
+    out = lines.withColumn("_first_load", first)
+    return out.where(F.col("system_date").isNull() | (F.col("system_date") == F.col("_first_load"))).drop("_first_load")

@@ -977,3 +977,13 @@ ORACLES.update({
     "load_direct_report": LOAD_DIRECT_REPORT,
     "load_chain_report": LOAD_CHAIN_REPORT,
 })
+
+CLEAN_SALES_HISTORY = """
+SELECT * EXCLUDE (first_load) FROM (
+  SELECT *, min(system_date) OVER (PARTITION BY channel, invoice_date, sku, series_num, amount, customer_name)
+         AS first_load
+  FROM invoice_lines)
+WHERE system_date IS NULL OR system_date = first_load
+"""
+
+ORACLES["clean_sales_history"] = CLEAN_SALES_HISTORY

@@ -475,3 +475,7 @@ def stream_monthly_revenue(spark, tables_dir):
         f"{base}/result", f"{base}/checkpoint")
     q.awaitTermination()
     return revenue_stream.monthly_revenue(spark, f"{base}/result")
+
+
+def clean_sales_history(spark, tables_dir):
+    return quality.clean_sales_history(Tables(spark, tables_dir).invoice_lines)

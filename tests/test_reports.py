@@ -3,8 +3,10 @@
 import datetime as dt
 from decimal import Decimal
 
-from niaga.operators import customers, quality, reports
+from pyspark.sql import functions as F
+
 from niaga import schemas
+from niaga.operators import customers, quality, reports
 
 D = Decimal
 
@@ -146,3 +148,10 @@ def test_geocode_falls_back_to_suffix(spark):
                                 schemas.GAZETTEER)
     r = customers.geocode_addresses(addr, gaz, ["id"]).first()
     assert r.matched_address == "BOGOR, JAWA BARAT, Indonesia" and r.latitude == -6.6 and r.needs_confirmation
+
+
+def test_clean_history_drops_exactly_the_reloads(spark, data_root):
+    lines = __import__("niaga.sources.tables", fromlist=["Tables"]).Tables(spark, f"{data_root}/odd").invoice_lines
+    kept = quality.clean_sales_history(lines).count()
+    reloaded = quality.reloaded_lines(lines).agg(F.sum("copies")).first()[0] or 0
+    assert kept == lines.count() - reloaded
