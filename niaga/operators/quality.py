@@ -79,7 +79,10 @@ def flag_already_loaded(batch: DataFrame, history: DataFrame) -> DataFrame:
     hist = history
     if lo is not None:
         hist = hist.where(F.col("invoice_date").between(F.lit(lo), F.lit(hi)) | F.col("invoice_date").isNull())
-    seen = hist.select(*keys).distinct().withColumn("_seen", F.lit(True))
+    # Keep only history rows whose key occurs in the batch before de-duplicating them: the batch
+    # is one upload, so the semi join is usually broadcast and the history is read once.
+    batch_keys = batch.select(*keys).distinct()
+    seen = join_null_safe(hist.select(*keys), batch_keys, keys, "left_semi").distinct().withColumn("_seen", F.lit(True))
     out = join_null_safe(batch, seen, keys, "left")
     return out.withColumn("already_loaded", F.coalesce("_seen", F.lit(False))).drop("_seen")
 
