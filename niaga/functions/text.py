@@ -26,16 +26,12 @@ def unicode_trim(c: Column | str) -> Column:
 
 def title_case(c: Column | str) -> Column:
     """In each maximal run of letters, upper-case the first and lower-case the
-    rest; other characters unchanged (``Kab.bogor`` -> ``Kab.Bogor``, unlike
-    ``initcap`` which only splits at spaces)."""
+    rest; other characters unchanged (``Kab.bogor`` -> ``Kab.Bogor``, whereas
+    ``initcap`` on the whole text only splits at spaces). Each letter run is
+    title-cased with ``initcap``, whose one-character title-case mapping keeps
+    the rule idempotent even for letters that upper-case to two (``ß``)."""
     runs = F.regexp_extract_all(as_col(c), F.lit(_LETTER_RUNS), 1)
-    cased = F.transform(
-        runs,
-        lambda r: F.when(
-            r.rlike(r"^\p{L}"),
-            F.concat(F.upper(r.substr(1, 1)), F.lower(r.substr(2, 1 << 30))),
-        ).otherwise(r),
-    )
+    cased = F.transform(runs, lambda r: F.when(r.rlike(r"^\p{L}"), F.initcap(r)).otherwise(r))
     return F.array_join(cased, "")
 
 
