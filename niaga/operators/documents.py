@@ -55,20 +55,26 @@ def channel_of(category: Column) -> Column:
 
 def records_to_json(rows: DataFrame, group: list[str], record: list[str | Column], sort: list[str],
                     description: str, extra: dict[str, Column] | None = None,
-                    filter_links: str | None = None, max_records: int = DEFAULT.max_records_per_document) -> DataFrame:
+                    filter_links: str | None = None,
+                    max_records: int | None = DEFAULT.max_records_per_document) -> DataFrame:
     """Nest flat rows into one JSON document per ``group`` (split in parts above
     ``max_records``): {graph_description, filter_links?, <extra>, output: [records]}.
 
     Each record is serialised once (null fields kept), so records may hold
-    maps; records are ordered by ``sort``."""
+    maps; records are ordered by ``sort``. ``max_records=None`` is for
+    documents whose record count is bounded by design."""
     extra = extra or {}
     rec_cols = [F.col(c) if isinstance(c, str) else c for c in record]
     rec = F.to_json(F.struct(*rec_cols), {"ignoreNullFields": "false"})
-    counts = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    parts = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(max_records))).cast("int")
-    # ``group`` names documents (chart windows), so the counts are a few rows.
-    r = rows.join(F.broadcast(counts), group)
-    r = r.withColumn("part", F.pmod(F.xxhash64(*[F.col(c) for c in sort]), parts).cast("int"))
+    if max_records is None:
+        # Records bounded by design (provinces, products, months): one part, no size count.
+        r = rows.withColumn("part", F.lit(0))
+    else:
+        counts = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+        parts = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(max_records))).cast("int")
+        # ``group`` names documents (chart windows), so the counts are a few rows.
+        r = rows.join(F.broadcast(counts), group)
+        r = r.withColumn("part", F.pmod(F.xxhash64(*[F.col(c) for c in sort]), parts).cast("int"))
     g = r.groupBy(*group, "part").agg(
         F.array_sort(F.collect_list(F.struct(F.struct(*[F.col(c) for c in sort]).alias("k"), rec.alias("v"))))
         .alias("_items"), *[v.alias(k) for k, v in extra.items()])

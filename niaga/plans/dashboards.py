@@ -23,9 +23,11 @@ CHART_COLUMNS = ["channel", "dt_range", "sku", "series_num", "customer_name", "i
                  "out_city", "out_province", "out_sku", "company", "product"]
 
 
-def _doc(rows, description, record, sort, extra=None, filter_links=None, settings=DEFAULT):
+def _doc(rows, description, record, sort, extra=None, filter_links=None, settings=DEFAULT, bounded=False):
+    """One document per chart window; ``bounded`` documents (one record per province,
+    product or month) skip the size count that splits large documents into parts."""
     return D.records_to_json(rows, WK, record, sort, description, extra, filter_links,
-                             settings.max_records_per_document)
+                             None if bounded else settings.max_records_per_document)
 
 
 def _styles(lines: DataFrame, settings: Settings) -> DataFrame:
@@ -55,7 +57,7 @@ def web_documents(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     prod = rollups.sales_by_product(lines, settings)
     docs.append(_doc(prod, "top_performing_product",
                      [F.col("product").alias("product_name"), "qty_mc", "amount_million"], ["product"],
-                     filter_links="NA", settings=settings))
+                     filter_links="NA", settings=settings, bounded=True))
 
     palette = rollups.province_palette(lines, settings)
     prov_colors = palette.select(*WK, "province", "province_color").distinct()
@@ -63,7 +65,7 @@ def web_documents(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     prov_rec = ["province", "qty_mc", "amount_million", "province_color", "percentage"]
     for ch, name in (("direct", "all provinces within city"), ("chain", "all proinces within city")):
         docs.append(_doc(prov.where(F.col("channel") == ch), name, prov_rec, ["province"],
-                         extra={"total_revenue": F.first("total_revenue")}, settings=settings))
+                         extra={"total_revenue": F.first("total_revenue")}, settings=settings, bounded=True))
 
     city = rollups.city_share(lines, settings).join(palette, [*WK, "province", "city"], "left")
     docs.append(_doc(city, "map chart all citie at each province level",
@@ -143,7 +145,8 @@ def mobile_documents(lines: DataFrame, settings: Settings = DEFAULT) -> DataFram
     docs = []
     total = series.monthly_total(lines, settings)
     docs.append(_doc(total, "mobile bar monthly country data", ["year", "month", "month_label", "amount_million",
-                                                                 "color"], ["year", "month"], settings=settings))
+                                                                 "color"], ["year", "month"], settings=settings,
+                     bounded=True))
 
     def vectors(df, entity, attrs, description):
         g = df.groupBy(*WK, entity, *attrs).agg(
