@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import sys
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +31,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: The pattern that cuts a text into the pieces that are encoded separately.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same for texts of ASCII characters only, where the standard library is faster.
+ASCII_SPLIT = SPLIT.replace(r"\p{L}", "A-Za-z").replace(r"\p{N}", "0-9").replace(" ?A-Za-z+", " ?[A-Za-z]+").replace(" ?0-9+", " ?[0-9]+")
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Pieces, and pairs of tokens, that a task remembers before it starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 
 
 class BytePairs:
@@ -45,13 +48,13 @@ class BytePairs:
         self.ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.tokens = {rank: token for token, rank in self.ids.items()}
         self.automaton = ahocorasick.Automaton()
-        for token in self.ids:  # each byte is the character with its number
-            self.automaton.add_word(token.decode("latin-1"), len(token))
+        for token, rank in self.ids.items():  # each byte is the character with its number
+            self.automaton.add_word(token.decode("latin-1"), rank)
         self.automaton.make_automaton()
         self.longest_token = max(map(len, self.ids))
-        self.pieces = regex.compile(SPLIT).findall
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.fits: dict[tuple[bytes, bytes], bool] = {}
+        self.any_pieces, self.ascii_pieces = regex.compile(SPLIT).findall, re.compile(ASCII_SPLIT).findall
+        self.known: dict[str, bytes] = {}
+        self.fits: dict[int, bool] = {}
         self.made_of: dict[bytes, tuple[bytes, bytes] | None] = {}
 
     def halves(self, token: bytes) -> tuple[bytes, bytes] | None:
@@ -75,14 +78,6 @@ class BytePairs:
         Goes back through the merges that made them, the latest first. The parts beside the border
         would have merged if their pair's rank came before the merge that made either one longer.
         """
-        found = self.fits.get((left, right))
-        if found is None:
-            if len(self.fits) >= REMEMBERED:
-                self.fits.clear()
-            found = self.fits[left, right] = self._compatible(left, right)
-        return found
-
-    def _compatible(self, left: bytes, right: bytes) -> bool:
         ids, left_until, right_until = self.ids, sys.maxsize, sys.maxsize
         if (len(left) > 1 and not self.halves(left)) or (len(right) > 1 and not self.halves(right)):
             return False
@@ -99,49 +94,67 @@ class BytePairs:
             else:
                 return True
 
-    def search(self, data: bytes) -> list[bytes]:
-        """The encoding from left to right, stepping back from places where nothing fits."""
-        text, ids, fits, longest = data.decode("latin-1"), self.ids, self.fits.get, self.automaton.longest_prefix
-        # For each place, the longest token not yet ruled out. What fails stays out: the tokens before
-        # a place follow from the text before it, so a token would fail there again.
-        left: dict[int, int] = {}
-        taken: list[bytes] = []
-        at, size = 0, len(data)
+    def fit(self, before: int, rank: int) -> bool:
+        """``compatible`` by id, remembered."""
+        found = self.fits.get(before << 24 | rank)
+        if found is None:
+            if len(self.fits) >= REMEMBERED:
+                self.fits.clear()
+            found = self.fits[before << 24 | rank] = self.compatible(self.tokens[before], self.tokens[rank])
+        return found
+
+    def search(self, data: bytes) -> list[int]:
+        """The encoding from left to right, stepping back from places where nothing fits.
+
+        Starts with the automaton's longest matches one after another, up to the first that does not
+        fit the one before. The tokens before a place follow from the text before it. So a token
+        that failed at a place would fail there again, and no place is reached twice by the same way.
+        """
+        text, ids, longest = data.decode("latin-1"), self.ids, self.automaton.longest_prefix
+        most, fits, tokens = self.longest_token, self.fits.get, self.tokens
+        taken = [rank for _, rank in self.automaton.iter_long(text)]
+        for i, pair in enumerate(zip(taken, taken[1:]), 1):
+            if not (fits(pair[0] << 24 | pair[1]) or self.fit(*pair)):
+                break
+        else:
+            return taken
+        limit = len(tokens[taken[i]]) - 1
+        del taken[i:]
+        at, size, before = sum([len(tokens[t]) for t in taken]), len(data), taken[-1]
         while at < size:
-            length = left.get(at)
-            if length is None:
-                length = longest(text[at:at + self.longest_token])
+            length = longest(text[at:at + most]) if limit < 0 else limit
+            limit = -1
             while length:
-                token = data[at:at + length]
-                if token in ids and (not taken or fits((taken[-1], token)) or self.compatible(taken[-1], token)):
-                    break
+                rank = ids.get(data[at:at + length])
+                if rank is not None:
+                    if before < 0 or fits(before << 24 | rank) or self.fit(before, rank):
+                        break
                 length -= 1
-            left[at] = length
             if length:
-                taken.append(token)
-                at += length
+                taken.append(rank)
+                before, at = rank, at + length
             else:
-                length = len(taken.pop())
-                at -= length
-                left[at] = length - 1
+                length = len(tokens[taken.pop()])
+                before, at, limit = taken[-1] if taken else -1, at - length, length - 1
         return taken
 
-    def encode_piece(self, piece: str) -> tuple[int, ...]:
+    def encode_piece(self, piece: str) -> bytes:
+        """The ids of one piece, four bytes each."""
         data = piece.encode()
         whole = self.ids.get(data)
-        found = (whole,) if whole is not None else tuple(map(self.ids.__getitem__, self.search(data)))
+        found = array("i", self.search(data) if whole is None else (whole,)).tobytes()
         if len(self.known) >= REMEMBERED:
             self.known.clear()
         if len(data) <= 64:
             self.known[piece] = found
         return found
 
+    def pieces(self, text: str) -> list[str]:
+        return self.ascii_pieces(text) if text.isascii() else self.any_pieces(text)
+
     def encode(self, text: str) -> np.ndarray:
         known, new = self.known.get, self.encode_piece
-        return np.fromiter(chain.from_iterable([known(p) or new(p) for p in self.pieces(text)]), np.int32)
-
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+        return np.frombuffer(b"".join([known(p) or new(p) for p in self.pieces(text)]), np.int32)
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -173,10 +186,15 @@ def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
 def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
     """Adds ``decoded``, the bytes that the token ids in ``ids`` stand for; null ids give no bytes."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = [base64.b64decode(line.split()[0]) for line in sorted(ranks.splitlines(), key=lambda x: int(x.split()[1]))]
+        by_id = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, ranks.splitlines())}
+        tokens = pa.array([by_id.get(i, b"") for i in range(max(by_id) + 1)], pa.binary())
         for batch in batches:
-            column = pa.array([b"".join(map(tokens.__getitem__, ids.values.to_pylist())) if ids.is_valid else b""
-                               for ids in batch["ids"]], pa.binary())
+            # The bytes of all tokens, one after another, are the texts; only the borders are missing.
+            ids = batch["ids"].fill_null([]) if batch["ids"].null_count else batch["ids"]
+            ends = ids.offsets.to_numpy() - ids.offsets[0].as_py()
+            taken = tokens.take(ids.flatten())
+            borders = np.frombuffer(taken.buffers()[1], np.int32)[ends]
+            column = pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(borders), taken.buffers()[2]])
             yield pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, "decoded"])
 
     encoded = encoded.drop("decoded")
