@@ -149,7 +149,8 @@ def copies_by_chunk(chunks: DataFrame) -> DataFrame:
     docs = docs.select("chunk", "at", F.coalesce("d.doc_ids", F.lit(FIRST_ID)).alias("id"),
                        F.col("d.text_keys").alias("key"), size.alias("size"))
     first = docs.groupBy("key", "size").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return (docs.join(first, ["key", "size"]).where("id > first_id").groupBy("chunk")
+    # As a table of its own, so that the join can split the rows of a very common text.
+    return (docs.join(reliable_checkpoint(first), ["key", "size"]).where("id > first_id").groupBy("chunk")
             .agg(F.collect_list("at").alias("copies")))
 
 

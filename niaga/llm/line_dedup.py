@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from niaga.llm.common import BLANKS, join_rows, keyed_texts, read_table, sha256
-from niaga.session import fresh_folder
+from niaga.session import fresh_folder, reliable_checkpoint
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -86,7 +86,8 @@ def dedupe_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40, batche
     runs = LineRuns(spark)
     for batch in range(batches):
         runs.add(stored.where(F.col("batch") == batch))
-    known = runs.repeated(min_docs)
+    # As a table of its own, so that the join can split the lines of a very common one.
+    known = reliable_checkpoint(runs.repeated(min_docs))
     drops = (stored.join(known, ["hash_1", "hash_2"]).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
              .groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set("at")).alias("drops")))
     joined = join_rows(texts, drops).withColumn("lines", F.split("text", "\n"))

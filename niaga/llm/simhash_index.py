@@ -197,7 +197,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, part_r
     least = named.groupBy("component").agg(F.min("first_id").alias("least_id"))
     joined = named.join(least, "component").select("print", "least_id")
     ids = classes.join(joined, "print", "left").select("print", F.coalesce("least_id", "first_id").alias("component_id"))
-    return prints.join(ids, "print").select("doc_id", "text_key", "print", "component_id")
+    # As a table of its own, so that the join can split the rows of a very common fingerprint.
+    return prints.join(reliable_checkpoint(ids), "print").select("doc_id", "text_key", "print", "component_id")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
