@@ -33,6 +33,12 @@ def join_rows(left: DataFrame, right: DataFrame, how: str = "left") -> DataFrame
     return left.join(right, on, how).drop("_doc_id", "_text_key")
 
 
+def hashed_sample(rows: DataFrame, about: int, *columns: str) -> DataFrame:
+    """About ``about`` rows, all if there are no more, chosen by a hash of some columns where they are."""
+    share = min(1.0, about / max(rows.count(), 1))
+    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), *columns), F.lit(1 << 40)) < int(share * (1 << 40)))
+
+
 def match_spans(text: Column, pattern: str, part: int = 0) -> Column:
     """All leftmost non-overlapping matches as an array of (start, end, value, part, before).
 

@@ -19,7 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from niaga.llm.common import keyed_texts, read_table
+from niaga.llm.common import hashed_sample, keyed_texts, read_table
 from niaga.session import reliable_checkpoint
 
 # Tasks get this module with their functions, so executors need not have the package installed.
@@ -153,10 +153,9 @@ def fit_trees(rows: np.ndarray, good: np.ndarray, signs: list[int], n_trees: int
 
 
 def labelled_sample(counts: DataFrame, labels: DataFrame, sample_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Statistics and quality (1 good, 0 poor) of at most ``sample_rows`` labelled documents, by hash of their ids."""
+    """Statistics and quality (1 good, 0 poor) of about ``sample_rows`` labelled documents, by hash of their ids."""
     known = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    rows = (counts.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "text_key").limit(sample_rows)
-            .select("quality", *COUNTS).toPandas())
+    rows = hashed_sample(known, sample_rows, "doc_id").join(counts, "doc_id").select("quality", *COUNTS).toPandas()
     return features({c: rows[c].to_numpy() for c in COUNTS}), rows["quality"].to_numpy(float)
 
 

@@ -23,7 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from niaga.llm.common import join_rows, keyed_texts, read_table
+from niaga.llm.common import hashed_sample, join_rows, keyed_texts, read_table
 from niaga.session import reliable_checkpoint
 
 # Tasks get this module with their functions, so executors need not have the package installed.
@@ -57,13 +57,13 @@ def byte_pairs(text: str) -> np.ndarray:
 
 
 def fit_domains(docs: DataFrame, column: str, sample_rows: int) -> DomainModel:
-    """Fits the classifier to at most ``sample_rows`` documents with a known domain, chosen by hash.
+    """Fits the classifier to about ``sample_rows`` documents with a known domain, chosen by hash.
 
     The texts are counted where they are; the driver gets the sums, at most 65,536 for each domain.
     """
     text = F.coalesce("text", F.lit(""))
     known = docs.where(F.col(column).isNotNull()).select(text.alias("text"), F.col(column).cast("string").alias("domain"))
-    sample = known.orderBy(F.xxhash64("text", "domain")).limit(sample_rows).repartition(8)
+    sample = hashed_sample(known, sample_rows, "text", "domain")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
