@@ -35,7 +35,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 ASCII_SPLIT = SPLIT.replace(r"\p{L}", "A-Za-z").replace(r"\p{N}", "0-9").replace(" ?A-Za-z+", " ?[A-Za-z]+").replace(" ?0-9+", " ?[0-9]+")
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Pieces, and pairs of tokens, that a task remembers before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 
 
 class BytePairs:
