@@ -74,6 +74,10 @@ def province_share(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
                     M.dbl("_total").alias("total_revenue")))
 
 
+#: Sums over a window get ten more digits than they need, which division would take from the decimals.
+TOTAL = "decimal(28,2)"
+
+
 def city_share(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """City sums, share of the (rounded exact) province revenue, coordinates of
     the city's first located line, and the quartile size class among all cities."""
@@ -84,7 +88,7 @@ def city_share(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     )
     g = _rounded(g, settings)
     prov = Window.partitionBy(*WK, "province")
-    g = g.withColumn("_prov_total", M.millions_2(F.sum("_amount").over(prov)))
+    g = g.withColumn("_prov_total", M.millions_2(F.sum("_amount").over(prov).cast(TOTAL)))
     g = with_quartile_bin(g.withColumn("amount_million", M.dbl("_amt")), "amount_million", WK, "size_category")
     return g.select(
         *WK, "province", "city", M.dbl("_qty").alias("qty_mc"), "amount_million",
@@ -105,7 +109,7 @@ def company_share(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     )
     g = _rounded(g, settings)
     city = Window.partitionBy(*WK, "province", "city")
-    g = g.withColumn("_city_amt", M.millions_2(F.sum("_amount").over(city)))
+    g = g.withColumn("_city_amt", M.millions_2(F.sum("_amount").over(city).cast(TOTAL)))
     g = with_quartile_bin(g.withColumn("amount_million", M.dbl("_amt")), "amount_million", WK, "size_category")
     return g.select(
         *WK, "province", "city", "company", M.dbl("_qty").alias("qty_mc"), "amount_million",

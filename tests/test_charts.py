@@ -107,3 +107,9 @@ def test_request_checks(spark):
     ], schemas.REQUESTS)
     got = {r.request_id: r.reason for r in documents.reject_bad_requests(reqs).collect()}
     assert got == {2: "unknown surface", 3: "half range", 4: "bad date", 5: "reversed range", 7: "unknown range"}
+
+
+def test_small_totals_round_like_their_parts(spark):
+    lines = windows.chart_lines(sales(spark, [line(amount="5000.49")]))
+    assert {r.province_total_amount_million for r in rollups.city_share(lines).collect()} == {0.01}
+    assert {r.company_percentage for r in rollups.company_share(lines).collect()} == {100.0}
