@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from niaga.config import DEFAULT, Settings
 from niaga.functions import calendar as C
+from niaga.operators.common import join_null_safe
 
 DOC_KEY = ["surface", "graph_type", "category", "dt_range", "to_date", "from_date", "process_date"]
 PRESET_RANGES = ["6_month", "3_month", "1_month"]
@@ -101,18 +102,19 @@ def as_documents(docs: DataFrame, surface: str, process_date: dt.date, from_date
 # ---- upsert -------------------------------------------------------------------------
 
 def upsert_documents(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored documents after the batch: one row per key; batch rows replace
-    stored rows of the same key; among repeats the json_file sorting last wins.
-    Empty dates stay empty strings."""
-    def norm(df, tag):
+    """Stored documents after the batch: the batch's documents replace all parts of
+    stored documents with the same key; among repeats of a part the json_file
+    sorting last wins. Empty dates stay empty strings."""
+    def norm(df):
         df = df.withColumns({"to_date": F.coalesce("to_date", F.lit("")),
                              "from_date": F.coalesce("from_date", F.lit(""))})
         if "part" not in df.columns:
             df = df.withColumn("part", F.lit(0))
-        return df.select(*DOC_KEY, "part", "json_file", F.lit(tag).alias("_tag"))
-    both = norm(stored, 0).unionByName(norm(batch, 1))
-    g = both.groupBy(*DOC_KEY, "part").agg(F.max(F.struct("_tag", F.col("json_file").isNotNull().alias("_nn"),
-                                                         "json_file")).alias("_w"))
+        return df.select(*DOC_KEY, "part", "json_file")
+    batch = norm(batch)
+    kept = join_null_safe(norm(stored), batch.select(*DOC_KEY).distinct(), DOC_KEY, "left_anti")
+    g = kept.unionByName(batch).groupBy(*DOC_KEY, "part").agg(
+        F.max(F.struct(F.col("json_file").isNotNull().alias("_nn"), "json_file")).alias("_w"))
     return g.select(*DOC_KEY, "part", F.col("_w.json_file").alias("json_file"))
 
 
@@ -123,12 +125,13 @@ def latest_documents(docs: DataFrame) -> DataFrame:
     segment documents per surface; identical rows once."""
     preset = docs.where(F.col("surface").isin(SURFACES) & F.col("category").isin("non_indo", "indo")
                         & F.col("dt_range").isin(PRESET_RANGES))
-    preset = preset.withColumn("_newest", F.max("process_date").over(
-        Window.partitionBy("surface", "category", "dt_range")))
-    preset = preset.where((F.col("to_date") == "") & (F.col("process_date") == F.col("_newest")))
+    # A few dates are found first and joined, so the documents' texts are not gathered by their few keys.
+    keys = ["surface", "category", "dt_range"]
+    preset = preset.join(preset.groupBy(*keys).agg(F.max("process_date").alias("process_date")),
+                         [*keys, "process_date"], "left_semi").where(F.col("to_date") == "")
     rfm = docs.where(F.col("surface").isin(SURFACES) & (F.col("category") == "rfm"))
-    rfm = rfm.withColumn("_newest", F.max("process_date").over(Window.partitionBy("surface")))
-    rfm = rfm.where(F.col("process_date") == F.col("_newest"))
+    rfm = rfm.join(rfm.groupBy("surface").agg(F.max("process_date").alias("process_date")),
+                   ["surface", "process_date"], "left_semi")
     cols = ["surface", "category", "dt_range", "process_date", "graph_type", "json_file"]
     return preset.select(*cols).unionByName(rfm.select(*cols)).distinct()
 
@@ -178,9 +181,6 @@ def serve_dashboard_requests(requests: DataFrame, docs: DataFrame) -> DataFrame:
                                                .otherwise(F.col("dt_range")))
     preset = valid.where(is_preset).withColumn(
         "_range", F.when(F.col("_cat") == "rfm", F.lit("*")).otherwise(F.col("date_range")))
-    # The newest stored set is bounded by the document catalogue (surfaces x categories x ranges x charts),
-    # so it is broadcast instead of shuffling the request log onto a few keys.
-    latest = F.broadcast(latest)
     p = preset.join(latest, (preset["surface"] == latest["surface"]) & (preset["_cat"] == latest["category"])
                     & (preset["_range"] == latest["_range"]), "left").select(
         "request_id", F.lit("preset").alias("status"), latest["graph_type"], latest["process_date"],
