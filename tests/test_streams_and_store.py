@@ -90,3 +90,20 @@ def test_inbox_archives_existing_files(spark):
     assert os.listdir(f"{base}/archive") == ["1_daily_1.xlsx"] or sorted(
         n for n in os.listdir(f"{base}/archive") if not n.startswith(".")) == ["1_daily_1.xlsx"]
     assert os.path.exists(f"{base}/up/daily_1.xlsx")
+
+
+def test_smaller_document_leaves_no_old_part(spark):
+    store = SalesStore(spark, fresh_folder(spark, "store-test"))
+    key = ("web", "chart", "indo", "1_month", "", "", dt.date(2021, 1, 4))
+    batch = lambda *parts: spark.createDataFrame([(*key[:6], p, text, key[6]) for p, text in enumerate(parts)],
+                                                 "surface string, graph_type string, category string, dt_range string, "
+                                                 "to_date string, from_date string, part int, json_file string, process_date date")
+    store.publish_documents(batch("old0", "old1", "old2"))
+    store.publish_documents(batch("new0"))
+    assert [r.json_file for r in store.documents().collect()] == ["new0"]
+
+
+def test_store_reads_back_after_an_empty_append(spark):
+    store = SalesStore(spark, fresh_folder(spark, "store-test"))
+    store.append_sales(spark.createDataFrame([], schemas.SALES))
+    assert store.sales().count() == 0 and store.newest_dates() == {}
