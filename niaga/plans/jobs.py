@@ -18,6 +18,7 @@ from niaga.operators import clustering, customers, dimensions, documents, qualit
 from niaga.plans import dashboards as dashboards_plan
 from niaga.plans import loads
 from niaga.session import fresh_folder, reliable_checkpoint
+from niaga.sources.store import SalesStore
 from niaga.sources.tables import Tables, scan_sales
 from niaga.streaming import inbox as inbox_stream
 from niaga.streaming import revenue as revenue_stream
@@ -361,8 +362,10 @@ def reloaded_lines(spark, tables_dir):
 
 
 def error_report(spark, tables_dir):
-    t = Tables(spark, tables_dir)
-    return loads.error_report(t.invoice_lines, t.customer_snapshots)
+    """Writes the newest load's audit rows to a new store and returns the stored rows."""
+    t, store = Tables(spark, tables_dir), SalesStore(spark, fresh_folder(spark, "store"))
+    store.write_errors(loads.error_report(t.invoice_lines, t.customer_snapshots))
+    return store.errors()
 
 
 # ---- segmentation ----------------------------------------------------------------------------------
@@ -409,10 +412,12 @@ def latest_documents(spark, tables_dir):
 
 
 def publish_documents(spark, tables_dir):
+    """Publishes the newest documents over the stored ones, in a new store, and returns what it holds."""
     docs = Tables(spark, tables_dir).chart_documents
     newest = docs.agg(F.max("process_date")).scalar()
-    out = documents.upsert_documents(docs, docs.where(F.col("process_date") == newest))
-    return out.drop("part")
+    store = SalesStore(spark, fresh_folder(spark, "store"))
+    store.publish_documents(documents.upsert_documents(docs, docs.where(F.col("process_date") == newest)))
+    return store.documents().drop("part")
 
 
 def reject_bad_requests(spark, tables_dir):
@@ -425,10 +430,14 @@ def serve_dashboard_requests(spark, tables_dir):
 
 
 def invalidate_custom_ranges(spark, tables_dir):
-    t = Tables(spark, tables_dir)
+    """Deletes the custom ranges that the newest load makes stale from a copy of the store; returns their keys."""
+    t, store = Tables(spark, tables_dir), SalesStore(spark, fresh_folder(spark, "store"))
+    store.seed(documents=t.chart_documents)
     lines = t.invoice_lines
     newest = lines.agg(F.max("system_date")).scalar()
-    return documents.stale_custom_ranges(t.chart_documents, lines.where(F.col("system_date") == newest))
+    stale = store.stage(documents.stale_custom_ranges(store.documents(), lines.where(F.col("system_date") == newest)), "stale")
+    store.delete_documents(stale)
+    return stale
 
 
 def custom_range_documents(spark, tables_dir, surface: str = "web", category: str = "non_indo",

@@ -107,3 +107,17 @@ def test_store_reads_back_after_an_empty_append(spark):
     store = SalesStore(spark, fresh_folder(spark, "store-test"))
     store.append_sales(spark.createDataFrame([], schemas.SALES))
     assert store.sales().count() == 0 and store.newest_dates() == {}
+
+
+def test_deleted_documents_are_gone_and_repeats_change_nothing(spark, data_root):
+    from niaga.operators import documents
+
+    tables = Tables(spark, f"{data_root}/sf0.001")
+    store = SalesStore(spark, fresh_folder(spark, "store-test"))
+    store.seed(documents=tables.chart_documents)
+    before = store.documents().count()
+    stale = store.stage(documents.stale_custom_ranges(store.documents(), tables.invoice_lines), "stale")
+    for _ in range(2):
+        store.delete_documents(stale)
+        assert documents.stale_custom_ranges(store.documents(), tables.invoice_lines).count() == 0
+        assert 0 < store.documents().count() < before
