@@ -109,15 +109,15 @@ def test_store_reads_back_after_an_empty_append(spark):
     assert store.sales().count() == 0 and store.newest_dates() == {}
 
 
-def test_deleted_documents_are_gone_and_repeats_change_nothing(spark, data_root):
+def test_deleted_documents_are_gone_and_repeats_change_nothing(spark):
     from niaga.operators import documents
 
-    tables = Tables(spark, f"{data_root}/sf0.001")
+    load = spark.createDataFrame([("direct", dt.date(2021, 3, 5))], "channel string, invoice_date date")
+    made_up = [("web", "chart", "non_indo", "custom_date", to, "2021-03-01", dt.date(2021, 4, 1), "{}")
+               for to in ("2021-03-04", "2021-03-05")]
     store = SalesStore(spark, fresh_folder(spark, "store-test"))
-    store.seed(documents=tables.chart_documents)
-    before = store.documents().count()
-    stale = store.stage(documents.stale_custom_ranges(store.documents(), tables.invoice_lines), "stale")
+    store.seed(documents=spark.createDataFrame(made_up, schemas.DOCUMENTS))
+    stale = store.stage(documents.stale_custom_ranges(store.documents(), load), "stale")
     for _ in range(2):
         store.delete_documents(stale)
-        assert documents.stale_custom_ranges(store.documents(), tables.invoice_lines).count() == 0
-        assert 0 < store.documents().count() < before
+        assert [r.to_date for r in store.documents().collect()] == ["2021-03-04"]
