@@ -95,8 +95,8 @@ class Settings:
     direct_master_sheet: str = "Non-Kedaimart"
     chain_master_sheet: str = "Kedaimart"
 
-    # Upper bound on the number of sales channels held in driver-side window bounds.
-    max_channels: int = 64
+    # The sales channels; charts leave out lines of any other.
+    channels: tuple[str, ...] = ("direct", "chain")
 
     # Largest number of records one stored document part may hold.
     max_records_per_document: int = 50_000

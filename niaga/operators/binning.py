@@ -6,7 +6,7 @@ so bins are found by comparing a value with edges computed per group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from niaga.functions.text import as_col
@@ -53,12 +53,9 @@ def with_quartile_bin(df: DataFrame, value: str, by: list[str], out: str,
                       approx_accuracy: int | None = None) -> DataFrame:
     """Add ``out`` = quartile bin 0..3 of ``value`` within each ``by`` group.
 
-    The edges are a window aggregate over ``df`` (already aggregated rows, such
-    as cities or companies of a chart window), so ``df`` is computed once;
+    The edges are aggregated and joined back, so no task has to sort all rows of a group;
     without ``by`` they are a scalar subquery."""
-    v = F.col(value).cast("double")
-    agg = F.percentile(v, QUARTILES) if approx_accuracy is None else F.percentile_approx(v, QUARTILES, approx_accuracy)
+    edges = quartile_edges(df, value, by, approx_accuracy, name="_edges")
     if not by:
-        edges = quartile_edges(df, value, by, approx_accuracy, name="_edges")
         return df.withColumn(out, quartile_bin(value, edges.scalar()))
-    return df.withColumn(out, quartile_bin(value, agg.over(Window.partitionBy(*by))))
+    return df.join(edges, by).withColumn(out, quartile_bin(value, "_edges")).drop("_edges")

@@ -2,8 +2,8 @@
 
 Every chart reads the sales lines of a channel's preset windows: 6, 3 and 1
 "months" back from the channel's newest invoice date, with no upper bound.
-The anchors are a tiny aggregate (one row per channel, checked against
-``Settings.max_channels``) computed once, so the window starts become
+The anchors are a tiny aggregate (one row for each of
+``Settings.channels``) computed once, so the window starts become
 literal predicates that Parquet pushes into the scan and, on a store
 partitioned by invoice month, prune whole partitions. A line then carries
 one row per window it belongs to (at most three), expanded inside the scan
@@ -41,11 +41,8 @@ def exclude_accounts(lines: DataFrame, settings: Settings = DEFAULT) -> DataFram
 
 def channel_anchors(lines: DataFrame, settings: Settings = DEFAULT) -> dict[str, dt.date]:
     """Newest invoice date per channel (before any account is excluded)."""
-    rows = (lines.where(F.col("channel").isNotNull())
-            .groupBy("channel").agg(F.max("invoice_date").alias("anchor"))
-            .limit(settings.max_channels + 1).collect())
-    if len(rows) > settings.max_channels:
-        raise ValueError(f"more than {settings.max_channels} sales channels")
+    rows = (lines.where(F.col("channel").isin(*settings.channels))
+            .groupBy("channel").agg(F.max("invoice_date").alias("anchor")).collect())
     return {r["channel"]: r["anchor"] for r in rows if r["anchor"] is not None}
 
 
@@ -55,8 +52,6 @@ def preset_windows(lines: DataFrame | None, settings: Settings = DEFAULT,
     may be given when the store already knows them."""
     if anchors is None:
         anchors = channel_anchors(lines, settings)
-    if len(anchors) > settings.max_channels:
-        raise ValueError(f"more than {settings.max_channels} sales channels")
     out = []
     for ch in sorted(anchors):
         if channels is not None and ch not in channels:
@@ -105,24 +100,43 @@ def with_display_columns(lines: DataFrame) -> DataFrame:
     }).withColumn("product", text.product_label(F.col("out_sku"), F.col("series_num")))
 
 
-def chart_lines(lines: DataFrame, settings: Settings = DEFAULT,
-                windows: list[ChartWindow] | None = None,
-                channels: list[str] | None = None) -> DataFrame:
-    """Each channel's preset-window lines after the account exclusion, with
-    display columns; repeated rows count."""
+def window_lines(lines: DataFrame, settings: Settings = DEFAULT,
+                 windows: list[ChartWindow] | None = None,
+                 channels: list[str] | None = None) -> DataFrame:
+    """Each channel's preset-window lines after the account exclusion; repeated rows count."""
     if windows is None:
         windows = preset_windows(lines, settings, channels)
-    return with_display_columns(in_windows(exclude_accounts(lines, settings), windows))
+    return in_windows(exclude_accounts(lines, settings), windows)
+
+
+def chart_lines(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """The lines of ``window_lines`` with display columns."""
+    return with_display_columns(window_lines(lines, settings))
+
+
+def weekly_sums(lines: DataFrame) -> DataFrame:
+    """Window lines summed by week and month, with display columns; any chart gives the same from them.
+
+    One row per channel, window, customer, place, product, week and month. It has the sums of packs and
+    amounts, and the date, load date, file and row of its first line, by which charts find the first
+    line of a place. Texts are cleaned after summing, so once for each row here.
+    """
+    first = ["invoice_date", "system_date", "source_file", "source_row"]
+    sums = lines.groupBy("channel", "dt_range", "customer_name", "city", "province", "latitude", "longitude",
+                         "sku", "series_num", F.trunc("invoice_date", "week").alias("week"),
+                         F.trunc("invoice_date", "month").alias("month")).agg(
+        F.sum("qty_packs").alias("qty_packs"), F.sum("amount").alias("amount"), F.min(F.struct(*first)).alias("first"))
+    return with_display_columns(sums.select("*", "first.*").drop("first", "week", "month"))
 
 
 def range_lines(lines: DataFrame, from_date: dt.date | str, to_date: dt.date | str,
                 settings: Settings = DEFAULT, channels: list[str] | None = None,
                 dt_range: str = "custom_date") -> DataFrame:
-    """Custom-range chart lines (both ends included) with display columns."""
+    """Custom-range chart lines (both ends included), without display columns."""
     df = exclude_accounts(filter_date_range(lines, from_date, to_date), settings)
     if channels is not None:
         df = df.where(F.col("channel").isin(channels))
-    return with_display_columns(df.withColumn("dt_range", F.lit(dt_range)))
+    return df.withColumn("dt_range", F.lit(dt_range))
 
 
 def _as_date(d: dt.date | str) -> dt.date:

@@ -1,27 +1,23 @@
 """Dashboard documents: web (11 direct, 10 chain), mobile (5 per channel) and
 RFM segment documents, built from flat chart tables and nested last.
 
-The chart lines of all windows are persisted once and shared by every chart
-of a refresh, so the sales table is scanned once per dashboard run.
+Sales of all windows are summed by week once and stored, and every chart reads
+these sums, so the sales table is scanned once per dashboard run.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from niaga.config import DEFAULT, Settings
-from niaga.operators import clustering, dimensions, rfm, rollups, series
+from niaga.operators import clustering, dimensions, rfm, rollups, series, windows
 from niaga.operators import documents as D
 from niaga.operators.rollups import WK
-
-CHART_COLUMNS = ["channel", "dt_range", "sku", "series_num", "customer_name", "invoice_date", "system_date",
-                 "source_file", "source_row", "qty_packs", "amount", "latitude", "longitude",
-                 "out_city", "out_province", "out_sku", "company", "product"]
-
+from niaga.session import fresh_folder, reliable_checkpoint
+from niaga.sources.store import SalesStore
 
 def _doc(rows, description, record, sort, extra=None, filter_links=None, settings=DEFAULT, bounded=False):
     """One document per chart window; ``bounded`` documents (one record per province,
@@ -177,8 +173,11 @@ def mobile_documents(lines: DataFrame, settings: Settings = DEFAULT) -> DataFram
     return out
 
 
-def persisted_chart_lines(lines: DataFrame) -> DataFrame:
-    return lines.select(*CHART_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+def stored_chart_sums(lines: DataFrame) -> DataFrame:
+    """The weekly sums of window lines as a table in the shared work folder, which every chart reads."""
+    path = fresh_folder(lines.sparkSession, "chart-sums")
+    windows.weekly_sums(lines).write.parquet(path)
+    return lines.sparkSession.read.parquet(path)
 
 
 def web_dashboard(chart_lines: DataFrame, process_date: dt.date, settings: Settings = DEFAULT,
@@ -193,7 +192,7 @@ def mobile_dashboard(chart_lines: DataFrame, process_date: dt.date, settings: Se
 
 def segments(lines: DataFrame, settings: Settings = DEFAULT, method: str = "ward") -> tuple[DataFrame, DataFrame]:
     """(features, named segments) of the direct customers with the chosen clustering."""
-    feats = rfm.rfm_features(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    feats = reliable_checkpoint(rfm.rfm_features(lines))
     scores = rfm.rfm_scores(feats)
     scaled = rfm.scale_features(feats)
     if method == "ward":
@@ -204,8 +203,7 @@ def segments(lines: DataFrame, settings: Settings = DEFAULT, method: str = "ward
         clusters = clustering.cluster_gmm(feats).select(*rfm.KEYS, "cluster")
     else:
         raise ValueError(f"unknown clustering method {method!r}")
-    named = rfm.name_segments(scores.join(clusters, rfm.KEYS), settings).persist(StorageLevel.MEMORY_AND_DISK)
-    return feats, named
+    return feats, reliable_checkpoint(rfm.name_segments(scores.join(clusters, rfm.KEYS), settings))
 
 
 def rfm_documents(lines: DataFrame, feats: DataFrame, named: DataFrame, process_date: dt.date,
@@ -251,32 +249,27 @@ def rfm_dashboard(lines: DataFrame, process_date: dt.date, settings: Settings =
     return rfm_documents(lines, feats, named, process_date, settings)
 
 
-def custom_range_documents(docs: DataFrame, lines: DataFrame, surface: str, category: str, from_date: str,
-                           to_date: str, process_date: dt.date, settings: Settings = DEFAULT,
-                           store=None) -> DataFrame:
-    """Stored documents of a custom range if it was built before; otherwise build
-    them (dt_range 'custom_date'), store them when a store is given, and list them.
+def custom_range_documents(store: SalesStore, lines: DataFrame, surface: str, category: str, from_date: str,
+                           to_date: str, process_date: dt.date, settings: Settings = DEFAULT) -> DataFrame:
+    """Stored documents of a custom range if it was built before; otherwise builds
+    them (dt_range 'custom_date'), stores them, and lists them.
 
     Returns (surface, category, from_date, to_date, graph_type, cached)."""
-    from niaga.operators import windows
-
     cat = category.lower()
     if surface not in D.SURFACES:
         raise ValueError(f"unknown surface {surface!r}")
     channel = {"non_indo": "direct", "indo": "chain"}.get(cat)
     if channel is None:
         raise ValueError(f"unknown category {category!r}")
-    stored = D.stored_range(docs, surface, cat, from_date, to_date)
-    if stored.limit(1).count() > 0:
-        out, cached = stored.select("graph_type").distinct(), True
-    else:
-        rl = windows.range_lines(lines, from_date, to_date, settings, channels=[channel]).select(*CHART_COLUMNS)
+
+    def graphs() -> DataFrame:
+        return D.stored_range(store.documents(), surface, cat, from_date, to_date).select("graph_type").distinct()
+
+    cached = not graphs().isEmpty()
+    if not cached:
+        sums = stored_chart_sums(windows.range_lines(lines, from_date, to_date, settings, channels=[channel]))
         build = web_dashboard if surface == "web" else mobile_dashboard
-        built = build(rl, process_date, settings, from_date, to_date)
-        if store is not None:
-            store.publish_documents(built)
-            built = D.stored_range(store.documents(), surface, cat, from_date, to_date)
-        out, cached = built.select("graph_type").distinct(), False
-    return out.select(F.lit(surface).alias("surface"), F.lit(cat).alias("category"),
-                      F.lit(from_date).alias("from_date"), F.lit(to_date).alias("to_date"), "graph_type",
-                      F.lit(cached).alias("cached"))
+        store.publish_documents(build(sums, process_date, settings, from_date, to_date))
+    return graphs().select(F.lit(surface).alias("surface"), F.lit(cat).alias("category"),
+                           F.lit(from_date).alias("from_date"), F.lit(to_date).alias("to_date"), "graph_type",
+                           F.lit(cached).alias("cached"))

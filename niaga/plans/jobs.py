@@ -24,6 +24,10 @@ from niaga.streaming import inbox as inbox_stream
 from niaga.streaming import revenue as revenue_stream
 
 
+def _new_store(spark: SparkSession) -> SalesStore:
+    return SalesStore(spark, fresh_folder(spark, "store"))
+
+
 def _chart_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.chart_lines(Tables(spark, tables_dir).invoice_lines, DEFAULT)
 
@@ -305,8 +309,12 @@ def flag_customer_errors(spark, tables_dir):
 
 
 def build_customer_master(spark, tables_dir, as_of: dt.date = RUN_DATE):
-    t = Tables(spark, tables_dir)
-    return customers.build_customer_master(t.sheet_cells, t.inbox_files, t.customer_snapshots, t.gazetteer, as_of)
+    """Writes the new dated master and its address errors to a new store; returns the stored snapshot."""
+    t, store = Tables(spark, tables_dir), _new_store(spark)
+    store.write_snapshot(customers.build_customer_master(t.sheet_cells, t.inbox_files, t.customer_snapshots,
+                                                         t.gazetteer, as_of))
+    store.write_errors(loads.customer_errors(store.customers(), as_of))
+    return store.customers()
 
 
 # ---- loads and quality --------------------------------------------------------------------------
@@ -342,14 +350,23 @@ def drop_already_loaded(spark, tables_dir):
     return out.select("channel", "file_name", "row", "col", "already_loaded")
 
 
+def _load(spark, tables_dir, report_lines, as_of):
+    """Loads one channel's reports into a new store; lines of the given sales table are not loaded again."""
+    t, store = Tables(spark, tables_dir), _new_store(spark)
+    current = customers.latest_snapshot(t.customer_snapshots)
+    batch = report_lines(t.sheet_cells, t.inbox_files, current, as_of)
+    loads.store_reports(store, batch, current, as_of, t.invoice_lines)
+    return store.sales()
+
+
 def load_direct_report(spark, tables_dir, as_of: dt.date = RUN_DATE):
-    t = Tables(spark, tables_dir)
-    return loads.load_direct_report(t.sheet_cells, t.inbox_files, t.customer_snapshots, t.invoice_lines, as_of)
+    """Stores the new lines of all direct reports, and audit rows; returns the stored lines."""
+    return _load(spark, tables_dir, loads.direct_report_lines, as_of)
 
 
 def load_chain_report(spark, tables_dir, as_of: dt.date = RUN_DATE):
-    t = Tables(spark, tables_dir)
-    return loads.load_chain_report(t.sheet_cells, t.inbox_files, t.customer_snapshots, t.invoice_lines, as_of)
+    """Stores the new lines of all chain reports, and audit rows; returns the stored lines."""
+    return _load(spark, tables_dir, loads.chain_report_lines, as_of)
 
 
 def invalid_sales(spark, tables_dir):
@@ -363,7 +380,7 @@ def reloaded_lines(spark, tables_dir):
 
 def error_report(spark, tables_dir):
     """Writes the newest load's audit rows to a new store and returns the stored rows."""
-    t, store = Tables(spark, tables_dir), SalesStore(spark, fresh_folder(spark, "store"))
+    t, store = Tables(spark, tables_dir), _new_store(spark)
     store.write_errors(loads.error_report(t.invoice_lines, t.customer_snapshots))
     return store.errors()
 
@@ -415,7 +432,7 @@ def publish_documents(spark, tables_dir):
     """Publishes the newest documents over the stored ones, in a new store, and returns what it holds."""
     docs = Tables(spark, tables_dir).chart_documents
     newest = docs.agg(F.max("process_date")).scalar()
-    store = SalesStore(spark, fresh_folder(spark, "store"))
+    store = _new_store(spark)
     store.publish_documents(documents.upsert_documents(docs, docs.where(F.col("process_date") == newest)))
     return store.documents().drop("part")
 
@@ -431,7 +448,7 @@ def serve_dashboard_requests(spark, tables_dir):
 
 def invalidate_custom_ranges(spark, tables_dir):
     """Deletes the custom ranges that the newest load makes stale from a copy of the store; returns their keys."""
-    t, store = Tables(spark, tables_dir), SalesStore(spark, fresh_folder(spark, "store"))
+    t, store = Tables(spark, tables_dir), _new_store(spark)
     store.seed(documents=t.chart_documents)
     lines = t.invoice_lines
     newest = lines.agg(F.max("system_date")).scalar()
@@ -443,17 +460,23 @@ def invalidate_custom_ranges(spark, tables_dir):
 def custom_range_documents(spark, tables_dir, surface: str = "web", category: str = "non_indo",
                            from_date: str = "2021-01-01", to_date: str = "2021-03-31",
                            process_date: dt.date = RUN_DATE):
-    t = Tables(spark, tables_dir)
-    return dashboards_plan.custom_range_documents(t.chart_documents, t.invoice_lines, surface, category,
-                                                  from_date, to_date, process_date)
+    """Lists a range's documents in a copy of the store, which builds and stores them first if it has none."""
+    t, store = Tables(spark, tables_dir), _new_store(spark)
+    store.seed(documents=t.chart_documents)
+    return dashboards_plan.custom_range_documents(store, t.invoice_lines, surface, category, from_date, to_date,
+                                                  process_date)
+
+
+def _chart_sums(spark, tables_dir):
+    return dashboards_plan.stored_chart_sums(windows.window_lines(Tables(spark, tables_dir).invoice_lines))
 
 
 def web_dashboard(spark, tables_dir, process_date: dt.date = RUN_DATE):
-    return dashboards_plan.web_dashboard(_chart_lines(spark, tables_dir), process_date)
+    return dashboards_plan.web_dashboard(_chart_sums(spark, tables_dir), process_date)
 
 
 def mobile_dashboard(spark, tables_dir, process_date: dt.date = RUN_DATE):
-    return dashboards_plan.mobile_dashboard(_chart_lines(spark, tables_dir), process_date)
+    return dashboards_plan.mobile_dashboard(_chart_sums(spark, tables_dir), process_date)
 
 
 def rfm_dashboard(spark, tables_dir, process_date: dt.date = RUN_DATE):
@@ -472,7 +495,7 @@ def records_to_json(spark, tables_dir):
 def ingest_inbox(spark, tables_dir):
     base = fresh_folder(spark, "inbox")
     q = inbox_stream.ingest_inbox(spark, inbox_stream.listing_stream(spark, Tables(spark, tables_dir).path("inbox_files")),
-                                  f"{base}/accepted", f"{base}/checkpoint")
+                                  f"{base}/accepted", f"{base}/checkpoint", f"{base}/archive")
     q.awaitTermination()
     return inbox_stream.accepted_files(spark, f"{base}/accepted")
 

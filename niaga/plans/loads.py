@@ -1,8 +1,9 @@
 """Load jobs: uploaded reports -> enriched, de-duplicated, validated sales lines.
 
-Each load returns the lines to append; ``sources.store.SalesStore`` does the
-append. Lines flagged as invalid are reported and still loaded; lines the
-sales table already holds are not appended again, so a rerun adds nothing.
+``store_reports`` appends what a batch of reports adds to the sales table and
+writes the load's audit rows. Lines flagged as invalid are reported and still
+loaded; lines the sales table already holds are not appended again, so a rerun
+adds nothing.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from niaga import schemas
 from niaga.config import DEFAULT, Settings
 from niaga.functions import calendar as C
 from niaga.operators import customers, quality, reports
+from niaga.sources.store import SalesStore
 from niaga.sources.tables import conform
 
 
@@ -50,42 +52,56 @@ def new_lines(batch: DataFrame, history: DataFrame) -> DataFrame:
     return conform(flagged.where(~F.col("already_loaded")), schemas.SALES)
 
 
-def load_direct_report(cells: DataFrame, inbox: DataFrame, snapshots: DataFrame, history: DataFrame,
-                       as_of: dt.date, settings: Settings = DEFAULT) -> DataFrame:
-    current = customers.latest_snapshot(snapshots)
-    return new_lines(direct_report_lines(cells, inbox, current, as_of, settings), history)
+def _json(*cols) -> F.Column:
+    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
 
 
-def load_chain_report(cells: DataFrame, inbox: DataFrame, snapshots: DataFrame, history: DataFrame,
-                      as_of: dt.date, settings: Settings = DEFAULT) -> DataFrame:
-    current = customers.latest_snapshot(snapshots)
-    return new_lines(chain_report_lines(cells, inbox, current, as_of, settings), history)
+def sales_errors(lines: DataFrame, as_of) -> DataFrame:
+    """Audit rows of invalid lines. ``as_of`` is a date or a date column, here and below."""
+    return _audit(quality.invalid_sales(lines), as_of, "transaction_error", "customer_name", "sku",
+                  F.date_format("invoice_date", "yyyy-MM-dd").alias("invoice_date"), "qty_mc")
 
 
-def _json(*cols) -> F.Column:
-    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+def missing_customer_errors(batch: DataFrame, current: DataFrame, as_of) -> DataFrame:
+    """Audit rows of customers that the master lacks."""
+    unknown = quality.unknown_customers(batch.where(F.col("channel") == "direct"),
+                                        batch.where(F.col("channel") == "chain"), current)
+    return _audit(unknown, as_of, "missing_customer_error", "customer")
+
 
+def customer_errors(current: DataFrame, as_of) -> DataFrame:
+    """Audit rows of master rows with address problems."""
+    return _audit(current.where(F.coalesce(F.col("error_type") != "No_Error", F.lit(True))), as_of,
+                  "cusotmer_error_json", "customer_id", "customer_name", "city", "customer_address", "error_type")
 
-def error_rows(batch: DataFrame, current: DataFrame, as_of) -> DataFrame:
-    """Audit rows of one load: invalid lines, unknown customers, master rows with
-    address problems. ``as_of`` is a date or a date column."""
+
+def _audit(rows: DataFrame, as_of, kind: str, *cols) -> DataFrame:
     when = F.lit(as_of) if isinstance(as_of, dt.date) else as_of
-    bad = quality.invalid_sales(batch).select(
-        when.alias("processing_date"), F.lit("transaction_error").alias("type"),
-        _json("customer_name", "sku", F.date_format("invoice_date", "yyyy-MM-dd").alias("invoice_date"),
-              "qty_mc").alias("output_json"))
-    unknown = quality.unknown_customers(batch.where(F.col("channel") == "direct"),
-                                        batch.where(F.col("channel") == "chain"), current).select(
-        when.alias("processing_date"), F.lit("missing_customer_error").alias("type"),
-        _json("customer").alias("output_json"))
-    master = current.where(F.coalesce(F.col("error_type") != "No_Error", F.lit(True))).select(
-        when.alias("processing_date"), F.lit("cusotmer_error_json").alias("type"),
-        _json("customer_id", "customer_name", "city", "customer_address", "error_type").alias("output_json"))
-    return bad.unionByName(unknown).unionByName(master)
+    return rows.select(when.alias("processing_date"), F.lit(kind).alias("type"), _json(*cols).alias("output_json"))
+
+
+def store_reports(store: SalesStore, batch: DataFrame, current: DataFrame, as_of: dt.date,
+                  history: DataFrame | None = None) -> DataFrame:
+    """Appends the batch's new lines to the store and writes the audit rows of ``as_of``; returns the new lines.
+
+    Lines are new if neither the store nor ``history``, an older sales table, holds them. Audit rows
+    cover all lines loaded on that date, also by an earlier run, so a repeated load keeps them.
+    """
+    # Staged once: the history check, the appended lines and the list of unknown customers all read it.
+    batch = store.stage(batch, "sales-uploads")
+    held = store.sales() if history is None else history.unionByName(store.sales())
+    # Written before the table they were checked against grows.
+    new = store.stage(new_lines(batch, held), "sales-batch")
+    store.append_sales(new)
+    loaded = store.sales().where(F.col("system_date") == F.lit(as_of))
+    store.write_errors(sales_errors(loaded, as_of).unionByName(missing_customer_errors(batch, current, as_of))
+                       .unionByName(customer_errors(current, as_of)))
+    return new
 
 
 def error_report(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Error rows of the newest load in the sales table against the current master."""
     as_of = lines.agg(F.max("system_date")).scalar()
-    batch = lines.where(F.col("system_date") == as_of)
-    return error_rows(batch, customers.latest_snapshot(snapshots), as_of)
+    batch, current = lines.where(F.col("system_date") == as_of), customers.latest_snapshot(snapshots)
+    return (sales_errors(batch, as_of).unionByName(missing_customer_errors(batch, current, as_of))
+            .unionByName(customer_errors(current, as_of)))

@@ -4,12 +4,14 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from niaga import schemas
 from niaga.functions import calendar as C
 from niaga.functions import text
 from niaga.operators import dimensions, documents, rollups, series, windows
+from niaga.sources.tables import Tables
 
 
 def line(channel="direct", sku="BOOSTER A", series="1", cid="1", name="Toko A", day=dt.date(2020, 7, 1),
@@ -113,3 +115,16 @@ def test_small_totals_round_like_their_parts(spark):
     lines = windows.chart_lines(sales(spark, [line(amount="5000.49")]))
     assert {r.province_total_amount_million for r in rollups.city_share(lines).collect()} == {0.01}
     assert {r.company_percentage for r in rollups.company_share(lines).collect()} == {100.0}
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_charts_are_the_same_from_weekly_sums(spark, data_root, dataset):
+    lines = Tables(spark, f"{data_root}/{dataset}").invoice_lines
+    one_by_one, summed = windows.chart_lines(lines), windows.weekly_sums(windows.window_lines(lines)).cache()
+    charts = [rollups.sales_by_location, rollups.province_share, rollups.city_share, rollups.company_share,
+              rollups.product_mix, rollups.product_by_company_in_city, rollups.province_palette,
+              series.weekly_product_sales, series.monthly_total, series.monthly_by_city, series.monthly_by_company,
+              series.monthly_product_sales]
+    for chart in charts:
+        assert sorted(map(str, chart(one_by_one).collect())) == sorted(map(str, chart(summed).collect())), chart.__name__
+    summed.unpersist()

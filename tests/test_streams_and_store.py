@@ -6,6 +6,8 @@ import os
 from pyspark.sql import functions as F
 
 from niaga import schemas
+from niaga.operators import customers, documents
+from niaga.plans import dashboards, loads
 from niaga.session import fresh_folder
 from niaga.sources.store import SalesStore
 from niaga.sources.tables import Tables, scan_sales
@@ -110,8 +112,6 @@ def test_store_reads_back_after_an_empty_append(spark):
 
 
 def test_deleted_documents_are_gone_and_repeats_change_nothing(spark):
-    from niaga.operators import documents
-
     load = spark.createDataFrame([("direct", dt.date(2021, 3, 5))], "channel string, invoice_date date")
     made_up = [("web", "chart", "non_indo", "custom_date", to, "2021-03-01", dt.date(2021, 4, 1), "{}")
                for to in ("2021-03-04", "2021-03-05")]
@@ -121,3 +121,42 @@ def test_deleted_documents_are_gone_and_repeats_change_nothing(spark):
     for _ in range(2):
         store.delete_documents(stale)
         assert [r.to_date for r in store.documents().collect()] == ["2021-03-04"]
+
+
+def test_inbox_keeps_the_earliest_upload_however_batches_fall(spark):
+    """A made-up listing whose first batch has no workbook and whose last has the earliest upload."""
+    base = fresh_folder(spark, "inbox-test")
+    day = lambda d: dt.datetime(2021, 1, d)
+    batches = [[(1, "notes.txt", "up", day(1), 1)], [(2, "daily_1.xlsx", "up", day(5), 1), (3, "daily_2.xlsx", "up", day(5), 1)],
+               [(4, "daily_1.xlsx", "up", day(3), 1), (5, "daily_2.xlsx", "up", day(6), 1)]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schemas.INBOX).write.parquet(f"{base}/in/{i}")
+        inbox.ingest_inbox(spark, inbox.listing_stream(spark, f"{base}/in/*"), f"{base}/acc", f"{base}/ck").awaitTermination()
+        assert inbox.accepted_files(spark, f"{base}/acc").count() == (2 if i else 0)
+    assert sorted(r.file_id for r in inbox.accepted_files(spark, f"{base}/acc").collect()) == [3, 4]
+    assert sorted(r.file_id for r in inbox.stored_uploads(spark, f"{base}/acc").collect()) == [2, 3, 4]
+
+
+def test_repeated_load_adds_no_lines_and_keeps_audit_rows(spark, data_root):
+    t, day = Tables(spark, f"{data_root}/sf0.001"), dt.date(2022, 1, 10)
+    store = SalesStore(spark, fresh_folder(spark, "store-test"))
+    current = customers.latest_snapshot(t.customer_snapshots)
+    batch = loads.direct_report_lines(t.sheet_cells, t.inbox_files, current, day)
+    new = loads.store_reports(store, batch, current, day, t.invoice_lines).count()
+    errors = sorted(map(str, store.errors().collect()))
+    assert new and errors and store.sales().count() == new
+    assert loads.store_reports(store, batch, current, day, t.invoice_lines).count() == 0
+    assert store.sales().count() == new and sorted(map(str, store.errors().collect())) == errors
+
+
+def test_custom_range_is_built_once(spark, data_root):
+    lines = Tables(spark, f"{data_root}/sf0.001").invoice_lines
+    store = SalesStore(spark, fresh_folder(spark, "store-test"))
+    ask = lambda: dashboards.custom_range_documents(store, lines, "mobile", "INDO", "2021-01-01", "2021-03-31",
+                                                    dt.date(2022, 1, 10)).collect()
+    first = ask()
+    stored = sorted(map(str, store.documents().collect()))
+    assert {r.graph_type for r in first} == set(documents.MOBILE_GRAPHS) and not any(r.cached for r in first)
+    again = ask()
+    assert len(again) == len(first) and all(r.cached for r in again)
+    assert sorted(map(str, store.documents().collect())) == stored
