@@ -98,9 +98,6 @@ class Settings:
     # The sales channels; charts leave out lines of any other.
     channels: tuple[str, ...] = ("direct", "chain")
 
-    # Largest number of records one stored document part may hold.
-    max_records_per_document: int = 50_000
-
     extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     @property

@@ -3,9 +3,9 @@ validation and serving of dashboard requests.
 
 A document is stored as a row (surface, graph_type, category, dt_range,
 to_date, from_date, process_date, json_file). Chart tables stay flat until
-``records_to_json`` nests them as the last step; a document whose records
-exceed ``max_records`` is split into parts by a hash of the record keys, so
-no single task or row has to hold an unbounded document.
+``records_to_json`` and ``charts_to_json`` nest them as the last step. A document
+with data of each company is stored in parts, one row per company, so that no
+task or row has to hold all companies; clients append the parts' lists.
 """
 
 from __future__ import annotations
@@ -54,40 +54,51 @@ def channel_of(category: Column) -> Column:
     return F.when(category == "non_indo", "direct").when(category == "indo", "chain")
 
 
+def part_key(names: list[str]) -> Column:
+    """Names a part of a document by the JSON list of some columns' values; empty for a whole document."""
+    return F.to_json(F.array(*names), {"ignoreNullFields": "false"}) if names else F.lit("")
+
+
+def _json(*fields: Column | str) -> Column:
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+
 def records_to_json(rows: DataFrame, group: list[str], record: list[str | Column], sort: list[str],
                     description: str, extra: dict[str, Column] | None = None,
-                    filter_links: str | None = None,
-                    max_records: int | None = DEFAULT.max_records_per_document) -> DataFrame:
-    """Nest flat rows into one JSON document per ``group`` (split in parts above
-    ``max_records``): {graph_description, filter_links?, <extra>, output: [records]}.
+                    filter_links: str | None = None, part: list[str] | None = None) -> DataFrame:
+    """Nest flat rows into one JSON document per ``group``, or one part of it per value of the ``part``
+    columns: {graph_description, filter_links?, <extra>, output: [records]}.
 
     Each record is serialised once (null fields kept), so records may hold
-    maps; records are ordered by ``sort``. ``max_records=None`` is for
-    documents whose record count is bounded by design."""
+    maps; records are ordered by ``sort``."""
     extra = extra or {}
-    rec_cols = [F.col(c) if isinstance(c, str) else c for c in record]
-    rec = F.to_json(F.struct(*rec_cols), {"ignoreNullFields": "false"})
-    if max_records is None:
-        # Records bounded by design (provinces, products, months): one part, no size count.
-        r = rows.withColumn("part", F.lit(0))
-    else:
-        counts = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-        parts = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(max_records))).cast("int")
-        # ``group`` names documents (chart windows), so the counts are a few rows.
-        r = rows.join(F.broadcast(counts), group)
-        r = r.withColumn("part", F.pmod(F.xxhash64(*[F.col(c) for c in sort]), parts).cast("int"))
-    g = r.groupBy(*group, "part").agg(
-        F.array_sort(F.collect_list(F.struct(F.struct(*[F.col(c) for c in sort]).alias("k"), rec.alias("v"))))
+    g = rows.withColumn("part", part_key(part or [])).groupBy(*group, "part").agg(
+        F.array_sort(F.collect_list(F.struct(F.struct(*sort).alias("k"), _json(*record).alias("v"))))
         .alias("_items"), *[v.alias(k) for k, v in extra.items()])
     fields = [F.lit(description).alias("graph_description")]
     if filter_links is not None:
         fields.append(F.lit(filter_links).alias("filter_links"))
-    fields += [F.col(k) for k in extra]
-    head = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-    output = F.concat(F.lit("["), F.array_join(F.transform("_items", lambda x: x["v"]), ","), F.lit("]"))
-    doc = F.concat(F.expr("substring(_head, 1, length(_head) - 1)"), F.lit(',"output":'), F.col("_out"), F.lit("}"))
-    return (g.withColumns({"_head": head, "_out": output})
-            .select(*group, "part", F.lit(description).alias("graph_type"), doc.alias("json_file")))
+    output = F.concat(F.lit('{"output":['), F.array_join(F.transform("_items", lambda x: x["v"]), ","), F.lit("]}"))
+    return g.select(*group, "part", F.lit(description).alias("graph_type"),
+                    _merged(_json(*fields, *extra), output).alias("json_file"))
+
+
+def _merged(first: Column, second: Column) -> Column:
+    """One JSON object with the fields of two, neither of them empty."""
+    return F.concat(F.substring(first, F.lit(1), F.length(first) - 1), F.lit(","), F.substring(second, F.lit(2), F.length(second)))
+
+
+def charts_to_json(charts: DataFrame, group: list[str], description: str, part: list[str] | None = None,
+                   under: str | None = None) -> DataFrame:
+    """One JSON document, or part, per row, as clients draw it: {graph_description, labels, datasets}.
+
+    ``under`` names a column whose value becomes the key of an object with the labels and datasets."""
+    chart = F.struct("labels", "datasets")
+    if under:
+        chart = F.create_map(F.coalesce(under, F.lit("")), chart)
+    doc = _merged(_json(F.lit(description).alias("graph_description")), F.to_json(chart, {"ignoreNullFields": "false"}))
+    return charts.select(*group, part_key(part or []).alias("part"), F.lit(description).alias("graph_type"),
+                         doc.alias("json_file"))
 
 
 def as_documents(docs: DataFrame, surface: str, process_date: dt.date, from_date: str = "",
@@ -109,7 +120,7 @@ def upsert_documents(stored: DataFrame, batch: DataFrame) -> DataFrame:
         df = df.withColumns({"to_date": F.coalesce("to_date", F.lit("")),
                              "from_date": F.coalesce("from_date", F.lit(""))})
         if "part" not in df.columns:
-            df = df.withColumn("part", F.lit(0))
+            df = df.withColumn("part", F.lit(""))
         return df.select(*DOC_KEY, "part", "json_file")
     batch = norm(batch)
     kept = join_null_safe(norm(stored), batch.select(*DOC_KEY).distinct(), DOC_KEY, "left_anti")

@@ -8,8 +8,9 @@ these sums, so the sales table is scanned once per dashboard run.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from niaga.config import DEFAULT, Settings
@@ -19,11 +20,9 @@ from niaga.operators.rollups import WK
 from niaga.session import fresh_folder, reliable_checkpoint
 from niaga.sources.store import SalesStore
 
-def _doc(rows, description, record, sort, extra=None, filter_links=None, settings=DEFAULT, bounded=False):
-    """One document per chart window; ``bounded`` documents (one record per province,
-    product or month) skip the size count that splits large documents into parts."""
-    return D.records_to_json(rows, WK, record, sort, description, extra, filter_links,
-                             None if bounded else settings.max_records_per_document)
+def _doc(rows, description, record, sort, extra=None, filter_links=None, part=None):
+    """One document per chart window."""
+    return D.records_to_json(rows, WK, record, sort, description, extra, filter_links, part)
 
 
 def _styles(lines: DataFrame, settings: Settings) -> DataFrame:
@@ -31,12 +30,21 @@ def _styles(lines: DataFrame, settings: Settings) -> DataFrame:
     return st.select(F.concat("sku", F.lit("; Series "), "series_num").alias("product"), "color", "stack")
 
 
-def _bar_records(matrix: DataFrame, axis: str, styles: DataFrame) -> DataFrame:
-    """Bar-chart records in long form: one per (product, axis value) with the
-    product's colour. A window can have any number of cities or companies, so
-    the records are not gathered into one array per product; the document's
-    parts bound what any one row holds."""
-    return matrix.join(F.broadcast(styles), "product", "left").withColumnRenamed("color", "backgroundColor")
+def _charts(rows: DataFrame, by: list[str], item: list[str], axis: str, label: str, more: dict[str, Column],
+            styles: DataFrame | None = None, descending: bool = False) -> DataFrame:
+    """(window, ``by``, labels, datasets): the labels of an axis, and for each item its values in their order.
+
+    A dataset is named after the first ``item`` column and has the ``more`` fields; these may use the
+    item columns, the product's ``styles`` and ``points``, the item's array of values."""
+    points = F.array_sort(F.collect_list(F.struct(F.col(axis).alias("at"), F.col(label).alias("label"),
+                                                  F.col("amount_million").alias("value"))))
+    per = rows.groupBy(*WK, *by, *item).agg((F.reverse(points) if descending else points).alias("points"))
+    if styles is not None:
+        per = per.join(styles, "product", "left")
+    per = per.select(*WK, *by, F.col("points.label").alias("labels"), F.struct(
+        F.col(item[0]).alias("label"), *(v.alias(k) for k, v in more.items()), F.col("points.value").alias("data"))
+        .alias("dataset"))
+    return per.groupBy(*WK, *by).agg(F.first("labels").alias("labels"), F.array_sort(F.collect_list("dataset")).alias("datasets"))
 
 
 def web_documents(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -45,15 +53,15 @@ def web_documents(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     direct = lines.where(F.col("channel") == "direct")
     loc = rollups.sales_by_location(direct, settings).withColumn("channel", F.lit("direct"))
     docs.append(_doc(loc, "top_performing_location", ["province", "city", "qty_mc", "amount_million"],
-                     ["province", "city"], filter_links="NA", settings=settings))
+                     ["province", "city"], filter_links="NA"))
     comp = rollups.sales_by_company(lines, settings)
     docs.append(_doc(comp, "top_performing_companies",
                      [F.col("company").alias("customer_name"), "qty_mc", "amount_million"], ["company"],
-                     filter_links="NA", settings=settings))
+                     filter_links="NA", part=["company"]))
     prod = rollups.sales_by_product(lines, settings)
     docs.append(_doc(prod, "top_performing_product",
                      [F.col("product").alias("product_name"), "qty_mc", "amount_million"], ["product"],
-                     filter_links="NA", settings=settings, bounded=True))
+                     filter_links="NA"))
 
     palette = rollups.province_palette(lines, settings)
     prov_colors = palette.select(*WK, "province", "province_color").distinct()
@@ -61,13 +69,13 @@ def web_documents(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     prov_rec = ["province", "qty_mc", "amount_million", "province_color", "percentage"]
     for ch, name in (("direct", "all provinces within city"), ("chain", "all proinces within city")):
         docs.append(_doc(prov.where(F.col("channel") == ch), name, prov_rec, ["province"],
-                         extra={"total_revenue": F.first("total_revenue")}, settings=settings, bounded=True))
+                         extra={"total_revenue": F.first("total_revenue")}))
 
     city = rollups.city_share(lines, settings).join(palette, [*WK, "province", "city"], "left")
     docs.append(_doc(city, "map chart all citie at each province level",
                      ["province", "city", "qty_mc", "amount_million", "city_color", "city_percentage",
                       F.col("longitude").alias("longtitude"), "latitude", "province_total_amount_million",
-                      "size_category"], ["province", "city"], filter_links="None", settings=settings))
+                      "size_category"], ["province", "city"], filter_links="None"))
 
     company = rollups.company_share(lines, settings).join(palette, [*WK, "province", "city"], "left")
     lighten = F.lit(20) * (F.lit(3) - F.col("size_category"))
@@ -79,7 +87,7 @@ def web_documents(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
                      ["province", "city", F.col("company").alias("customer_name"), "qty_mc", "amount_million",
                       "size_category", "company_percentage", "city_color", "company_color",
                       F.col("longitude").alias("longtitude"), "latitude"],
-                     ["province", "city", "company"], filter_links="None", settings=settings))
+                     ["province", "city", "company"], filter_links="None", part=["province", "city", "company"]))
 
     styles = _styles(lines, settings)
     mix = rollups.product_mix(lines, settings)
@@ -90,7 +98,7 @@ def web_documents(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
                  .agg(F.array_sort(F.collect_list(F.struct(
                      F.col("series_label").alias("series_num"), "qty_mc", "series_total_amount_million",
                      "series_percentage"))).alias("data"))
-                 .join(F.broadcast(sku_colors), "sku", "left"))
+                 .join(sku_colors, "sku", "left"))
     company_mix = sku_level.groupBy(*comp_keys, "comp_total_value").agg(
         F.array_sort(F.collect_list(F.struct("sku", "sku_total_amount_million", "sku_percentage",
                                              "backgroundColor", "data"))).alias("sku_level"),
@@ -98,79 +106,58 @@ def web_documents(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
         .alias("sku_percent"))
     docs.append(_doc(company_mix, "doughnut graph company level",
                      [F.col("company").alias("company_name"), "comp_total_value", "province", "city",
-                      "sku_percent", "sku_level"], ["province", "city", "company"], settings=settings))
-
-    by_city = _bar_records(rollups.product_by_city(lines, settings), "city", styles)
-    docs.append(_doc(by_city, "bar_chart top performing location",
-                     [F.col("product").alias("label"), "city", F.col("amount_million").alias("data"), "backgroundColor"],
-                     ["product", "city"], settings=settings))
-    by_comp = _bar_records(rollups.product_by_company(lines, settings), "company", styles)
-    docs.append(_doc(by_comp, "bar_chart top performing company",
-                     [F.col("product").alias("label"), "company", F.col("amount_million").alias("data"),
-                      "backgroundColor"], ["product", "company"], settings=settings))
-    in_city = _bar_records(rollups.product_by_company_in_city(lines, settings), "company", styles)
-    docs.append(_doc(in_city, "all companies wihtin one city level",
-                     ["city", F.col("product").alias("label"), "company", F.col("amount_million").alias("data"),
-                      "backgroundColor"], ["city", "product", "company"], settings=settings))
-
-    weekly = series.weekly_product_sales(lines, settings)
-    docs.append(_doc(_company_series(weekly, "week_start", "week_label", styles, descending=True),
-                     "bar_com_weeks", [F.col("company").alias("customer_name"), "labels", "datasets"],
-                     ["company"], settings=settings))
-    out = docs[0]
-    for d in docs[1:]:
-        out = out.unionByName(d)
-    return out
-
-
-def _company_series(df: DataFrame, period: str, label: str, styles: DataFrame, descending: bool) -> DataFrame:
-    """Per company: period labels and one dataset per product (values aligned to the labels)."""
-    per = (df.groupBy(*WK, "company", "product")
-           .agg(F.array_sort(F.collect_list(F.struct(period, label, "amount_million"))).alias("_v"))
-           .join(F.broadcast(styles), "product", "left"))
-    if descending:
-        per = per.withColumn("_v", F.reverse("_v"))
-    per = per.select(*WK, "company", F.transform("_v", lambda x: x[label]).alias("labels"), F.struct(
-        F.col("product").alias("label"), F.col("color").alias("backgroundColor"), "stack",
-        F.transform("_v", lambda x: x["amount_million"]).alias("data")).alias("dataset"))
-    return per.groupBy(*WK, "company").agg(F.first("labels").alias("labels"),
-                                         F.array_sort(F.collect_list("dataset")).alias("datasets"))
+                      "sku_percent", "sku_level"], ["province", "city", "company"], part=["province", "city", "company"]))
+
+    color = {"backgroundColor": F.col("color")}
+    by_city = _charts(rollups.product_by_city(lines, settings), [], ["product"], "city", "city", color, styles)
+    docs.append(D.charts_to_json(by_city, WK, "bar_chart top performing location"))
+    by_comp = _charts(rollups.product_by_company(lines, settings), ["company"], ["product"], "company", "company", color, styles)
+    docs.append(D.charts_to_json(by_comp, WK, "bar_chart top performing company", ["company"]))
+    in_city = _charts(rollups.product_by_company_in_city(lines, settings), ["city", "company"], ["product"], "company",
+                      "company", color, styles)
+    docs.append(D.charts_to_json(in_city, WK, "all companies wihtin one city level", ["city", "company"], under="city"))
+
+    weekly = _charts(series.weekly_product_sales(lines, settings), ["company"], ["product"], "week_start", "week_label",
+                     color | {"stack": F.col("stack")}, styles, descending=True)
+    docs.append(_company_series(weekly, "data"))
+    return reduce(DataFrame.unionByName, docs)
+
+
+def _company_series(charts: DataFrame, name: str) -> DataFrame:
+    """The product series of each company, in a list that clients know by ``name``."""
+    docs = _doc(charts, "bar_com_weeks", [F.col("company").alias("customer_name"), "labels", "datasets"], ["company"],
+                part=["company"])
+    return docs.withColumn("json_file", F.regexp_replace("json_file", '"output":', f'"{name}":'))
 
 
 def mobile_documents(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    docs = []
     total = series.monthly_total(lines, settings)
-    docs.append(_doc(total, "mobile bar monthly country data", ["year", "month", "month_label", "amount_million",
-                                                                 "color"], ["year", "month"], settings=settings,
-                     bounded=True))
-
-    def vectors(df, entity, attrs, description):
-        g = df.groupBy(*WK, entity, *attrs).agg(
-            F.array_sort(F.collect_list(F.struct("year", "month", "amount_million"))).alias("_v"))
-        g = g.select(*WK, entity, *attrs,
-                     F.transform("_v", lambda x: F.date_format(F.make_date(x["year"], x["month"], F.lit(1)), "MMM"))
-                     .alias("labels"),
-                     F.transform("_v", lambda x: x["amount_million"]).alias("data"))
-        return _doc(g, description, [F.col(entity).alias("label"), *attrs, "labels", "data"], [entity],
-                    settings=settings)
-
-    docs.append(vectors(series.monthly_by_province(lines, settings), "province", [],
-                        "mobile bar monthly province data"))
-    docs.append(vectors(series.monthly_by_city(lines, settings), "city", ["province"],
-                        "mobile bar monthly city data"))
-    docs.append(vectors(series.monthly_by_company(lines, settings), "company", ["city"],
-                        "mobile bar monthly companies data"))
-    styles = _styles(lines, settings)
-    monthly = series.monthly_product_sales(lines, settings).withColumn(
-        "month_label", F.date_format("month_start", "MMM yyyy"))
-    prods = _company_series(monthly, "month_start", "month_label", styles, descending=False)
-    docs.append(_doc(prods, "bar_com_weeks", [F.col("company").alias("customer_name"), "labels", "datasets"],
-                     ["company"], settings=settings).withColumn(
-        "json_file", F.regexp_replace("json_file", '"output":', '"dataForProducts":')))
-    out = docs[0]
-    for d in docs[1:]:
-        out = out.unionByName(d)
-    return out
+    months = F.array_sort(F.collect_list(F.struct("year", "month", "month_label", "amount_million", "color")))
+    total = total.groupBy(*WK).agg(months.alias("m"))
+    docs = [total.select(*WK, F.lit("").alias("part"), F.lit("mobile bar monthly country data").alias("graph_type"), F.to_json(F.struct(
+        F.lit("mobile bar monthly country data").alias("graph_description"), F.col("m.month_label").alias("labels"),
+        F.col("m.amount_million").alias("data"), F.col("m.color").alias("backgroundColor"))).alias("json_file"))]
+
+    palette = F.array(*map(F.lit, settings.month_palette))
+    colors = F.transform("points", lambda _, i: F.get(palette, i % len(settings.month_palette)))
+
+    def monthly(rows: DataFrame, item: list[str], description: str, part: list[str]) -> DataFrame:
+        rows = rows.withColumn("start", F.make_date("year", "month", F.lit(1))).withColumn("name", F.date_format("start", "MMM"))
+        # A part has one item, whose columns name it.
+        rows = rows.withColumns({f"part_{c}": F.col(c) for c in part})
+        by = [f"part_{c}" for c in part]
+        more = {c: F.col(c) for c in item[1:]} | {"backgroundColor": colors}
+        return D.charts_to_json(_charts(rows, by, item, "start", "name", more), WK, description, by)
+
+    docs.append(monthly(series.monthly_by_province(lines, settings), ["province"], "mobile bar monthly province data", []))
+    docs.append(monthly(series.monthly_by_city(lines, settings), ["city", "province"], "mobile bar monthly city data", []))
+    docs.append(monthly(series.monthly_by_company(lines, settings), ["company", "city"], "mobile bar monthly companies data",
+                        ["company"]))
+    products = series.monthly_product_sales(lines, settings).withColumn("label", F.date_format("month_start", "MMM yyyy"))
+    products = _charts(products, ["company"], ["product"], "month_start", "label",
+                       {"backgroundColor": F.col("color"), "stack": F.col("stack")}, _styles(lines, settings))
+    docs.append(_company_series(products, "dataForProducts"))
+    return reduce(DataFrame.unionByName, docs)
 
 
 def stored_chart_sums(lines: DataFrame) -> DataFrame:
@@ -211,15 +198,20 @@ def rfm_documents(lines: DataFrame, feats: DataFrame, named: DataFrame, process_
     colors = lines.sparkSession.createDataFrame(list(settings.segment_colors), "segment string, color string, light string")
     colors = F.broadcast(colors)
 
-    def bars(df, group, measures, description, surface="web"):
-        d = df.join(colors, "segment", "left")
-        ds = F.array(*[F.struct(F.lit(label).alias("desc0"), F.lit(label).alias("label"), F.col(col).alias("data"),
+    def bars(df, group, measures, description, surface="web", part=None, by_city=False):
+        d = df.join(colors, "segment", "left").withColumns({"channel": F.lit("rfm"), "dt_range": F.lit("NA")})
+        # A city's chart has the customers on its axis, the others have only their measures.
+        name, value = (F.array("customer_name"), F.array) if by_city else (None, F.col)
+        ds = F.array(*[F.struct(F.lit(label).alias("desc0"), (F.lit(label) if name is None else name).alias("label"),
+                                value(col).alias("data"),
                                 (F.col("light") if label == "Time(Light)" else F.col("color")).alias("backgroundColor"))
-                       for label, col in measures])
-        g = d.select(*group, "segment", ds.alias("datasets"))
-        g = g.withColumns({"channel": F.lit("rfm"), "dt_range": F.lit("NA")})
-        out = D.records_to_json(g, WK, [F.col("segment").alias("cluster"), *group, "datasets"], ["segment", *group],
-                                description, {"Filter": F.lit("NA")}, None, settings.max_records_per_document)
+                       for label, col in measures]).alias("datasets")
+        cluster = F.col("segment").alias("cluster")
+        if by_city:
+            record = [F.col("city").alias("Filter"), F.array(F.struct(cluster, ds)).alias("data")]
+        else:
+            record = [cluster, *group, ds]
+        out = D.records_to_json(d, WK, record, ["segment", *group], description, {"Filter": F.first(F.lit("NA"))}, None, part)
         return out.select(F.lit(surface).alias("surface"), "graph_type", F.lit("rfm").alias("category"),
                           F.lit("NA").alias("dt_range"), F.lit("").alias("to_date"), F.lit("").alias("from_date"),
                           F.lit(process_date).alias("process_date"), "part", "json_file")
@@ -228,19 +220,16 @@ def rfm_documents(lines: DataFrame, feats: DataFrame, named: DataFrame, process_
     by_city = rfm.segment_by_city(named, feats)
     by_comp = rfm.segment_by_company(named, feats)
     by_prod = rfm.segment_by_product(rfm.attach_segments(lines, named))
-    drill = rfm.segment_city_drilldown(named, feats)
+    company = ["customer_name", "customer_id", "city"]
     docs = [
         bars(by_city, ["city"], four, "insight_location"),
-        bars(by_comp, ["customer_name", "customer_id", "city"], four, "Insight_Company"),
+        bars(by_comp, company, four, "Insight_Company", part=company),
         bars(by_prod, ["series_num", "sku"], [("Time(Light)", "age"), ("Time(Dark)", "recency"),
                                               ("Purchase", "lines"), ("Sales", "amount_million")], "insight_series"),
-        bars(drill, ["city"], [("Customers", "customers"), ("Sales", "sales")], "insight_city_filter"),
-        bars(by_comp, ["customer_name", "customer_id", "city"], four, "insight_mobile_companies", "mobile"),
+        bars(by_comp, company, four, "insight_city_filter", part=["city", "customer_name", "customer_id"], by_city=True),
+        bars(by_comp, company, four, "insight_mobile_companies", "mobile", part=company),
     ]
-    out = docs[0]
-    for d in docs[1:]:
-        out = out.unionByName(d)
-    return out
+    return reduce(DataFrame.unionByName, docs)
 
 
 def rfm_dashboard(lines: DataFrame, process_date: dt.date, settings: Settings = DEFAULT,

@@ -39,8 +39,8 @@ DOCUMENTS = _schema(
     ("from_date", S), ("process_date", DT), ("json_file", S),
 )
 
-# Documents as this library stores them: large documents are split into parts.
-STORED_DOCUMENTS = T.StructType(DOCUMENTS.fields + [T.StructField("part", I, True)])
+# Documents as this library stores them: those with data of each company have a part per company.
+STORED_DOCUMENTS = T.StructType(DOCUMENTS.fields + [T.StructField("part", S, True)])
 
 REQUESTS = _schema(
     ("request_id", L), ("requested_at", T.TimestampType()), ("surface", S), ("category", S),

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from niaga import schemas
 from niaga.functions import calendar as C
 from niaga.functions import text
-from niaga.operators import dimensions, documents, rollups, series, windows
+from niaga.operators import dimensions, documents, rfm, rollups, series, windows
+from niaga.plans import dashboards
 from niaga.sources.tables import Tables
 
 
@@ -90,8 +91,8 @@ def test_documents_split_into_parts_keep_every_record(spark):
     rows = spark.createDataFrame([("direct", "6_month", f"P{i}", float(i)) for i in range(7)],
                                  "channel string, dt_range string, province string, amount_million double")
     docs = documents.records_to_json(rows, ["channel", "dt_range"], ["province", "amount_million"], ["province"],
-                                     "all provinces within city", max_records=3).collect()
-    assert len(docs) >= 2
+                                     "all provinces within city", part=["province"]).collect()
+    assert len(docs) == 7
     names = sorted(p["province"] for d in docs for p in json.loads(d.json_file)["output"])
     assert names == [f"P{i}" for i in range(7)]
     assert all(json.loads(d.json_file)["graph_description"] == "all provinces within city" for d in docs)
@@ -128,3 +129,44 @@ def test_charts_are_the_same_from_weekly_sums(spark, data_root, dataset):
     for chart in charts:
         assert sorted(map(str, chart(one_by_one).collect())) == sorted(map(str, chart(summed).collect())), chart.__name__
     summed.unpersist()
+
+
+def test_documents_hold_what_clients_draw(spark, data_root):
+    """Every document parses; labels, datasets and colours fit each other; parts add up to the flat charts."""
+    lines = windows.chart_lines(Tables(spark, f"{data_root}/sf0.001").invoice_lines).cache()
+    web, mobile = dashboards.web_documents(lines).collect(), dashboards.mobile_documents(lines).collect()
+    charts = 0
+    for doc in web + mobile:
+        body = json.loads(doc.json_file)
+        assert body["graph_description"] == doc.graph_type
+        if doc.graph_type == "all companies wihtin one city level":
+            body, = (v for k, v in body.items() if k != "graph_description")
+        for chart in [body] + body.get("data", []) + body.get("dataForProducts", []):
+            if isinstance(chart, dict) and "datasets" in chart:
+                charts += 1
+                assert chart["labels"] and all(len(d["data"]) == len(chart["labels"]) for d in chart["datasets"])
+    assert charts > 0
+
+    def drawn(name):
+        found = {}
+        for doc in web:
+            if doc.graph_type == name:
+                body = json.loads(doc.json_file)
+                found.update({(doc.channel, doc.dt_range, d["label"], at): v for d in body["datasets"]
+                              for at, v in zip(body["labels"], d["data"])})
+        return found
+
+    for name, flat, axis in (("bar_chart top performing location", rollups.product_by_city(lines), "city"),
+                             ("bar_chart top performing company", rollups.product_by_company(lines), "company")):
+        assert drawn(name) == {(r.channel, r.dt_range, r["product"], r[axis]): r.amount_million for r in flat.collect()}
+    lines.unpersist()
+
+
+def test_city_filter_lists_each_customer(spark, data_root):
+    lines = Tables(spark, f"{data_root}/sf0.001").invoice_lines
+    feats, named = dashboards.segments(lines)
+    docs = dashboards.rfm_documents(lines, feats, named, dt.date(2022, 1, 10)).where("graph_type = 'insight_city_filter'").collect()
+    listed = [(o["Filter"], d["cluster"], d["datasets"][3]["label"][0], d["datasets"][3]["data"][0])
+              for doc in docs for o in json.loads(doc.json_file)["output"] for d in o["data"]]
+    want = [(r.city, r.segment, r.customer_name, r.sales) for r in rfm.segment_by_company(named, feats).collect()]
+    assert sorted(map(str, listed)) == sorted(map(str, want)) and listed

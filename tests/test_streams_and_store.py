@@ -64,12 +64,12 @@ def test_sales_store_round_trip(spark, data_root):
 def test_document_upsert_replaces_same_keys(spark):
     store = SalesStore(spark, fresh_folder(spark, "docs-test"))
     day = dt.date(2022, 1, 10)
-    rows = [("web", "g1", "indo", "6_month", "", "", day, 0, '{"v":1}'),
-            ("web", "g2", "indo", "6_month", "", "", day, 0, '{"v":2}')]
+    rows = [("web", "g1", "indo", "6_month", "", "", day, "", '{"v":1}'),
+            ("web", "g2", "indo", "6_month", "", "", day, "", '{"v":2}')]
     cols = "surface string, graph_type string, category string, dt_range string, to_date string, " \
-           "from_date string, process_date date, part int, json_file string"
+           "from_date string, process_date date, part string, json_file string"
     store.publish_documents(spark.createDataFrame(rows, cols))
-    store.publish_documents(spark.createDataFrame([("web", "g1", "indo", "6_month", "", "", day, 0, '{"v":3}')], cols))
+    store.publish_documents(spark.createDataFrame([("web", "g1", "indo", "6_month", "", "", day, "", '{"v":3}')], cols))
     got = {r.graph_type: r.json_file for r in store.documents().collect()}
     assert got == {"g1": '{"v":3}', "g2": '{"v":2}'}
     store.delete_documents(store.documents().where(F.col("graph_type") == "g2"))
@@ -97,9 +97,9 @@ def test_inbox_archives_existing_files(spark):
 def test_smaller_document_leaves_no_old_part(spark):
     store = SalesStore(spark, fresh_folder(spark, "store-test"))
     key = ("web", "chart", "indo", "1_month", "", "", dt.date(2021, 1, 4))
-    batch = lambda *parts: spark.createDataFrame([(*key[:6], p, text, key[6]) for p, text in enumerate(parts)],
+    batch = lambda *parts: spark.createDataFrame([(*key[:6], str(p), text, key[6]) for p, text in enumerate(parts)],
                                                  "surface string, graph_type string, category string, dt_range string, "
-                                                 "to_date string, from_date string, part int, json_file string, process_date date")
+                                                 "to_date string, from_date string, part string, json_file string, process_date date")
     store.publish_documents(batch("old0", "old1", "old2"))
     store.publish_documents(batch("new0"))
     assert [r.json_file for r in store.documents().collect()] == ["new0"]
