@@ -1,21 +1,24 @@
 """Read many ``.xlsx`` workbooks into one cell table.
 
-``binaryFile`` lists and loads the workbooks (one row per file, so the work
-spreads one workbook per task slot); each task opens its workbooks with
+``binaryFile`` lists the workbooks and spreads them over tasks, which load
+them where they are parsed; each task opens its workbooks with
 ``zipfile`` and ``xml.etree`` (no spreadsheet library is needed) and emits
 one row per non-empty cell: (file_name, sheet, row, col, value), with rows
 and columns 0-based and every value as text. Shared strings, inline
-strings, rich-text runs and numbers (as written in the file) are read.
+strings, rich-text runs and numbers (as written in the file) are read. A
+number with a date format gives ``yyyy-MM-dd``, with the time if it has one.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import posixpath
 import re
 import sys
-import zipfile
 import xml.etree.ElementTree as ET
+import zipfile
+from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -30,6 +33,10 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
 _REF = re.compile(r"^([A-Z]+)(\d+)$")
+# The built-in number formats that show a date.
+_DATE_FORMATS = {14, 15, 16, 17, 22, 27, 28, 29, 30, 31, 36, 50, 51, 52, 53, 54, 57, 58}
+# What a format code shows as it is: quoted text, escaped characters, and colours or locales in brackets.
+_LITERAL = re.compile(r'"[^"]*"|\\.|_.|\[[^\]]*\]')
 
 
 def _col_index(letters: str) -> int:
@@ -44,6 +51,36 @@ def _text(el) -> str:
     return "".join(t.text or "" for t in el.iter(f"{{{_NS['m']}}}t"))
 
 
+def _date_styles(styles: ET.Element) -> set[int]:
+    """The cell styles whose number format shows a day or a year."""
+    dates = set(_DATE_FORMATS)
+    for f in styles.findall("m:numFmts/m:numFmt", _NS):
+        if re.search("[dy]", _LITERAL.sub("", f.get("formatCode", "")), re.IGNORECASE):
+            dates.add(int(f.get("numFmtId")))
+    return {i for i, xf in enumerate(styles.findall("m:cellXfs/m:xf", _NS)) if int(xf.get("numFmtId", 0)) in dates}
+
+
+def _date_text(number: str, first_day: dt.datetime) -> str:
+    """A day count as text; what is no number or no possible date stays as it is."""
+    try:
+        when = first_day + dt.timedelta(seconds=round(float(number) * 86400))
+    except (ValueError, OverflowError):
+        return number
+    return when.strftime("%Y-%m-%d" if when.time() == dt.time() else "%Y-%m-%d %H:%M:%S")
+
+
+def _placed_cells(sheet: ET.Element):
+    """(row, col, cell) with 0-based places; a row or cell without a reference follows the one before."""
+    row = -1
+    for r in sheet.iter(f"{{{_NS['m']}}}row"):
+        row = int(r.get("r", row + 2)) - 1
+        col = -1
+        for c in r.findall("m:c", _NS):
+            m = _REF.match(c.get("r", ""))
+            col = _col_index(m.group(1)) if m else col + 1
+            yield row, col, c
+
+
 def workbook_cells(name: str, data: bytes):
     """Yield (file_name, sheet, row, col, value) for every non-empty cell."""
     with zipfile.ZipFile(io.BytesIO(data)) as z:
@@ -56,17 +93,18 @@ def workbook_cells(name: str, data: bytes):
         if "xl/_rels/workbook.xml.rels" in names:
             for r in ET.fromstring(z.read("xl/_rels/workbook.xml.rels")).findall("rel:Relationship", _NS):
                 rels[r.get("Id")] = r.get("Target")
+        dates = _date_styles(ET.fromstring(z.read("xl/styles.xml"))) if "xl/styles.xml" in names else set()
         wb = ET.fromstring(z.read("xl/workbook.xml"))
+        settings = wb.find("m:workbookPr", _NS)
+        from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
+        first_day = dt.datetime(1904, 1, 1) if from_1904 else dt.datetime(1899, 12, 30)
         for sh in wb.findall("m:sheets/m:sheet", _NS):
             target = rels.get(sh.get(f"{{{_NS['r']}}}id"), "")
             path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
             if path not in names:
                 continue
             ws = ET.fromstring(z.read(path))
-            for c in ws.iter(f"{{{_NS['m']}}}c"):
-                m = _REF.match(c.get("r", ""))
-                if not m:
-                    continue
+            for row, col, c in _placed_cells(ws):
                 kind = c.get("t")
                 if kind == "inlineStr":
                     is_el = c.find("m:is", _NS)
@@ -76,23 +114,24 @@ def workbook_cells(name: str, data: bytes):
                     if v is None or v.text is None:
                         continue
                     value = shared[int(v.text)] if kind == "s" else v.text
+                    if kind in (None, "n") and int(c.get("s", 0)) in dates:
+                        value = _date_text(value, first_day)
                 if value == "":
                     continue
-                yield (name, sh.get("name"), int(m.group(2)) - 1, _col_index(m.group(1)), value)
+                yield (name, sh.get("name"), row, col, value)
 
 
 def _parse(batches):
     cols = ["file_name", "sheet", "row", "col", "value"]
     for pdf in batches:
-        rows = []
         for path, content in zip(pdf["path"], pdf["content"]):
-            rows.extend(workbook_cells(posixpath.basename(path), bytes(content)))
-        yield pd.DataFrame(rows, columns=cols).astype({"row": "int32", "col": "int32"})
+            cells = workbook_cells(posixpath.basename(path), bytes(content))
+            while rows := list(islice(cells, 100_000)):
+                yield pd.DataFrame(rows, columns=cols).astype({"row": "int32", "col": "int32"})
 
 
 def read_workbook_cells(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
     """Cell table of every workbook under ``path`` (recursively) matching ``glob``."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism).mapInPandas(
-        _parse, schemas.CELLS)
+    return files.mapInPandas(_parse, schemas.CELLS)

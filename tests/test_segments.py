@@ -100,3 +100,11 @@ def test_silhouette_exact_small(spark):
     b1 = np.mean([np.linalg.norm(x[1] - x[2]), np.linalg.norm(x[1] - x[3])])
     expected = np.mean([(b - 1) / b, (b1 - 1) / b1, (b1 - 1) / b1, (b - 1) / b])
     assert r.customers == 4 and r.clusters == 2 and abs(r.silhouette - expected) < 1e-9
+
+
+def test_approximate_scores_stay_near_the_exact_ones(spark):
+    df = spark.createDataFrame([(f"c{i}", str(i), "X", i, i % 9, float(i * 7 % 1000), 0) for i in range(1000)], FEATS)
+    exact = {r.customer_id: (r.R_score, r.M_score) for r in rfm.rfm_scores(df).collect()}
+    near = {r.customer_id: (r.R_score, r.M_score) for r in rfm.rfm_scores(df, approx_accuracy=1000).collect()}
+    # Each of three edges may be off by one rank in a thousand, so few customers change a score.
+    assert sum(exact[c] != near[c] for c in exact) <= 2 * 3 * 2
