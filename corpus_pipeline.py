@@ -35,7 +35,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the first document of each group of near-duplicates."""
     groups = simhash_index.near_duplicates(docs, shingle=3, max_bits=3)
-    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_key")).alias("first")).select("first.*")
+    first = groups.groupBy("component").agg(F.min(F.struct("doc_id", "text_key")).alias("first")).select("first.*")
     kept = join_rows(keyed_texts(docs), first, "left_semi")
     if not groups.groupBy("doc_id", "text_key").count().where("count > 1").isEmpty():
         kept = kept.dropDuplicates(["doc_id", "text_key"])

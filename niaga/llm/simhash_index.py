@@ -183,9 +183,10 @@ def _with_end(batches: Iterator) -> Iterator:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, part_rows: int = 512) -> DataFrame:
-    """(doc_id, text_key, print, component_id) for each row of documents.
+    """(doc_id, text_key, print, component, component_id) for each row of documents.
 
-    ``component_id`` is the least doc_id that links of at most ``max_bits`` differing bits reach.
+    ``component`` is a fingerprint of the group that no other group has, so it tells groups apart
+    even if ids are null or repeated. ``component_id`` is the least doc_id that links of at most ``max_bits`` differing bits reach.
     Texts with fewer words than a shingle hash all their words; those with none, nulls included,
     have fingerprint zero and are linked like any other. Rows with a null id take part, but a
     component is named after a null only if it has no other id.
@@ -195,10 +196,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, part_r
     groups = connected_components(link_cells(classes.select("print"), max_bits, part_rows))
     named = classes.join(groups.withColumnRenamed("node", "print"), "print")
     least = named.groupBy("component").agg(F.min("first_id").alias("least_id"))
-    joined = named.join(least, "component").select("print", "least_id")
-    ids = classes.join(joined, "print", "left").select("print", F.coalesce("least_id", "first_id").alias("component_id"))
+    joined = named.join(least, "component").select("print", "component", "least_id")
+    ids = classes.join(joined, "print", "left").select(
+        "print", F.coalesce("component", "print").alias("component"), F.coalesce("least_id", "first_id").alias("component_id"))
     # As a table of its own, so that the join can split the rows of a very common fingerprint.
-    return prints.join(reliable_checkpoint(ids), "print").select("doc_id", "text_key", "print", "component_id")
+    return prints.join(reliable_checkpoint(ids), "print").select("doc_id", "text_key", "print", "component", "component_id")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The corpus pipeline over a small data set and over odd rows."""
 
 import os
+import random
 
 import pytest
 
@@ -26,3 +27,12 @@ def test_odd_documents_pass_every_stage(spark, data_root, odd_documents, no_docu
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, odd_documents, f"{data_root}/sf0.001").count() > 0 or stage is corpus_pipeline.good_documents
         assert stage(spark, no_documents, f"{data_root}/sf0.001").count() == 0
+
+
+def test_different_texts_stay_whatever_their_ids(spark, documents):
+    rng = random.Random(9)
+    texts = [" ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(200)) for _ in range(12)]
+    ids = [None] * 6 + [1, 1, 1, 2, 2, 3]
+    docs = documents([*zip(ids, texts), (None, texts[0]), (4, texts[6]), (None, texts[11] + " end")])
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert len(kept) == 12 and {r.text[:100] for r in kept} == {t[:100] for t in texts}
