@@ -31,7 +31,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: The pattern that cuts a text into the pieces that are encoded separately.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: The same for texts of ASCII characters only, where the standard library is faster.
+#: The same for texts of ASCII characters only, where the standard library is faster. To be compiled with
+#: ``re.ASCII``: else its white space includes the control characters 0x1C to 0x1F.
 ASCII_SPLIT = SPLIT.replace(r"\p{L}", "A-Za-z").replace(r"\p{N}", "0-9").replace(" ?A-Za-z+", " ?[A-Za-z]+").replace(" ?0-9+", " ?[0-9]+")
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Pieces, and pairs of tokens, that a task remembers before it starts anew.
@@ -52,7 +53,7 @@ class BytePairs:
             self.automaton.add_word(token.decode("latin-1"), rank)
         self.automaton.make_automaton()
         self.longest_token = max(map(len, self.ids))
-        self.any_pieces, self.ascii_pieces = regex.compile(SPLIT).findall, re.compile(ASCII_SPLIT).findall
+        self.any_pieces, self.ascii_pieces = regex.compile(SPLIT).findall, re.compile(ASCII_SPLIT, re.ASCII).findall
         self.known: dict[str, bytes] = {}
         self.fits: dict[int, bool] = {}
         self.made_of: dict[bytes, tuple[bytes, bytes] | None] = {}

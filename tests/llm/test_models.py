@@ -45,7 +45,8 @@ def test_encoding_equals_tiktoken():
     expected = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT, mergeable_ranks=pairs.ids, special_tokens={}).encode_ordinary
     rng = random.Random(4)
     bits = ["a", "b", "the", " ", "  ", "\n", "é", "ß", "漢", "0", "12", "'s", "!!", "er", "tion", "🙂", " ", "\x1c", "A"]
-    for text in ["", "aaaa" * 5000, *("".join(rng.choices(bits, k=rng.randint(1, 60))) for _ in range(2000))]:
+    separated = [f"end.\n\n{chr(c)}Next {chr(c)} {chr(c)}{chr(c)}a\t\x0b{chr(c)}" for c in range(128)]
+    for text in ["", "aaaa" * 5000, *separated, *("".join(rng.choices(bits, k=rng.randint(1, 60))) for _ in range(2000))]:
         assert pairs.encode(text).tolist() == expected(text)
 
 
