@@ -1,7 +1,7 @@
 """Mixes documents so that each domain gets its share of the tokens, with soft membership.
 
-A document need not belong to one domain. A classifier, fitted to a bounded sample of documents
-whose domain is known, gives each passage of a text the chances of the domains, and a document's
+A document need not belong to one domain. A classifier, fitted to a bounded sample of each domain's
+known documents, gives each passage of a text the chances of the domains, and a document's
 membership is their average by length. Each document gets a rate: how often the mix should hold it.
 The rates are fitted by least squares, so that the tokens that the domains can expect match the
 targets: each pass over the documents adds up tokens x rate x membership, and moves the rates
@@ -23,7 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from niaga.llm.common import hashed_sample, join_rows, keyed_texts, read_table
+from niaga.llm.common import join_rows, keyed_texts, read_table
 from niaga.session import reliable_checkpoint
 
 # Tasks get this module with their functions, so executors need not have the package installed.
@@ -57,13 +57,18 @@ def byte_pairs(text: str) -> np.ndarray:
 
 
 def fit_domains(docs: DataFrame, column: str, sample_rows: int) -> DomainModel:
-    """Fits the classifier to about ``sample_rows`` documents with a known domain, chosen by hash.
+    """Fits the classifier to about ``sample_rows`` documents of each domain, all if it has no more, chosen by hash.
 
-    The texts are counted where they are; the driver gets the sums, at most 65,536 for each domain.
+    Every domain that has a text of two bytes or more takes part, however rare it is. The texts are
+    counted where they are; the driver gets the sums, at most 65,536 for each domain.
     """
-    text = F.coalesce("text", F.lit(""))
-    known = docs.where(F.col(column).isNotNull()).select(text.alias("text"), F.col(column).cast("string").alias("domain"))
-    sample = hashed_sample(known, sample_rows, "text", "domain")
+    draw = F.pmod(F.xxhash64(F.lit("sample"), "doc_id", "text"), F.lit(1 << 40))
+    known = (docs.where(F.col(column).isNotNull() & (F.octet_length("text") > 1))
+             .select("text", F.col(column).cast("string").alias("domain"), draw.alias("draw")))
+    sizes = reliable_checkpoint(known.groupBy("domain").agg(F.count(F.lit(1)).alias("rows"), F.min("draw").alias("first")))
+    # The first draw is always in, so that a domain of nothing but copies is not missed as a whole.
+    limit = F.greatest(F.col("first") + 1, F.lit(float(1 << 40)) * sample_rows / F.col("rows"))
+    sample = known.join(F.broadcast(sizes), "domain").where(F.col("draw") < limit).select("text", "domain")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -143,13 +148,15 @@ def mix_sources(docs: DataFrame, column: str = "lang", weights: dict[str, float]
     """(doc_id, text_key, tokens, domain, membership, rate, copies) for each row of documents.
 
     ``column`` names the domain where it is known; all texts are classified. ``weights`` are the
-    domains' target shares. Without them they are the present shares to the power ``flatten``, so that
+    domains' target shares; a domain that no text belongs to is an error. Without them they are the present shares to the power ``flatten``, so that
     rare domains gain. The mix is as large as it must be for no domain to shrink. ``least`` is the lowest
     rate: 1 keeps every document and repeats some, 0 also lets documents go. ``copies`` is the rate,
     rounded up or down by a hash of the row so that it is met on average. Null texts count as empty.
     Without any known domain all rates are 1.
     """
     model = fit_domains(docs, column, sample_rows)
+    if unknown := sorted(set(weights or ()) - set(model.domains)):
+        raise ValueError(f"no text belongs to these domains of the weights: {', '.join(unknown)}")
     members = reliable_checkpoint(with_membership(keyed_texts(docs).drop("row"), model))
     width, steps = len(model.domains), []
     if width:

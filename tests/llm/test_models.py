@@ -79,6 +79,19 @@ def test_mix_meets_the_targets(spark):
     assert mixed.where("lang = 'b'").count() > 20
 
 
+def test_rare_domains_take_part_at_any_size(spark):
+    texts = mixed_texts(random.Random(6))
+    rare = [(words.translate(str.maketrans("vwxyz", "mnopq")), "c") for words, _ in texts[90:92]]
+    rows = [(i, text, lang) for i, (text, lang) in enumerate([*texts, *rare, *[("rstu " * 50, "d")] * 30])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = source_mixing.mix_sources(docs, weights={"a": 0.4, "b": 0.3, "c": 0.2, "d": 0.1}, sample_rows=5).collect()
+    assert all(r.domain == rows[r.doc_id][2] for r in found if rows[r.doc_id][2])
+    tokens = sum(r.tokens * r.rate * np.array(r.membership) for r in found)
+    assert tokens / tokens.sum() == pytest.approx([0.4, 0.3, 0.2, 0.1], abs=0.01)
+    with pytest.raises(ValueError, match="none"):
+        source_mixing.mix_sources(docs, weights={"a": 0.5, "none": 0.5})
+
+
 def test_mix_of_odd_and_empty_tables(odd_documents, no_documents):
     assert source_mixing.mixed_documents(odd_documents).distinct().count() == odd_documents.distinct().count()
     assert source_mixing.mix_sources(no_documents).count() == 0
