@@ -3,7 +3,7 @@
 The formats (e-mail and IP addresses, card and phone numbers) give seed entities. The word before
 a seed is a lexical pattern ("passport", "call"). Patterns and the values they introduce form a
 graph: a value that good patterns introduce is believed, and a pattern is believed in so far as
-what follows it, wherever the corpus has that word, is believed. After a few passes, values of
+the values that follow it, wherever the corpus has that word before one, are believed. After a few passes, values of
 no known format that a well supported pattern introduces are reported under the pattern's kind.
 """
 
@@ -25,9 +25,16 @@ PATTERNS = {
 }
 KINDS = tuple(PATTERNS)
 IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-#: A token that may be an identifier of no known format: at least ``MIN_DIGITS`` digits, the first one early.
-OTHER = r"(?<![A-Za-z0-9._@+-])(?=[A-Za-z._@-]{0,12}[0-9])[A-Za-z0-9._@-]{5,}+"
+#: Identifiers written in groups with single blanks: account numbers, whose groups have up to four characters, and digits.
+ACCOUNT = (r"[A-Z]{2}[0-9]{2}(?:\x20(?:[A-Z]{4}(?=\x20[A-Z]{0,3}[0-9])|(?=[A-Z]{0,3}[0-9])[A-Z0-9]{4})(?![A-Za-z0-9])){2,7}+"
+           r"(?:\x20(?=[A-Z]{0,2}[0-9])[A-Z0-9]{1,3}(?![A-Za-z0-9]))?+")
+DIGIT_GROUP = r"[0-9]{2,6}+(?![A-Za-z0-9_@]|\.[0-9])"
+DIGIT_GROUPS = rf"[0-9]{{1,5}}+\x20{DIGIT_GROUP}(?:[\x20-]{DIGIT_GROUP})*+"
+#: What may be an identifier of no known format: at least ``MIN_DIGITS`` digits, the first one early.
+OTHER = rf"(?<![A-Za-z0-9._@+-])(?=[A-Za-z._@-]{{0,12}}[0-9])(?:{ACCOUNT}|{DIGIT_GROUPS}|[A-Za-z0-9._@-]{{5,}}+)"
 MIN_DIGITS = 5
+#: The word before a value, with hyphens inside it but without a full stop or other signs after it.
+WORD_BEFORE = r"(\p{L}(?:-?[^\s\x00-\x2F:;=])*)\.?[\s:;=#(\"'-]*$"
 
 
 def digits(value: Column) -> Column:
@@ -62,7 +69,7 @@ def with_spans(texts: DataFrame) -> DataFrame:
             F.filter(match_spans(F.col("text"), pattern), lambda s: valid(s["value"])),
             lambda s: F.struct(F.lit(order).alias("order"), s["start"].alias("start"), s["end"].alias("end"),
                                F.lit(kind).alias("kind"), s["value"].alias("value"),
-                               F.regexp_extract(F.lower(s["before"]), r"(\p{L}[^\s\x00-\x2F:;=]*)[\s:;=#(\"']*$", 1).alias("word")))
+                               F.regexp_extract(F.lower(s["before"]), WORD_BEFORE, 1).alias("word")))
 
     base = [spans(i, k, p, lambda v, k=k: is_valid(k, v)) for i, (k, p) in enumerate(PATTERNS.items())]
     others = spans(len(KINDS), "other", OTHER, lambda v: F.char_length(digits(v)) >= MIN_DIGITS)
@@ -71,32 +78,26 @@ def with_spans(texts: DataFrame) -> DataFrame:
     return found.select("doc_id", "text_key", "base", free.alias("others"))
 
 
-def word_totals(texts: DataFrame) -> DataFrame:
-    """(word_key, total): how often the corpus has each word, by the hash of its letters."""
-    words = texts.select(F.explode(F.split(F.lower("text"), r"[\s:;=#(\"']+")).alias("word"))
-    return words.groupBy(F.xxhash64("word").alias("word_key")).agg(F.count(F.lit(1)).alias("total"))
-
-
-def score_patterns(mentions: DataFrame, totals: DataFrame, rounds: int, min_values: int,
-                   min_confidence: float) -> DataFrame:
+def score_patterns(mentions: DataFrame, rounds: int, min_values: int, min_confidence: float) -> DataFrame:
     """(word_key, kind, confidence) of the patterns that at least ``min_values`` believed values support.
 
     ``mentions`` has (word_key, value_key, kind), the kind being null where no format matched.
-    A pattern's confidence in a kind is the belief in the values that follow it over all that
-    follows it; a value's belief is 1 for a seed, else one minus the product of its patterns' doubts.
+    A pattern's confidence in a kind is the average belief in the values that follow it, so other
+    uses of the word do not count; a value's belief is 1 for a seed, else one minus the product of its patterns' doubts.
     """
-    links = mentions.groupBy("word_key", "value_key").agg(F.count(F.lit(1)).alias("n"))
-    links = reliable_checkpoint(links.join(totals, "word_key"))
+    links = reliable_checkpoint(mentions.groupBy("word_key", "value_key").agg(F.count(F.lit(1)).alias("n")))
+    totals = reliable_checkpoint(links.groupBy("word_key").agg(F.sum("n").alias("total")))
     seeds = reliable_checkpoint(mentions.where("kind is not null").select("value_key", "kind").distinct()
                                 .withColumn("belief", F.lit(1.0)))
     beliefs, patterns = seeds, None
     for _ in range(rounds):
         patterns = (links.join(beliefs, "value_key").groupBy("word_key", "kind")
-                    .agg((F.sum(F.col("n") * F.col("belief")) / F.first("total")).alias("confidence"),
-                         F.count(F.lit(1)).alias("values"))
-                    .where((F.col("values") >= min_values) & (F.col("confidence") >= min_confidence)))
+                    .agg(F.sum(F.col("n") * F.col("belief")).alias("believed"), F.count(F.lit(1)).alias("values"))
+                    .where(F.col("values") >= min_values).join(totals, "word_key")
+                    .select("word_key", "kind", (F.col("believed") / F.col("total")).alias("confidence"))
+                    .where(F.col("confidence") >= min_confidence))
         patterns = reliable_checkpoint(patterns.withColumn("confidence", F.least("confidence", F.lit(0.999))))
-        found = (links.join(patterns.drop("values"), "word_key").groupBy("value_key", "kind")
+        found = (links.join(patterns, "word_key").groupBy("value_key", "kind")
                  .agg((1 - F.exp(F.sum(F.log(1 - F.col("confidence"))))).alias("belief")))
         beliefs = (found.unionByName(seeds).groupBy("value_key", "kind").agg(F.max("belief").alias("belief")))
     best = F.max_by(F.struct("kind", "confidence"), F.struct("confidence", "kind")).alias("best")
@@ -116,7 +117,7 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, min_values: int = 3,
     mentions = rows.where("s.word <> ''").select(
         "doc_id", "text_key", "s", F.xxhash64("s.word").alias("word_key"), F.xxhash64("s.value").alias("value_key"),
         F.when(F.col("s.kind") != "other", F.col("s.kind")).alias("kind"))
-    patterns = score_patterns(mentions, word_totals(texts), rounds, min_values, min_confidence)
+    patterns = score_patterns(mentions, rounds, min_values, min_confidence)
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("p.kind")).cast("int") - 1
     learned = (mentions.where("kind is null").alias("m").join(patterns.alias("p"), "word_key")
                .groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set(F.struct(

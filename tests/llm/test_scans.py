@@ -54,6 +54,17 @@ def test_wording_introduces_unseen_identifiers(documents):
     assert found[8] == "phone:12:25" and found[9] == ""
 
 
+def test_wording_counts_only_before_values(documents):
+    known = [f"{word} {value}" for i in range(8) for word, value in [
+        ("call", f"+1 555 010 {1000 + i}"), ("Tel.:", f"+1 555 010 {2000 + i}"), ("e-mail:", f"user{i}@example.com"), ("account", "4111 1111 1111 1111"),
+        ("account", "5500 0000 0000 0004"), ("account", "4012 8888 8888 1881")]]
+    prose = ["call me when the mail or an e-mail is there, or call again, on your account"] * 50
+    new = {"please call 0555 010 7777 today": "phone:12:25", "Tel.: 0555 010 7777.": "phone:6:19", "call 0555-010-7777 24 hours": "phone:5:18",
+           "e-mail: user12345": "email:8:17", "account GB00 TEST 0000 1111 2222 33 IS NEW": "card:8:35", "order 0555 010 7777": ""}
+    found = spans(personal_data.find_personal_data(documents([*new, *known, *prose])), "learned")
+    assert [found[i] for i in range(len(new))] == list(new.values())
+
+
 def test_odd_and_empty_tables(odd_documents, no_documents):
     for run in (secret_scan.scan_secrets, personal_data.find_personal_data):
         assert run(odd_documents.withColumn("rules", F.lit(1)).withColumn("base", F.lit(1))).count() == odd_documents.count()
