@@ -6,8 +6,8 @@ buckets, those first whose borders are nearest to it. All candidates found are r
 inner products. Inner products become distances by one more component, which gives all vectors the
 length of the longest.
 
-Equal vectors are searched once, as one, with their lowest ids. A bucket over ``PART_ROWS`` vectors
-is searched in parts. If a query's buckets hold too few vectors, it is compared with all of them.
+Equal vectors are searched once, as one, with their lowest ids. A bucket's vectors and the queries
+that visit it are both cut into parts of about ``PART_ROWS``, so that no task holds more. If a query's buckets hold too few vectors, it is compared with all of them.
 """
 
 from __future__ import annotations
@@ -85,13 +85,17 @@ def usable_vectors(table: DataFrame, id_column: str, vector_column: str) -> Data
 def search_cells(stored: DataFrame, queries: DataFrame, keep: int) -> DataFrame:
     """The ``keep`` best of each query in each cell: (query, found, score, first_id).
 
-    Both tables have (cell, key, vector), ``stored`` also first_id. Large cells are cut into parts.
+    Both tables have (cell, key, vector), ``stored`` also first_id. Both sides of large cells are cut into
+    parts, and each two parts are compared by themselves.
     """
-    sizes = stored.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("parts"))
+    count = lambda rows, name: rows.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias(name))
+    own = lambda parts: F.pmod(F.xxhash64("key", "cell"), F.col(parts)).cast("int")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+    sizes = reliable_checkpoint(count(stored, "stored_parts").join(count(queries, "query_parts"), "cell"))
     stored = stored.join(sizes, "cell").select(
-        "cell", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int").alias("part"), "key", "first_id", "vector")
-    queries = queries.join(sizes.withColumnRenamed("parts", "n_parts"), "cell").select(
-        "cell", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part"), "key", "vector")
+        "cell", own("stored_parts").alias("part"), every("query_parts").alias("query_part"), "key", "first_id", "vector")
+    queries = queries.join(sizes, "cell").select(
+        "cell", every("stored_parts").alias("part"), own("query_parts").alias("query_part"), "key", "vector")
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         asked, found, scores, firsts = [], [], [], []
@@ -110,7 +114,7 @@ def search_cells(stored: DataFrame, queries: DataFrame, keep: int) -> DataFrame:
         return pa.table({"query": join(asked, pa.int64()), "found": join(found, pa.int64()),
                          "score": join(scores, pa.float64()), "first_id": join(firsts, pa.int64())})
 
-    return stored.groupBy("cell", "part").cogroup(queries.groupBy("cell", "part")).applyInArrow(compare, HITS)
+    return stored.groupBy("cell", "part", "query_part").cogroup(queries.groupBy("cell", "part", "query_part")).applyInArrow(compare, HITS)
 
 
 def nearest(table: DataFrame, is_query: str, n_nearest: int = 20, id_column: str = "vec_id", vector_column: str = "embedding",

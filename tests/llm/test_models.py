@@ -30,6 +30,25 @@ def test_search_finds_most_of_the_nearest(spark):
     assert hits / (20 * 30) >= 0.9
 
 
+def test_large_cells_are_searched_in_parts(spark, monkeypatch):
+    vectors, whole = np.random.default_rng(3).normal(size=(300, 8)), vector_search.matrix
+
+    def bounded(column):
+        assert len(column) <= 100, "a task holds too many rows"
+        return whole(column)
+
+    monkeypatch.setattr(vector_search, "PART_ROWS", 50)
+    monkeypatch.setattr(vector_search, "matrix", bounded)
+    rows = [(0, i, v.tolist(), i) for i, v in enumerate(vectors)]
+    stored = spark.createDataFrame(rows, "cell long, key long, vector array<double>, first_id long")
+    queries = spark.createDataFrame([r[:3] for r in rows[:200]], "cell long, key long, vector array<double>")
+    found = {}
+    for r in vector_search.search_cells(stored, queries, 3).collect():
+        found.setdefault(r.query, []).append((-r.score, r.found))
+    assert {q: [i for _, i in sorted(hits)[:3]] for q, hits in found.items()} == {
+        q: np.argsort(-(vectors @ vectors[q]))[:3].tolist() for q in range(200)}
+
+
 def test_search_skips_unusable_vectors(spark):
     rows = [(0, [1.0, 0.0]), (1, [0.0, 0.0]), (2, None), (3, [float("nan"), 1.0]), (4, [1.0, None]), (5, [2.0, 0.0]), (6, [1.0]), (None, [1.0, 1.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
