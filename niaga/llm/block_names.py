@@ -13,20 +13,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from niaga.llm.common import read_table, sha256
-from niaga.session import fresh_folder
+from niaga.llm.common import read_table, sha256, stored
 
 BLANKS = r"[\x20\x09-\x0D]+"
 #: Names of a pass start at a multiple of this, so that no two passes give the same name.
 PASS_STEP = 1 << 57
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    path = fresh_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def two_hashes(block: Column, seed: int) -> list[Column]:
     """The key by which texts look up the names of their blocks."""
     return [F.xxhash64(F.lit(seed), block).alias("key_1"), F.xxhash64(block, F.lit(seed)).alias("key_2")]

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from niaga.session import fresh_folder
+
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 #: The ASCII characters that count as white space: blank, and tab to carriage return.
 BLANKS = " \t\n\x0b\x0c\r"
@@ -15,6 +17,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """The rows, written to a new folder under the shared work folder and read from there."""
+    path = fresh_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """(doc_id, text_key, text, row): whole texts, null as empty; ``row`` holds all other columns.
 
