@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,28 +50,53 @@ def hashed_sample(rows: DataFrame, about: int, *columns: str) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(F.lit("sample"), *columns), F.lit(1 << 40)) < int(share * (1 << 40)))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(numbers: Column, combine: Callable[[Column, Column], Column], first: Column, depth: int = 3, block: int = 64) -> Column:
+    """For each number of an array, ``first`` combined with all numbers before it. The array must not be empty.
+
+    Adding to an array copies it, so only short blocks are built one by one. The blocks' results are combined in
+    the same way, which keeps the time in proportion to the array up to ``block ** depth`` numbers.
+    """
+    def one_by_one(xs: Column) -> Column:
+        return F.aggregate(xs, F.array(first), lambda done, x: F.concat(done, F.array(combine(F.element_at(done, -1), x))))
+
+    def cut(xs: Column) -> Column:
+        part = lambda i: F.transform(F.sequence(i, F.least(i + block, F.size(xs)) - 1), lambda j: F.get(xs, j))
+        return F.transform(F.sequence(F.lit(0), F.size(xs) - 1, F.lit(block)), lambda i: one_by_one(part(i)))
+
+    def joined(parts: Column) -> Column:
+        before = running(F.transform(parts, lambda p: F.element_at(p, -1)), combine, first, depth - 1, block)
+        return let(before, lambda b: F.flatten(F.transform(parts, lambda p, i: F.transform(
+            F.slice(p, 1, F.size(p) - 1), lambda x: combine(F.get(b, i), x)))))
+
+    return one_by_one(numbers) if depth == 1 else let(numbers, lambda xs: let(cut(xs), joined))
+
+
 def match_spans(text: Column, pattern: str, part: int = 0) -> Column:
     """All leftmost non-overlapping matches as an array of (start, end, value, part, before).
 
-    Positions count code points, the end is exclusive. ``part`` is the named group's text and
-    ``before`` the last 40 characters between the previous match and this one. Spark's functions
-    give the matches and the texts between them, whose lengths add up to the positions.
+    Positions count code points, the end is exclusive. ``part`` is the named group's text and ``before`` the
+    text between the previous match and this one. Spark's functions give the matches and the texts between
+    them, whose lengths add up to the positions. The time is in proportion to the text, however many matches it has.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    parts = F.regexp_extract_all(text, F.lit(pattern), F.lit(part))
-    rows = F.arrays_zip(F.split(text, pattern).alias("gap"), found.alias("value"), parts.alias("part"))
-
-    def step(acc: Column, x: Column) -> Column:
-        start = acc["at"] + F.char_length(x["gap"])
-        end = start + F.char_length(x["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"),
-                        x["part"].alias("part"), F.substring(x["gap"], -40, 40).alias("before"))
-        return F.when(x["value"].isNull(), acc).otherwise(
-            F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans")))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-    spans = F.aggregate(rows, start, step, lambda acc: acc["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(SPAN))
+    found = F.struct(F.split(text, pattern).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("values"),
+                     F.regexp_extract_all(text, F.lit(pattern), F.lit(part)).alias("parts"))
+
+    def spans(m: Column) -> Column:
+        lengths = F.transform(m["values"], lambda v, i: F.char_length(F.get(m["gaps"], i)) + F.char_length(v))
+
+        def span(at: Column, v: Column, i: Column) -> Column:
+            start = F.get(at, i) + F.char_length(F.get(m["gaps"], i))
+            return F.struct(start.alias("start"), (start + F.char_length(v)).alias("end"), v.alias("value"),
+                            F.get(m["parts"], i).alias("part"), F.get(m["gaps"], i).alias("before"))
+
+        return let(running(lengths, lambda a, b: a + b, F.lit(0)), lambda at: F.transform(m["values"], lambda v, i: span(at, v, i)))
+
+    return F.when(text.rlike(pattern), let(found, spans)).otherwise(F.array().cast(SPAN))
 
 
 def span_text(spans: Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from niaga.llm.common import join_rows, keyed_texts, match_spans, read_table, sha256, span_text
+from niaga.llm.common import join_rows, keyed_texts, let, match_spans, read_table, running, sha256, span_text
 from niaga.session import reliable_checkpoint
 
 #: Quantifiers are possessive and a match starts where its run of characters does (or where the
@@ -33,8 +33,13 @@ DIGIT_GROUPS = rf"[0-9]{{1,5}}+\x20{DIGIT_GROUP}(?:[\x20-]{DIGIT_GROUP})*+"
 #: What may be an identifier of no known format: at least ``MIN_DIGITS`` digits, the first one early.
 OTHER = rf"(?<![A-Za-z0-9._@+-])(?=[A-Za-z._@-]{{0,12}}[0-9])(?:{ACCOUNT}|{DIGIT_GROUPS}|[A-Za-z0-9._@-]{{5,}}+)"
 MIN_DIGITS = 5
-#: The word before a value, with hyphens inside it but without a full stop or other signs after it.
-WORD_BEFORE = r"(\p{L}(?:-?[^\s\x00-\x2F:;=])*)\.?[\s:;=#(\"'-]*$"
+#: Beyond any place in a text.
+END = (1 << 31) - 1
+#: The word before a value, with hyphens inside it but without a full stop or other signs after it. It is
+#: looked for only where a word starts and quantifiers are possessive, so the time is linear here too.
+IN_WORD = r"[^\s\x00-\x2F:;=]"
+WORD_BEFORE = (rf"(?<!{IN_WORD})(?<!{IN_WORD}-)(?:-?(?!\p{{L}}){IN_WORD})*+-?(\p{{L}}(?:-?{IN_WORD})*+)"
+               r"\.?+[\s:;=#(\"'-]*+$")
 
 
 def digits(value: Column) -> Column:
@@ -74,8 +79,24 @@ def with_spans(texts: DataFrame) -> DataFrame:
     base = [spans(i, k, p, lambda v, k=k: is_valid(k, v)) for i, (k, p) in enumerate(PATTERNS.items())]
     others = spans(len(KINDS), "other", OTHER, lambda v: F.char_length(digits(v)) >= MIN_DIGITS)
     found = texts.select("doc_id", "text_key", F.concat(*base).alias("base"), others.alias("others"))
-    free = F.filter("others", lambda o: ~F.exists("base", lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"])))
-    return found.select("doc_id", "text_key", "base", free.alias("others"))
+    return found.select("doc_id", "text_key", "base", without_overlaps(F.col("others"), F.col("base")).alias("others"))
+
+
+def without_overlaps(others: Column, base: Column) -> Column:
+    """Those of the other spans that share no character with a base span.
+
+    With all spans in order, a span is free if no base span before it ends after its start, and none after it
+    starts before its end. Both are running extremes, so no span is compared with every other.
+    """
+    def free(spans: Column) -> Column:
+        is_base = lambda s: s["kind"] != "other"
+        ends = running(F.transform(spans, lambda s: F.when(is_base(s), s["end"]).otherwise(0)), F.greatest, F.lit(0))
+        starts = running(F.transform(F.reverse(spans), lambda s: F.when(is_base(s), s["start"]).otherwise(END)), F.least, F.lit(END))
+        return let(F.struct(ends.alias("ends"), F.reverse(starts).alias("starts")), lambda near: F.filter(spans, lambda s, i: (
+            ~is_base(s) & (F.get(near["ends"], i) <= s["start"]) & (F.get(near["starts"], i) >= s["end"]))))
+
+    in_order = F.array_sort(F.concat(base, others), lambda a, b: a["start"] - b["start"])
+    return F.when((F.size(base) > 0) & (F.size(others) > 0), let(in_order, free)).otherwise(others)
 
 
 def score_patterns(mentions: DataFrame, rounds: int, min_values: int, min_confidence: float) -> DataFrame:

@@ -1,5 +1,6 @@
 """Secret and personal-data scans. All credentials, names and numbers here are made up for the tests."""
 
+import random
 import re
 
 from hypothesis import given, settings
@@ -69,3 +70,46 @@ def test_odd_and_empty_tables(odd_documents, no_documents):
     for run in (secret_scan.scan_secrets, personal_data.find_personal_data):
         assert run(odd_documents.withColumn("rules", F.lit(1)).withColumn("base", F.lit(1))).count() == odd_documents.count()
         assert run(no_documents).count() == 0
+
+
+def plain_secrets(text):
+    found = []
+    for order, (kind, pattern, part, least) in enumerate([("assign", secret_scan.ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]):
+        found += [(m.start(), order, f"{kind}:{m.start()}:{m.end()}") for m in re.finditer(pattern, text) if len(m[part]) >= least]
+    return ",".join(s for *_, s in sorted(found))
+
+
+def plain_personal_data(text):
+    digits = lambda m: re.sub(r"\D", "", m)
+    luhn = lambda d: sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+    rules = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+             "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and luhn(digits(m))),
+             "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15)}
+    return ",".join(f"{k}:{m.start()}:{m.end()}" for k, (p, ok) in rules.items() for m in re.finditer(p, text) if ok(m[0]))
+
+
+def test_scans_equal_plain_versions(documents):
+    rng = random.Random(6)
+    parts = ["token=", "API_key: ", "passwd", "'", '"', " ", "abc123", "AKIA", "A1" * 9, "0f" * 7, "é", "🙂", "\n", ":", "=", ".", "-", "user", "@", "mail.example", "10.2.3.4",
+             "+1 555 010", "4111 1111 1111 1111", "5500-0000-0000-0004", "7", "300", "+", "("]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 60))) for _ in range(400)]
+    assert spans(secret_scan.scan_secrets(documents(texts), secret_scan.BASE_RULES), "found") == dict(enumerate(map(plain_secrets, texts)))
+    assert spans(personal_data.find_personal_data(documents(texts)), "base") == dict(enumerate(map(plain_personal_data, texts)))
+
+
+def test_time_follows_the_number_of_matches(documents):
+    """One text with 200,000 matches; a step for each pair of matches would take hours."""
+    n = 200_000
+    secrets, people = "token=abcdef " * n, "a@b.example 0555-010-7777 " * n
+    row = secret_scan.scan_secrets(documents([secrets])).select(F.size("found").alias("n"), F.element_at("found", -1)["start"].alias("last")).first()
+    assert (row.n, row.last) == (n, 13 * (n - 1))
+    row = personal_data.find_personal_data(documents([people])).select(F.size("base").alias("n"), F.element_at("base", -1)["end"].alias("last")).first()
+    assert (row.n, row["last"]) == (n, len(people) - 15)
+
+
+def test_the_whole_word_before_a_value_counts(documents):
+    word = "x" * 50
+    texts = [f"a{word} +1 555 010 {1000 + i}" for i in range(8)] + [f"a{word} 0555 010 7777", f"b{word} 0555 010 7777"]
+    found = spans(personal_data.find_personal_data(documents(texts)), "learned")
+    assert found[8] == "phone:52:65" and found[9] == ""
