@@ -95,9 +95,6 @@ class Settings:
     direct_master_sheet: str = "Non-Kedaimart"
     chain_master_sheet: str = "Kedaimart"
 
-    # The sales channels; charts leave out lines of any other.
-    channels: tuple[str, ...] = ("direct", "chain")
-
     extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     @property

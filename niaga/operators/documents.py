@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from niaga.config import DEFAULT, Settings
@@ -206,15 +206,29 @@ def serve_dashboard_requests(requests: DataFrame, docs: DataFrame) -> DataFrame:
     return rejected.select(*out_cols).unionByName(p.select(*out_cols)).unionByName(c.select(*out_cols))
 
 
+def custom_range_changes(docs: DataFrame, load: DataFrame) -> DataFrame:
+    """(surface, category, from_date, to_date, new_lines, dropped) of each stored custom range.
+
+    ``new_lines`` counts the load's lines of its channel in the range, both ends included, and ``dropped`` tells
+    whether there are any; dates that are no dates count none. Lines are counted per day and added up over the
+    days, so a range takes two lookups: up to its end, less up to the day before its start.
+    """
+    ranges = docs.where(F.col("dt_range") == "custom_date").select("surface", "category", "from_date", "to_date").distinct()
+    ranges = ranges.withColumns({"_before": F.date_sub(C.parse_iso_date("from_date"), 1), "_last": C.parse_iso_date("to_date")})
+    daily = load.groupBy(category_of(F.col("channel")).alias("category"), F.col("invoice_date").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    asked = [ranges.select("category", F.col(c).alias("day"), F.lit(0).cast("long").alias("n")) for c in ("_before", "_last")]
+    days = daily.unionByName(asked[0]).unionByName(asked[1]).where(F.col("day").isNotNull()).groupBy("category", "day").agg(F.sum("n").alias("n"))
+    # One row for each day of the calendar that is asked for or has lines.
+    so_far = days.select("category", "day", F.sum("n").over(Window.partitionBy("category").orderBy("day")).alias("so_far"))
+    up_to = lambda name: so_far.select("category", F.col("day").alias(f"_{name}"), F.col("so_far").alias(name))
+    found = ranges.join(up_to("before"), ["category", "_before"], "left").join(up_to("last"), ["category", "_last"], "left")
+    new = F.greatest(F.coalesce(F.col("last") - F.col("before"), F.lit(0)), F.lit(0)).cast("long")
+    return found.select("surface", "category", "from_date", "to_date", new.alias("new_lines"), (new > 0).alias("dropped"))
+
+
 def stale_custom_ranges(docs: DataFrame, load: DataFrame) -> DataFrame:
-    """Custom-range documents that a load makes stale: the load has a line of
-    their channel inside their range. The load's distinct dates per channel
-    (bounded by the calendar span) are broadcast as an array."""
-    dates = (load.select(category_of(F.col("channel")).alias("category"), "invoice_date").distinct()
-             .groupBy("category").agg(F.collect_list("invoice_date").alias("_dates")))
-    custom = docs.where(F.col("dt_range") == "custom_date").withColumns(
-        {"_f": C.parse_iso_date("from_date"), "_t": C.parse_iso_date("to_date")})
-    j = custom.join(F.broadcast(dates), "category")
-    stale = j.where(F.col("_f").isNotNull() & F.col("_t").isNotNull()
-                    & F.exists("_dates", lambda d: (d >= F.col("_f")) & (d <= F.col("_t"))))
-    return stale.select("surface", "graph_type", "category", "from_date", "to_date", "process_date").distinct()
+    """The documents of all custom ranges that a load makes stale: it has a line of their channel inside their range."""
+    keys = ["surface", "category", "from_date", "to_date"]
+    stale = custom_range_changes(docs, load).where("dropped").select(*keys)
+    return (docs.where(F.col("dt_range") == "custom_date").join(stale, keys, "left_semi")
+            .select("surface", "graph_type", "category", "from_date", "to_date", "process_date").distinct())

@@ -1,9 +1,8 @@
 """Enrichment, de-duplication and validation of sales lines.
 
-The history lookup of ``drop_already_loaded`` reads only the batch's
-invoice-date span of the sales table (a literal predicate, so a store
-partitioned by invoice month prunes the rest) and compares distinct history
-keys, null-safely, with the batch lines.
+The history lookup of ``drop_already_loaded`` uses only the batch's
+invoice-date span of the sales table and compares distinct history keys,
+null-safely, with the batch lines. A load passes only that span of its store.
 """
 
 from __future__ import annotations
@@ -11,19 +10,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from niaga.functions import text
 from niaga.operators.common import join_null_safe
 
 LINE_KEY = ["invoice_date", "sku", "series_num", "amount", "customer_name"]
 
 
+def direct_locations(current: DataFrame) -> DataFrame:
+    """One direct master row per id: that with the smallest name, address and city."""
+    return (current.where(F.col("indo_type") == "NON_INDO").groupBy("customer_id")
+            .agg(F.min(F.struct("customer_name", "customer_address", "city", "province", "shop_type",
+                                "latitude", "longitude")).alias("_m")))
+
+
+def chain_locations(current: DataFrame) -> DataFrame:
+    """One chain master row per name: that with the greatest id, then city."""
+    return (current.where(F.col("indo_type") == "INDO").groupBy("customer_name")
+            .agg(F.max(F.struct("customer_id", "city", "province", "shop_type", "latitude", "longitude")).alias("_m")))
+
+
 def enrich_direct_sales(lines: DataFrame, current: DataFrame) -> DataFrame:
-    """Left join on customer id to the direct master rows; one master row per id
-    (smallest name, address, city), so lines are never multiplied."""
-    m = (current.where(F.col("indo_type") == "NON_INDO")
-         .groupBy("customer_id")
-         .agg(F.min(F.struct("customer_name", "customer_address", "city", "province", "shop_type",
-                             "latitude", "longitude")).alias("_m")))
-    out = lines.join(m, "customer_id", "left")
+    """Left join on customer id to the direct master rows; one master row per id, so lines are never multiplied."""
+    out = lines.join(direct_locations(current), "customer_id", "left")
     return out.withColumns({
         "city": F.coalesce(F.col("_m.city"), F.lit("CITY NA")),
         "province": F.col("_m.province"), "shop_type": F.col("_m.shop_type"),
@@ -33,12 +41,8 @@ def enrich_direct_sales(lines: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def enrich_chain_sales(lines: DataFrame, current: DataFrame) -> DataFrame:
-    """Exact, case-sensitive DC-name lookup in the chain master rows; the
-    matching row with the greatest id, then city, wins."""
-    m = (current.where(F.col("indo_type") == "INDO")
-         .groupBy("customer_name")
-         .agg(F.max(F.struct("customer_id", "city", "province", "shop_type", "latitude", "longitude")).alias("_m")))
-    out = lines.join(m, "customer_name", "left")
+    """Exact, case-sensitive DC-name lookup in the chain master rows."""
+    out = lines.join(chain_locations(current), "customer_name", "left")
     return out.withColumns({
         "city": F.coalesce(F.col("_m.city"), F.lit("CITY NA")),
         "province": F.col("_m.province"), "shop_type": F.col("_m.shop_type"),
@@ -46,6 +50,29 @@ def enrich_chain_sales(lines: DataFrame, current: DataFrame) -> DataFrame:
     }).drop("_m")
 
 
+def locate_stored_sales(lines: DataFrame, master: DataFrame) -> DataFrame:
+    """Stored lines, with the master's location where theirs was unknown and ``located`` telling which these are.
+
+    A line has no known city if it is null or 'CITY NA'; master rows without a city locate nothing. Chain names match
+    without the white space around them. Every line stays as one line, and all other columns stay as they are.
+    """
+    unknown = F.col("city").isNull() | (F.col("city") == "CITY NA")
+    known = master.where(F.col("city") != "CITY NA")
+    place = lambda address: F.struct("_m.city", "_m.province", "_m.shop_type", address.alias("customer_address"), "_m.latitude", "_m.longitude")
+    places = (direct_locations(known).select(F.lit("direct").alias("_channel"), F.col("customer_id").alias("_key"),
+                                             place(F.col("_m.customer_address")).alias("_place"))
+              .unionByName(chain_locations(known).select(F.lit("chain").alias("_channel"), F.col("customer_name").alias("_key"),
+                                                         place(F.lit(None).cast("string")).alias("_place"))))
+    # Lines with a known city ask for nothing.
+    key = F.when(unknown, F.when(F.col("channel") == "direct", F.col("customer_id")).when(
+        F.col("channel") == "chain", text.unicode_trim("customer_name")))
+    out = lines.withColumn("_ask", key).join(places, (F.col("channel") == F.col("_channel")) & (F.col("_ask") == F.col("_key")), "left")
+    located = F.col("_place").isNotNull()
+    new = {c: F.when(located, F.col(f"_place.{c}")).otherwise(F.col(c))
+           for c in ("city", "province", "shop_type", "customer_address", "latitude", "longitude")}
+    return out.withColumns(new | {"located": located}).select(*lines.columns, "located")
+
+
 def unknown_customers(direct_lines: DataFrame | None, chain_lines: DataFrame | None,
                       current: DataFrame) -> DataFrame:
     """Direct ids and chain DC names the current master lacks (non-empty only)."""

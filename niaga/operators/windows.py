@@ -2,8 +2,7 @@
 
 Every chart reads the sales lines of a channel's preset windows: 6, 3 and 1
 "months" back from the channel's newest invoice date, with no upper bound.
-The anchors are a tiny aggregate (one row for each of
-``Settings.channels``) computed once, so the window starts become
+The anchors are a tiny aggregate (one row for each channel) computed once, so the window starts become
 literal predicates that Parquet pushes into the scan and, on a store
 partitioned by invoice month, prune whole partitions. A line then carries
 one row per window it belongs to (at most three), expanded inside the scan
@@ -39,10 +38,9 @@ def exclude_accounts(lines: DataFrame, settings: Settings = DEFAULT) -> DataFram
     return lines.where(F.coalesce(~F.col("customer_name").isin(names), F.lit(True)))
 
 
-def channel_anchors(lines: DataFrame, settings: Settings = DEFAULT) -> dict[str, dt.date]:
+def channel_anchors(lines: DataFrame) -> dict[str, dt.date]:
     """Newest invoice date per channel (before any account is excluded)."""
-    rows = (lines.where(F.col("channel").isin(*settings.channels))
-            .groupBy("channel").agg(F.max("invoice_date").alias("anchor")).collect())
+    rows = lines.where(F.col("channel").isNotNull()).groupBy("channel").agg(F.max("invoice_date").alias("anchor")).collect()
     return {r["channel"]: r["anchor"] for r in rows if r["anchor"] is not None}
 
 
@@ -51,7 +49,7 @@ def preset_windows(lines: DataFrame | None, settings: Settings = DEFAULT,
     """The preset windows of each channel; ``anchors`` (newest date per channel)
     may be given when the store already knows them."""
     if anchors is None:
-        anchors = channel_anchors(lines, settings)
+        anchors = channel_anchors(lines)
     out = []
     for ch in sorted(anchors):
         if channels is not None and ch not in channels:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from niaga import schemas
 from niaga.config import DEFAULT, Settings
 from niaga.functions import calendar as C
-from niaga.operators import customers, quality, reports
-from niaga.sources.store import SalesStore
+from niaga.operators import customers, documents, quality, reports
+from niaga.sources.store import PIECE, SalesStore
 from niaga.sources.tables import conform
 
 
@@ -80,25 +80,67 @@ def _audit(rows: DataFrame, as_of, kind: str, *cols) -> DataFrame:
     return rows.select(when.alias("processing_date"), F.lit(kind).alias("type"), _json(*cols).alias("output_json"))
 
 
-def store_reports(store: SalesStore, batch: DataFrame, current: DataFrame, as_of: dt.date,
-                  history: DataFrame | None = None) -> DataFrame:
-    """Appends the batch's new lines to the store and writes the audit rows of ``as_of``; returns the new lines.
+def staged_reports(store: SalesStore, batch: DataFrame, history: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The batch and those of its lines that neither the store nor ``history``, an older sales table, holds.
 
-    Lines are new if neither the store nor ``history``, an older sales table, holds them. Audit rows
-    cover all lines loaded on that date, also by an earlier run, so a repeated load keeps them.
+    Both are written to the work folder: the history check, the appended lines and the audit rows all read them.
+    Of the store, only the span of the batch's invoice dates is read.
     """
-    # Staged once: the history check, the appended lines and the list of unknown customers all read it.
     batch = store.stage(batch, "sales-uploads")
-    held = store.sales() if history is None else history.unionByName(store.sales())
-    # Written before the table they were checked against grows.
-    new = store.stage(new_lines(batch, held), "sales-batch")
+    first, last = quality.date_span(batch)
+    held = store.sales(first, last, undated=True)
+    return batch, store.stage(new_lines(batch, held if history is None else history.unionByName(held)), "sales-batch")
+
+
+def store_staged(store: SalesStore, batch: DataFrame, new: DataFrame, current: DataFrame, as_of: dt.date) -> None:
+    """Appends a batch's new lines to the store and writes the audit rows of ``as_of``.
+
+    Audit rows cover all lines loaded on that date, also by an earlier run, so a repeated load keeps them.
+    """
     store.append_sales(new)
-    loaded = store.sales().where(F.col("system_date") == F.lit(as_of))
-    store.write_errors(sales_errors(loaded, as_of).unionByName(missing_customer_errors(batch, current, as_of))
+    store.write_errors(sales_errors(store.sales(loaded_on=as_of), as_of).unionByName(missing_customer_errors(batch, current, as_of))
                        .unionByName(customer_errors(current, as_of)))
+
+
+def store_reports(store: SalesStore, batch: DataFrame, current: DataFrame, as_of: dt.date,
+                  history: DataFrame | None = None) -> DataFrame:
+    """Stores what a batch of report lines adds, with its audit rows, and returns the new lines."""
+    batch, new = staged_reports(store, batch, history)
+    store_staged(store, batch, new, current, as_of)
     return new
 
 
+def refresh_custom_ranges(store: SalesStore, cells: DataFrame, inbox: DataFrame, as_of: dt.date, settings: Settings = DEFAULT) -> DataFrame:
+    """Loads the waiting reports and drops every stored custom-range chart set that their lines change.
+
+    Returns each stored range with its number of new lines (see ``custom_range_changes``). The chart sets go
+    before the lines come: if the job stops in between, its repetition finds the same lines new.
+    """
+    current = customers.latest_snapshot(store.customers())
+    batch = direct_report_lines(cells, inbox, current, as_of, settings).unionByName(
+        chain_report_lines(cells, inbox, current, as_of, settings), allowMissingColumns=True)
+    batch, new = staged_reports(store, batch)
+    changes = store.stage(documents.custom_range_changes(store.documents(), new), "range-changes")
+    store.delete_documents(documents.stale_custom_ranges(store.documents(), new))
+    store_staged(store, batch, new, current, as_of)
+    return changes
+
+
+def backfill_sales_locations(store: SalesStore, master: DataFrame) -> DataFrame:
+    """Gives stored lines without a known city the location that a master holds, and returns these lines.
+
+    Only the pieces of the sales table that hold such lines are written anew, and they count from one moment to
+    the next. Afterwards the lines' city is known, so a second run repairs nothing.
+    """
+    repaired = quality.locate_stored_sales(store.read_pieces(store.pieces()), master).where("located")
+    repaired = store.stage(repaired.drop("located"), "located-lines")
+    touched = repaired.select(*PIECE).distinct().collect()
+    if touched:
+        lines = quality.locate_stored_sales(store.read_pieces(touched), master)
+        store.commit_pieces(store.write_lines(lines), instead_of=touched)
+    return conform(repaired, schemas.SALES)
+
+
 def error_report(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Error rows of the newest load in the sales table against the current master."""
     as_of = lines.agg(F.max("system_date")).scalar()

@@ -10,7 +10,7 @@ from niaga.operators import customers, documents
 from niaga.plans import dashboards, loads
 from niaga.session import fresh_folder
 from niaga.sources.store import SalesStore
-from niaga.sources.tables import Tables, scan_sales
+from niaga.sources.tables import Tables, conform, scan_sales
 from niaga.streaming import inbox, revenue
 
 
@@ -160,3 +160,50 @@ def test_custom_range_is_built_once(spark, data_root):
     again = ask()
     assert len(again) == len(first) and all(r.cached for r in again)
     assert sorted(map(str, store.documents().collect())) == stored
+
+
+def made_up_lines(spark, rows):
+    """Sales lines from (channel, customer, invoice date, load date, city)."""
+    kinds = "channel string, customer_id string, customer_name string, invoice_date date, system_date date, city string"
+    return conform(spark.createDataFrame([(c, n, n, i, s, city) for c, n, i, s, city in rows], kinds), schemas.SALES)
+
+
+def test_a_load_that_was_cut_off_can_be_repeated(spark):
+    store = SalesStore(spark, fresh_folder(spark, "store-test"))
+    day = dt.date(2021, 3, 1)
+    first = made_up_lines(spark, [("direct", "a", day, day, "X")] * 3)
+    second = made_up_lines(spark, [("direct", "a", day, day, "X"), ("direct", "b", day, day, "X"), (None, "b", None, day, None)])
+    store.append_sales(first, "first")
+    store.write_lines(second.limit(2).withColumn("load", F.lit("second")))
+    assert store.sales().count() == 3
+    for _ in range(2):
+        store.append_sales(second, "second")
+        assert sorted(r.customer_id for r in store.sales().collect()) == ["a"] * 4 + ["b"] * 2
+
+
+def test_only_pieces_with_the_dates_are_opened(spark):
+    store, day = SalesStore(spark, fresh_folder(spark, "store-test")), dt.date
+    store.append_sales(made_up_lines(spark, [("direct", "a", day(2021, m, 5), day(2021, 6, 1), "X") for m in range(1, 7)] + [("a/b: c", "d", None, day(2021, 6, 1), "X")]))
+    store.append_sales(made_up_lines(spark, [("direct", "b", day(2021, 1, 5), day(2021, 7, 1), "X")]))
+    files = lambda df: {f.split("/attempt=")[1] for f in df.inputFiles()}
+    assert len(files(store.sales())) == 8 and store.sales().count() == 8
+    assert len(files(store.sales(loaded_on=day(2021, 7, 1)))) == 1
+    some = store.sales(day(2021, 2, 6), day(2021, 4, 5))
+    assert len(files(some)) == 2 and some.count() == 2
+    assert store.sales(day(2021, 2, 6), day(2021, 4, 5), undated=True).count() == 3
+    assert store.newest_dates() == {"direct": day(2021, 6, 5)}
+
+
+def test_backfill_repairs_each_line_once(spark):
+    store, day = SalesStore(spark, fresh_folder(spark, "store-test")), dt.date(2021, 3, 1)
+    april = dt.date(2021, 4, 1)
+    store.append_sales(made_up_lines(spark, [("direct", "a", day, day, "CITY NA")] * 2 + [("direct", "b", day, day, None), ("direct", "a", day, day, "OLD"),
+                                             ("chain", " DC X ", day, day, None), ("direct", "b", april, day, "CITY NA")]), "load")
+    master = spark.createDataFrame([("a", "A", "NEW", "NON_INDO"), ("a", "B", "SECOND", "NON_INDO"), ("b", "B", "CITY NA", "NON_INDO"), ("x", "DC X", "PLACE", "INDO")],
+                                   "customer_id string, customer_name string, city string, indo_type string")
+    master = conform(master, schemas.CUSTOMERS)
+    before = {p.attempt for p in store.pieces()}
+    assert sorted(r.city for r in loads.backfill_sales_locations(store, master).collect()) == ["NEW", "NEW", "PLACE"]
+    assert sorted(str(r.city) for r in store.sales().collect()) == ["CITY NA", "NEW", "NEW", "None", "OLD", "PLACE"]
+    assert {p.invoice_month for p in store.pieces() if p.attempt in before} == {"2021-04"} and {p.load for p in store.pieces()} == {"load"}
+    assert loads.backfill_sales_locations(store, master).count() == 0
