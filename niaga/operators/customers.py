@@ -158,3 +158,22 @@ def build_customer_master(cells: DataFrame, inbox: DataFrame, snapshots: DataFra
         "longitude", "latitude", "error_type", "indo_type", F.lit(as_of).alias("updated_date"))
 
 
+def customer_history(snapshots: DataFrame) -> DataFrame:
+    """The snapshots as one history: a row for each run of consecutive snapshots in which a customer has the same details.
+
+    ``valid_to`` is the date of the next snapshot after the run, null if the run reaches the newest. So the customers of
+    any snapshot date are the rows that begin by then and have not ended. A customer who returns starts a new row. Of
+    repeated rows in a snapshot the one with the smallest details counts.
+    """
+    customer, details = ["indo_type", "customer_id"], FIELDS[1:]
+    # One row for each snapshot.
+    in_time = Window.orderBy("updated_date")
+    dates = snapshots.select("updated_date").distinct().select(
+        "updated_date", F.row_number().over(in_time).alias("_at"), F.lead("updated_date").over(in_time).alias("_next"))
+    own = Window.partitionBy(*customer).orderBy("_at")
+    same = (F.lag("_at").over(own) == F.col("_at") - 1) & F.lag("_details").over(own).eqNullSafe(F.col("_details"))
+    states = (snapshots.groupBy(*customer, "updated_date").agg(F.min(F.struct(*details)).alias("_details")).join(dates, "updated_date")
+              .withColumn("_starts", F.when(same, 0).otherwise(1)).withColumn("_run", F.sum("_starts").over(own)))
+    return states.groupBy(*customer, "_run").agg(
+        F.min("updated_date").alias("valid_from"), F.max_by("_next", "_at").alias("valid_to"), F.first("_details").alias("_details")
+    ).select(*customer, "valid_from", "valid_to", "_details.*")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from niaga.config import DEFAULT, Settings
 from niaga.functions import measures as M
 from niaga.functions import text
-from niaga.operators.binning import QUARTILES, equal_width_bin, quartile_bin
+from niaga.operators.binning import QUARTILES, equal_width_bin, quartile_bin, ranged_quartile_edges, with_quartile_bin
+from niaga.session import reliable_checkpoint
 
 KEYS = ["customer_name", "customer_id", "city"]
 FEATURES = ["Frequency", "Monetary", "Avg_order_gap", "Recency"]
@@ -60,9 +61,17 @@ def rfm_features(lines: DataFrame) -> DataFrame:
     )
 
 
+#: Exact quartiles of more customers than this are found range by range, as a task could not hold all values.
+VALUES_IN_A_TASK = 2_000_000
+
+
 def rfm_stats(features: DataFrame, approx_accuracy: int | None = None):
     """Quartile edges of Recency and Monetary and the range of Frequency over all
     customers: one aggregate row, read to the driver as nine numbers."""
+    if approx_accuracy is None and features.count() > VALUES_IN_A_TASK:
+        edges = {k: ranged_quartile_edges(features, c, []).first() for k, c in (("r", "Recency"), ("m", "Monetary"))}
+        lo, hi = features.agg(F.min("Frequency"), F.max("Frequency")).first()
+        return {k: row and row["edges"] for k, row in edges.items()} | {"f_lo": lo, "f_hi": hi}
     if approx_accuracy is None:
         r_edges, m_edges = F.percentile("Recency", QUARTILES), F.percentile("Monetary", QUARTILES)
     else:
@@ -189,3 +198,55 @@ def segment_city_drilldown(segments: DataFrame, features: DataFrame) -> DataFram
                     M.dbl(M.round_2("_sales")).alias("sales"))
 
 
+# ---- segments over time -------------------------------------------------------------
+
+def monthly_states(lines: DataFrame) -> DataFrame:
+    """The features of each direct customer as a refresh at each month's end knew them: (refresh_date, keys, features).
+
+    Refreshes are the last days of the months in which direct lines were loaded. A customer's lines are
+    summed per month of loading, and the sums are added up over the months; a month without
+    new lines repeats the state before. So the history is read once, however many refreshes there are.
+    """
+    loaded = lines.where((F.col("channel") == "direct") & F.col("system_date").isNotNull())
+    hist = loaded.select(text.rfm_name("customer_name").alias("customer_name"), text.unicode_trim("customer_id").alias("customer_id"),
+                         text.unicode_trim("city").alias("city"), F.unix_date("invoice_date").alias("_day"), "qty_packs", "amount",
+                         F.last_day("system_date").alias("refresh_date"))
+    # One row for each month.
+    months = hist.groupBy("refresh_date").agg(F.max("_day").alias("_day")).select(
+        "refresh_date", F.max("_day").over(Window.orderBy("refresh_date")).alias("_newest"))
+    changes = hist.dropna(subset=KEYS).groupBy(*KEYS, "refresh_date").agg(
+        F.max("_day").alias("_last"), F.count("qty_packs").alias("Frequency"), M.sum_amount("amount").alias("_amount"))
+    own = Window.partitionBy(*KEYS).orderBy("refresh_date")
+    states = changes.select(*KEYS, F.max("_last").over(own).alias("_last"), F.sum("Frequency").over(own).alias("Frequency"),
+                            F.coalesce(F.sum("_amount").over(own), F.lit(0)).cast("decimal(28,2)").alias("_amount"),
+                            F.col("refresh_date").alias("_from"), F.lead("refresh_date").over(own).alias("_next"))
+    # A state lasts up to the month before the next change, or to the newest month; months without loads are no refreshes.
+    month = lambda c: F.trunc(c, "month")
+    states = states.withColumn("_until", F.coalesce(F.add_months(month("_next"), -1), month(months.agg(F.max("refresh_date")).scalar())))
+    lasting = F.explode(F.sequence(month("_from"), F.col("_until"), F.expr("interval 1 month")))
+    return states.withColumn("refresh_date", lasting).withColumn("refresh_date", F.last_day("refresh_date")).join(months, "refresh_date").select(
+        "refresh_date", *KEYS, (F.col("_newest") - F.col("_last")).cast("int").alias("Recency"), "Frequency",
+        M.dbl(F.col("_amount") / M.million()).alias("Monetary"))
+
+
+def segment_transitions(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Each customer's segment at each monthly refresh, the one before, and the move between them.
+
+    Customers are grouped by their recency score, and the groups are named by their mean score, as in
+    ``name_segments``. Every refresh has its own scores and ranking, from the lines it knew.
+    """
+    month = ["refresh_date"]
+    states = reliable_checkpoint(monthly_states(lines))
+    frequency = states.groupBy(*month).agg(F.min("Frequency").alias("_lo"), F.max("Frequency").alias("_hi"))
+    scored = with_quartile_bin(with_quartile_bin(states, "Recency", month, "_r", ranged=True), "Monetary", month, "_m", ranged=True)
+    scored = scored.join(frequency, month).select(
+        *month, *KEYS, (4 - F.col("_r")).alias("R"), (4 - F.col("_r") + F.col("_m") + 1 + equal_width_bin("Frequency", "_lo", "_hi")).alias("total"))
+    # At most four groups for each refresh.
+    groups = scored.groupBy(*month, "R").agg((F.sum("total") / F.count(F.lit(1))).alias("mean"))
+    rank = F.row_number().over(Window.partitionBy(*month).orderBy(F.desc("mean"), "R"))
+    own = Window.partitionBy(*KEYS).orderBy("refresh_date")
+    ranked = scored.join(groups.select(*month, "R", rank.alias("rank")), [*month, "R"]).withColumn("before", F.lag("rank").over(own))
+    name = lambda c: F.get(F.array(*map(F.lit, settings.segment_names)), F.col(c) - 1)
+    move = (F.when(F.col("before").isNull(), "new").when(F.col("rank") < F.col("before"), "improved")
+            .when(F.col("rank") > F.col("before"), "lapsed").otherwise("unchanged"))
+    return ranked.select(*month, *KEYS, name("rank").alias("segment"), name("before").alias("previous_segment"), move.alias("move"))

@@ -110,7 +110,7 @@ def company_share(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     g = _rounded(g, settings)
     city = Window.partitionBy(*WK, "province", "city")
     g = g.withColumn("_city_amt", M.millions_2(F.sum("_amount").over(city).cast(TOTAL)))
-    g = with_quartile_bin(g.withColumn("amount_million", M.dbl("_amt")), "amount_million", WK, "size_category")
+    g = with_quartile_bin(g.withColumn("amount_million", M.dbl("_amt")), "amount_million", WK, "size_category", ranged=True)
     return g.select(
         *WK, "province", "city", "company", M.dbl("_qty").alias("qty_mc"), "amount_million",
         M.percent_2("_amt", "_city_amt").alias("company_percentage"),

@@ -30,12 +30,14 @@ class ChartWindow:
     start: dt.date
 
 
+def is_excluded(settings: Settings = DEFAULT) -> Column:
+    """Whether a line is of an in-house account, by exact, case-sensitive name; null names are of none."""
+    return F.coalesce(F.col("customer_name").isin(list(settings.excluded_accounts)), F.lit(False))
+
+
 def exclude_accounts(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Drop the in-house account by exact, case-sensitive name; null names stay."""
-    names = list(settings.excluded_accounts)
-    if not names:
-        return lines
-    return lines.where(F.coalesce(~F.col("customer_name").isin(names), F.lit(True)))
+    """Drop the in-house account's lines."""
+    return lines.where(~is_excluded(settings))
 
 
 def channel_anchors(lines: DataFrame) -> dict[str, dt.date]:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from niaga.config import DEFAULT
 from niaga.functions import measures as M
-from niaga.operators import clustering, customers, dimensions, documents, quality, reports, rfm, rollups, series, windows
+from niaga.operators import (clustering, customers, dimensions, documents, insights, quality, report_checks, reports, rfm, rollups,
+                             series, windows)
 from niaga.plans import dashboards as dashboards_plan
 from niaga.plans import loads
 from niaga.session import fresh_folder, reliable_checkpoint
@@ -500,14 +501,82 @@ def ingest_inbox(spark, tables_dir):
     return inbox_stream.accepted_files(spark, f"{base}/accepted")
 
 
-def stream_monthly_revenue(spark, tables_dir):
+def stream_monthly_revenue(spark, tables_dir, lateness_days: int | None = None):
     base = fresh_folder(spark, "monthly")
     q = revenue_stream.stream_monthly_revenue(
         revenue_stream.sales_stream(spark, Tables(spark, tables_dir).path("invoice_lines")),
-        f"{base}/result", f"{base}/checkpoint")
+        f"{base}/result", f"{base}/checkpoint", lateness_days=lateness_days)
     q.awaitTermination()
     return revenue_stream.monthly_revenue(spark, f"{base}/result")
 
 
 def clean_sales_history(spark, tables_dir):
     return quality.clean_sales_history(Tables(spark, tables_dir).invoice_lines)
+
+
+def stream_monthly_revenue_watermarked(spark, tables_dir):
+    """The monthly revenue without lines that were loaded over 31 days after their month's end."""
+    return stream_monthly_revenue(spark, tables_dir, lateness_days=31)
+
+
+# ---- histories and questions to the sales history ------------------------------------------------------------
+
+def customer_history(spark, tables_dir):
+    return customers.customer_history(Tables(spark, tables_dir).customer_snapshots)
+
+
+def segment_transitions(spark, tables_dir):
+    return rfm.segment_transitions(Tables(spark, tables_dir).invoice_lines)
+
+
+def revenue_change(spark, tables_dir):
+    return insights.revenue_change(Tables(spark, tables_dir).invoice_lines)
+
+
+def overdue_customers(spark, tables_dir):
+    return insights.overdue_customers(Tables(spark, tables_dir).invoice_lines)
+
+
+def series_launches(spark, tables_dir):
+    return insights.series_launches(Tables(spark, tables_dir).invoice_lines)
+
+
+def forecast_product_sales(spark, tables_dir):
+    return insights.forecast_product_sales(Tables(spark, tables_dir).invoice_lines)
+
+
+def reconcile_reports(spark, tables_dir):
+    return report_checks.reconcile_reports(_direct_cells(spark, tables_dir))
+
+
+def resent_reports(spark, tables_dir):
+    direct = reports.unpivot_direct_report(_direct_cells(spark, tables_dir)).withColumn("channel", F.lit("direct"))
+    chain = reports.unpivot_chain_report(_chain_cells(spark, tables_dir)).withColumn("channel", F.lit("chain"))
+    return report_checks.resent_reports(direct.unionByName(chain, allowMissingColumns=True), Tables(spark, tables_dir).invoice_lines)
+
+
+# ---- changes of a stored sales table --------------------------------------------------------------------------
+
+def _filled_store(spark, tables_dir):
+    t, store = Tables(spark, tables_dir), _new_store(spark)
+    store.seed(sales=t.invoice_lines, customers=t.customer_snapshots)
+    return t, store
+
+
+def backfill_sales_locations(spark, tables_dir, as_of: dt.date = RUN_DATE):
+    """Repairs stored lines without a known city from the uploaded master, in a copy of the sales table; returns these lines."""
+    t, store = _filled_store(spark, tables_dir)
+    master = store.stage(customers.build_customer_master(t.sheet_cells, t.inbox_files, t.customer_snapshots, t.gazetteer, as_of), "master")
+    return loads.backfill_sales_locations(store, master).select(
+        "channel", "customer_id", "customer_name", "invoice_date", "sku", "series_num", "qty_packs", "amount", "system_date",
+        "source_file", "source_row", "city", "province", "shop_type", "customer_address", "latitude", "longitude")
+
+
+def update_sales_summary(spark, tables_dir, as_of: dt.date = RUN_DATE):
+    """Loads the waiting reports into a copy of the sales table; returns the weekly sums that this changes, before and after."""
+    t, store = _filled_store(spark, tables_dir)
+    before, current = store.pieces(), _current(spark, tables_dir)
+    batch = loads.direct_report_lines(t.sheet_cells, t.inbox_files, current, as_of).unionByName(
+        loads.chain_report_lines(t.sheet_cells, t.inbox_files, current, as_of), allowMissingColumns=True)
+    loads.store_reports(store, batch, current, as_of)
+    return store.changed_sums(before)

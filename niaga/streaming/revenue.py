@@ -2,7 +2,8 @@
 
 The streaming aggregation keeps exact decimal sums per (channel, year,
 month) in the state store; no watermark is set, so lines for long-closed
-months still update their month. State is one row per channel and month,
+months still update their month, unless a cut-off is given. A cut-off looks at a
+line's own dates only, so neither batches nor their order matter. State is one row per channel and month,
 so complete output mode stays small; each micro-batch overwrites the result
 table, which makes a replayed batch harmless. The checkpoint makes a
 restart resume where it stopped without counting a row twice.
@@ -26,6 +27,11 @@ def monthly_state(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
         M.sum_units("sku", "qty_packs", settings).alias("units_sum"))
 
 
+def loaded_in_time(days: int):
+    """Whether a line was loaded at most ``days`` days after the end of its invoice month."""
+    return F.col("system_date") <= F.date_add(F.last_day("invoice_date"), days)
+
+
 def finish_monthly(state: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     return state.select(
         "channel", "year", "month", F.col("lines").cast("bigint").alias("lines"),
@@ -39,8 +45,11 @@ def sales_stream(spark: SparkSession, path: str, files_per_batch: int | None = N
 
 
 def stream_monthly_revenue(lines_stream: DataFrame, result_path: str, checkpoint: str,
-                           settings: Settings = DEFAULT, trigger_once: bool = True):
-    """Start the running aggregate; returns the StreamingQuery."""
+                           settings: Settings = DEFAULT, trigger_once: bool = True, lateness_days: int | None = None):
+    """Start the running aggregate; returns the StreamingQuery. ``lateness_days`` leaves out lines that were loaded later
+    after their month's end; changing it needs a new checkpoint."""
+    if lateness_days is not None:
+        lines_stream = lines_stream.where(loaded_in_time(lateness_days))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(result_path)
