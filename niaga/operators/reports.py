@@ -277,3 +277,11 @@ def unpivot_chain_report(cells: DataFrame, settings: Settings = DEFAULT) -> Data
         "qty_packs", "amount", M.qty_mc("header", "qty_packs", settings).alias("qty_mc"),
         M.amount_million("amount").alias("amount_million"),
     )
+
+
+def report_lines(cells: DataFrame, inbox: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """The sales lines of all uploaded reports of both channels; chain lines have no customer id."""
+    direct = unpivot_direct_report(direct_report_cells(cells, inbox, settings), settings).withColumn("channel", F.lit("direct"))
+    chain = unpivot_chain_report(chain_report_cells(cells, inbox, settings), settings).withColumn("channel", F.lit("chain"))
+    return direct.unionByName(chain, allowMissingColumns=True).select(
+        "channel", "file_name", "row", "col", "invoice_date", "customer_id", "customer_name", "sku", "series_num", "qty_packs", "amount")

@@ -550,9 +550,8 @@ def reconcile_reports(spark, tables_dir):
 
 
 def resent_reports(spark, tables_dir):
-    direct = reports.unpivot_direct_report(_direct_cells(spark, tables_dir)).withColumn("channel", F.lit("direct"))
-    chain = reports.unpivot_chain_report(_chain_cells(spark, tables_dir)).withColumn("channel", F.lit("chain"))
-    return report_checks.resent_reports(direct.unionByName(chain, allowMissingColumns=True), Tables(spark, tables_dir).invoice_lines)
+    t = Tables(spark, tables_dir)
+    return report_checks.resent_reports(reports.report_lines(t.sheet_cells, t.inbox_files), t.invoice_lines)
 
 
 # ---- changes of a stored sales table --------------------------------------------------------------------------

@@ -7,6 +7,8 @@ one row per non-empty cell: (file_name, sheet, row, col, value), with rows
 and columns 0-based and every value as text. Shared strings, inline
 strings, rich-text runs and numbers (as written in the file) are read. A
 number with a date format gives ``yyyy-MM-dd``, with the time if it has one.
+Sheets are parsed row by row and each row is freed after use, so a task holds
+a workbook's file and its shared strings, but no sheet.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ import sys
 import xml.etree.ElementTree as ET
 import zipfile
 from itertools import islice
+from typing import IO
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -46,9 +49,13 @@ def _col_index(letters: str) -> int:
     return n - 1
 
 
+def _tag(name: str) -> str:
+    return f"{{{_NS['m']}}}{name}"
+
+
 def _text(el) -> str:
     """Text of a string item: a plain <t>, or the concatenated <r><t> runs."""
-    return "".join(t.text or "" for t in el.iter(f"{{{_NS['m']}}}t"))
+    return "".join(t.text or "" for t in el.iter(_tag("t")))
 
 
 def _date_styles(styles: ET.Element) -> set[int]:
@@ -69,26 +76,36 @@ def _date_text(number: str, first_day: dt.datetime) -> str:
     return when.strftime("%Y-%m-%d" if when.time() == dt.time() else "%Y-%m-%d %H:%M:%S")
 
 
-def _placed_cells(sheet: ET.Element):
+def _placed_cells(sheet: IO[bytes]):
     """(row, col, cell) with 0-based places; a row or cell without a reference follows the one before."""
-    row = -1
-    for r in sheet.iter(f"{{{_NS['m']}}}row"):
-        row = int(r.get("r", row + 2)) - 1
-        col = -1
-        for c in r.findall("m:c", _NS):
-            m = _REF.match(c.get("r", ""))
-            col = _col_index(m.group(1)) if m else col + 1
-            yield row, col, c
+    row, rows = -1, None
+    for event, el in ET.iterparse(sheet, ("start", "end")):
+        if event == "start":
+            rows = el if el.tag == _tag("sheetData") else rows
+        elif el.tag == _tag("row"):
+            row = int(el.get("r", row + 2)) - 1
+            col = -1
+            for c in el.findall("m:c", _NS):
+                m = _REF.match(c.get("r", ""))
+                col = _col_index(m.group(1)) if m else col + 1
+                yield row, col, c
+            rows.clear()
+
+
+def _shared_strings(part: IO[bytes]) -> list[str]:
+    texts = []
+    for _, el in ET.iterparse(part):
+        if el.tag == _tag("si"):
+            texts.append(_text(el))
+            el.clear()
+    return texts
 
 
 def workbook_cells(name: str, data: bytes):
     """Yield (file_name, sheet, row, col, value) for every non-empty cell."""
     with zipfile.ZipFile(io.BytesIO(data)) as z:
         names = set(z.namelist())
-        shared = []
-        if "xl/sharedStrings.xml" in names:
-            root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in root.findall("m:si", _NS)]
+        shared = _shared_strings(z.open("xl/sharedStrings.xml")) if "xl/sharedStrings.xml" in names else []
         rels = {}
         if "xl/_rels/workbook.xml.rels" in names:
             for r in ET.fromstring(z.read("xl/_rels/workbook.xml.rels")).findall("rel:Relationship", _NS):
@@ -103,8 +120,7 @@ def workbook_cells(name: str, data: bytes):
             path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
             if path not in names:
                 continue
-            ws = ET.fromstring(z.read(path))
-            for row, col, c in _placed_cells(ws):
+            for row, col, c in _placed_cells(z.open(path)):
                 kind = c.get("t")
                 if kind == "inlineStr":
                     is_el = c.find("m:is", _NS)

@@ -2,6 +2,7 @@
 
 import io
 import os
+import tracemalloc
 import zipfile
 
 from niaga.operators import reports
@@ -50,3 +51,13 @@ def test_report_with_date_cells_loads_with_invoice_dates(spark):
         f.write(made_up_workbook(rows))
     line, = reports.unpivot_direct_report(read_workbook_cells(spark, folder)).collect()
     assert str(line.invoice_date) == "2020-01-06" and line.customer_id == "101"
+
+
+def test_a_long_sheet_needs_little_memory():
+    """Made-up rows; a tree of them would take over 100 MB."""
+    data = made_up_workbook("<row><c><v>1</v></c><c><v>2</v></c></row>" * 150_000)
+    tracemalloc.start()
+    cells = sum(1 for _ in workbook_cells("a.xlsx", data))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert cells == 300_000 and peak < 5 << 20
