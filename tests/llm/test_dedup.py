@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from niaga.llm import byte_repeats, line_dedup, simhash_index
@@ -34,12 +35,47 @@ def test_only_ascii_letters_lose_their_case(spark):
     assert [k[0] for k in keys] == ["abc É", "abc é", " abc"]
 
 
-def test_runs_are_merged_by_level(spark):
-    runs = line_dedup.LineRuns(spark, fanout=2)
-    for doc_id in range(5):
-        runs.add(spark.createDataFrame([(doc_id, 1, 1), (doc_id, doc_id, 9)], "doc_id long, hash_1 long, hash_2 long"))
+def test_runs_are_merged_by_level_and_hold_each_line_once(spark):
+    runs, added = line_dedup.LineRuns(spark, fanout=2), []
+    for doc_id in range(5, 0, -1):
+        batch = spark.createDataFrame([(doc_id, 1, 1), (doc_id, doc_id, 9), (doc_id - 1, doc_id, 9)], "doc_id long, hash_1 long, hash_2 long")
+        added.append(sorted(tuple(r) for r in runs.add(batch).collect()))
     assert [len(level) for level in runs.levels] == [1, 0, 1]
-    assert [tuple(r) for r in runs.repeated(5).collect()] == [(1, 1, 4)]
+    assert added == [[(1, 1, 5), (5, 9, 5)], [(4, 9, 4)], [(3, 9, 3)], [(2, 9, 2)], [(1, 9, 1)]]
+
+
+def plain_line_dedup(texts, min_docs, min_chars):
+    key = lambda line: "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in line.strip(" \t\n\x0b\x0c\r"))
+    holders = {}
+    for i, text in enumerate(texts):
+        for line in (text or "").split("\n"):
+            if len(key(line)) >= min_chars:
+                holders.setdefault(key(line), set()).add(i)
+    goes = lambda i, line: len(holders.get(key(line), ())) >= min_docs and max(holders[key(line)]) != i
+    return {i: "\n".join(x for x in (t or "").split("\n") if not goes(i, x)) for i, t in enumerate(texts)}
+
+
+@pytest.mark.parametrize("batches", [1, 4, 9])
+def test_line_dedup_equals_a_plain_version(documents, batches):
+    rng = random.Random(8)
+    lines = ["", "short", " Tab\tin it ", "ÉCOLE one", "école one", "Plain LINE", "plain line\x0b", "\xa0plain line", *(f"line number {i}" for i in range(12))]
+    texts = ["\n".join(rng.choices(lines, k=rng.randint(0, 9))) for _ in range(120)] + [None, ""]
+    rows = line_dedup.dedupe_lines(documents(texts), min_docs=3, min_chars=6, batches=batches).collect()
+    assert {r.doc_id: r.kept_text for r in rows} == plain_line_dedup(texts, 3, 6)
+    assert all(r.n_lines - r.n_dropped == r.kept_text.count("\n") + 1 or not r.kept_text for r in rows)
+
+
+def test_fingerprints_equal_a_plain_version(documents):
+    texts = [None, " \n", "one two", "One\ttwo three", "é É x y z " * 7, "a b c " * 9, prose(random.Random(9), 200)]
+
+    def plain(text):
+        words = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "").translate({ord(c): " " for c in "\t\n\x0b\x0c\r"}).split(" ")
+        words = [w for w in words if w]
+        hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + 3]).encode(), 42) for i in range(max(len(words) - 2, min(len(words), 1)))]
+        return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+    rows = simhash_index.near_duplicates(documents(texts)).collect()
+    assert {r.doc_id: r.print % (1 << 64) for r in rows} == {i: plain(t) for i, t in enumerate(texts)}
 
 
 def groups_of(prints, ids, max_bits):
