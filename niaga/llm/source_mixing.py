@@ -14,6 +14,7 @@ So the passes keep no state for documents, and a lost executor costs nothing but
 from __future__ import annotations
 
 import sys
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -117,6 +118,8 @@ def as_matrix(column: pa.Array, width: int) -> np.ndarray:
 def fit_rates(members: DataFrame, targets: np.ndarray, least: float, max_passes: int = 50, tolerance: float = 1e-3) -> list[np.ndarray]:
     """The steps that bring the domains' expected tokens within ``tolerance`` of the targets, or as near as they get.
 
+    If they are not met after ``max_passes``, a warning tells how much is missing.
+
     Each step is the gradient in the scale of the curvature of the documents that can still move.
     """
     width, steps = len(targets), []
@@ -140,6 +143,9 @@ def fit_rates(members: DataFrame, targets: np.ndarray, least: float, max_passes:
         if np.abs(missing).max() <= tolerance * max(targets.sum(), 1):
             break
         steps.append(np.linalg.lstsq(curvature + np.eye(width) * 1e-6 * max(np.trace(curvature), 1), missing, rcond=None)[0])
+    else:
+        share = np.abs(missing).max() / max(targets.sum(), 1)
+        warnings.warn(f"the mix misses its targets by up to {share:.1%} of all tokens after {max_passes} passes", stacklevel=2)
     return steps
 
 

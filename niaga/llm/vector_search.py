@@ -74,12 +74,11 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def usable_vectors(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    """(vec_id, key, vector): those without null or non-finite parts that are not zero, of the most common size."""
+    """(vec_id, key, vector): those without null or non-finite parts that are not zero."""
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     vectors = table.select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).cast("array<double>").alias("vector"))
     vectors = vectors.where(F.col("vec_id").isNotNull() & F.forall("vector", finite) & F.exists("vector", lambda x: x != 0))
-    size = vectors.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    return vectors.where(F.size("vector") == (size["size"] if size else 0)).select("vec_id", F.xxhash64("vector").alias("key"), "vector")
+    return vectors.select("vec_id", F.xxhash64("vector").alias("key"), "vector")
 
 
 def search_cells(stored: DataFrame, queries: DataFrame, keep: int) -> DataFrame:
@@ -122,13 +121,15 @@ def nearest(table: DataFrame, is_query: str, n_nearest: int = 20, id_column: str
     """(query_id, rank, vec_id, score): for each row that meets ``is_query``, the nearest other rows.
 
     Nearest means the largest inner product; ties go to the smaller id. Vectors that are null, zero
-    or hold null or non-finite parts take no part, nor do those of another size than most. Repeated
+    or hold null or non-finite parts take no part. If the others differ in size, that is an error. Repeated
     ids are kept apart only by their vectors. The defaults suit vectors without clusters, which need
     a wide search; with clusters, more ``directions`` make buckets smaller and the search shorter.
     """
     vectors = reliable_checkpoint(usable_vectors(table, id_column, vector_column).distinct())
-    shape = vectors.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vector")).alias("size"),
+    shape = vectors.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vector")).alias("size"), F.min(F.size("vector")).alias("least"),
                         F.max(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)).alias("longest")).first()
+    if shape["size"] != shape["least"]:
+        raise ValueError(f"vectors must have one size, but have {shape['least']} to {shape['size']} parts")
     hashes = Hashes(shape["size"] or 1, float(np.sqrt(shape["longest"] or 1)), tables, directions, width, probes)
     # Of equal vectors, the lowest ids are all that any query can need: its own may be one of them.
     rank = F.row_number().over(Window.partitionBy("key").orderBy("vec_id"))

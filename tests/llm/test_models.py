@@ -50,10 +50,12 @@ def test_large_cells_are_searched_in_parts(spark, monkeypatch):
 
 
 def test_search_skips_unusable_vectors(spark):
-    rows = [(0, [1.0, 0.0]), (1, [0.0, 0.0]), (2, None), (3, [float("nan"), 1.0]), (4, [1.0, None]), (5, [2.0, 0.0]), (6, [1.0]), (None, [1.0, 1.0])]
+    rows = [(0, [1.0, 0.0]), (1, [0.0, 0.0]), (2, None), (3, [float("nan"), 1.0]), (4, [1.0, None]), (5, [2.0, 0.0]), (None, [1.0, 1.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     assert [tuple(r) for r in vector_search.nearest(table, "vec_id % 20 = 0").collect()] == [(0, 1, 5, 2.0)]
     assert vector_search.nearest(table.limit(0), "vec_id % 20 = 0").count() == 0
+    with pytest.raises(ValueError, match="1 to 2 parts"):
+        vector_search.nearest(table.union(spark.createDataFrame([(6, [1.0])], table.schema)), "vec_id % 20 = 0")
 
 
 @needs_ranks
@@ -98,6 +100,13 @@ def test_mix_meets_the_targets(spark):
     assert mixed.where("lang = 'b'").count() > 20
 
 
+def test_a_missed_target_is_reported(spark):
+    """One document must stay at least once, so its domain cannot shrink to the target."""
+    members = spark.createDataFrame([([1.0, 0.0], 100), ([0.0, 1.0], 100)], "membership array<double>, tokens long")
+    with pytest.warns(UserWarning, match="misses its targets by up to 25.0%"):
+        source_mixing.fit_rates(members, np.array([50.0, 150.0]), least=1.0, max_passes=2)
+
+
 def test_rare_domains_take_part_at_any_size(spark):
     texts = mixed_texts(random.Random(6))
     rare = [(words.translate(str.maketrans("vwxyz", "mnopq")), "c") for words, _ in texts[90:92]]
