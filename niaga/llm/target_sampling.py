@@ -32,7 +32,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
 LONGEST_RUN = 3
 #: Words in a batch, and so in a task's table at a time. Longer texts are cut, each part with the words before it.
-BATCH_WORDS = 200_000
+BATCH_WORDS = 20_000
 
 
 @dataclass
@@ -61,14 +61,52 @@ class WordRuns:
             runs.append((begins[first], ends[first + n - 1], number[part[first]]))
         return cls(data, *map(np.concatenate, zip(*runs)))
 
+    def bytes_of(self, at: np.ndarray) -> Iterator[bytes]:
+        data = self.data.tobytes()
+        return (data[a:b] for a, b in zip(self.start[at].tolist(), self.end[at].tolist()))
+
+
+def words_from(data: np.ndarray, kind: type) -> np.ndarray:
+    """The whole number that starts at each byte; zeros follow the last one."""
+    width = np.dtype(kind).itemsize
+    return np.ndarray(len(data), kind, np.concatenate((data, np.zeros(width, np.uint8))), strides=(1,))
+
+
+def run_keys(runs: WordRuns) -> np.ndarray:
+    """The XXH64 hash of each run (seed 0), taken for all runs together."""
+    p1, p2, p3, p4, p5 = (np.uint64(p) for p in (11400714785074694791, 14029467366897019727, 1609587929392839161,
+                                                 9650029242287828579, 2870177450012600261))
+    turn = lambda x, bits: (x << np.uint64(bits)) | (x >> np.uint64(64 - bits))
+    order = np.argsort(np.minimum(runs.end - runs.start, 32).astype(np.uint8), kind="stable")
+    start, size = runs.start[order], (runs.end - runs.start)[order]
+    # From 32 bytes on the hash starts otherwise; such runs are rare enough to go one by one.
+    short = np.searchsorted(size, 32)
+    order, long_ = order[:short], order[short:]
+    start, size = start[:short], size[:short]
+    h, eights, fours = p5 + size.astype(np.uint64), words_from(runs.data, np.uint64), words_from(runs.data, np.uint32)
+    for lane in range(0, 24, 8):
+        k = np.searchsorted(size, lane + 8)
+        h[k:] = turn(h[k:] ^ turn(eights[start[k:] + lane] * p2, 31) * p1, 27) * p1 + p4
+    at = size & ~7
+    k = np.flatnonzero(size & 4)
+    h[k] = turn(h[k] ^ fours[start[k] + at[k]] * p1, 23) * p2 + p3
+    at = size & ~3
+    for byte in range(3):
+        k = np.flatnonzero((size & 3) > byte)
+        h[k] = turn(h[k] ^ runs.data[start[k] + at[k] + byte] * p5, 11) * p1
+    h = (h ^ (h >> np.uint64(33))) * p2
+    h = (h ^ (h >> np.uint64(29))) * p3
+    keys = np.empty(len(runs.start), np.uint64)
+    keys[order] = h ^ (h >> np.uint64(32))
+    keys[long_] = [xxhash.xxh64_intdigest(run) for run in runs.bytes_of(long_)]
+    return keys
+
 
 def equal_bytes(data: np.ndarray, a: np.ndarray, b: np.ndarray, size: np.ndarray) -> np.ndarray:
     """Whether the ``size`` bytes from ``a`` and from ``b`` are equal, for each pair."""
-    padded = np.concatenate((data, np.zeros(8, np.uint8)))
-    eights = np.lib.stride_tricks.as_strided(padded, (len(data) + 1, 8), (1, 1))
-    same, left, at = np.ones(len(a), bool), np.arange(len(a)), 0
+    eights, same, left, at = words_from(data, np.uint64), np.ones(len(a), bool), np.arange(len(a)), 0
     while len(left):
-        differ = eights[a[left] + at].view(np.uint64).ravel() ^ eights[b[left] + at].view(np.uint64).ravel()
+        differ = eights[a[left] + at] ^ eights[b[left] + at]
         unused = np.maximum(at + 8 - size[left], 0).astype(np.uint64) * np.uint64(8)
         same[left] &= (differ << unused) == 0
         at += 8
@@ -83,9 +121,9 @@ class RunTable:
     another key, or with the same key and other bytes. All runs of the batch take each step together.
     """
 
-    def __init__(self, runs: WordRuns, buckets: int, hash_of=xxhash.xxh64_intdigest):
-        data, size = runs.data.tobytes(), runs.end - runs.start
-        keys = np.fromiter((hash_of(data[a:b]) for a, b in zip(runs.start.tolist(), runs.end.tolist())), np.uint64, len(size))
+    def __init__(self, runs: WordRuns, buckets: int, hash_of=run_keys):
+        size = runs.end - runs.start
+        keys = hash_of(runs)
         mask = (1 << (2 * len(size)).bit_length()) - 1
         holder = np.full(mask + 1, -1)
         #: For each run, the number of its slot.
@@ -104,8 +142,7 @@ class RunTable:
         self.count = np.bincount(self.slot, minlength=mask + 1)
         used = np.flatnonzero(self.count)
         self.bucket = np.zeros(mask + 1, np.int64)
-        first = holder[used]
-        self.bucket[used] = [zlib.crc32(data[a:b]) % buckets for a, b in zip(runs.start[first].tolist(), runs.end[first].tolist())]
+        self.bucket[used] = np.array([zlib.crc32(run) for run in runs.bytes_of(holder[used])], np.int64) % buckets
 
 
 def word_batches(texts: pa.Array) -> Iterator[list[tuple[int, list[bytes], int]]]:

@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from niaga.llm import target_sampling
@@ -49,9 +50,14 @@ def test_draw_equals_a_plain_version(spark, documents, monkeypatch, batch_words)
     assert found == plain_draw(texts, target, 30, 20, 50) and len(rows) == len(texts)
 
 
+def test_keys_are_hashes_of_the_bytes():
+    runs = target_sampling.WordRuns.of([(0, ["é".encode() * (n // 2) + b"x" * (n % 2) for n in range(1, 40)], 0), (1, [b"x"] * 4, 2)])
+    assert target_sampling.run_keys(runs).tolist() == [xxhash.xxh64_intdigest(r) for r in runs.bytes_of(np.arange(len(runs.start)))]
+
+
 def test_runs_with_equal_keys_stay_apart():
     runs = target_sampling.WordRuns.of([(0, [b"a", b"b", b"a", b"b", b"longerthaneight", b"longerthaneighT"], 0)])
-    table = target_sampling.RunTable(runs, 1 << 32, hash_of=lambda run: len(run) % 2)
+    table = target_sampling.RunTable(runs, 1 << 32, hash_of=lambda r: (r.end - r.start).astype(np.uint64) % 2)
     each = Counter(bytes(runs.data[a:b]) for a, b in zip(runs.start, runs.end))
     assert sorted(table.count[table.count > 0]) == sorted(each.values())
     assert len(np.unique(table.slot)) == len(each)
