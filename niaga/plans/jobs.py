@@ -16,6 +16,7 @@ from niaga.config import DEFAULT
 from niaga.functions import measures as M
 from niaga.operators import (clustering, customers, dimensions, documents, insights, quality, report_checks, reports, rfm, rollups,
                              series, windows)
+from niaga.plans import charts
 from niaga.plans import dashboards as dashboards_plan
 from niaga.plans import loads
 from niaga.session import fresh_folder, reliable_checkpoint
@@ -484,6 +485,14 @@ def rfm_dashboard(spark, tables_dir, process_date: dt.date = RUN_DATE):
     return dashboards_plan.rfm_dashboard(Tables(spark, tables_dir).invoice_lines, process_date)
 
 
+def sales_chart_documents(spark, tables_dir, process_date: dt.date = RUN_DATE):
+    """Stores the sales charts as JSON in a new store; returns their datasets."""
+    store = _new_store(spark)
+    drawn = store.stage(charts.sales_charts(_chart_sums(spark, tables_dir), Tables(spark, tables_dir).invoice_lines), "charts")
+    charts.store_charts(store, drawn, process_date)
+    return drawn
+
+
 def records_to_json(spark, tables_dir):
     shares = rollups.province_share(_chart_lines(spark, tables_dir))
     return documents.records_to_json(
