@@ -10,7 +10,8 @@ of the text. Only suffixes that share ``length`` bytes matter here, so it is bui
    buckets, and one bucket at a time is sorted; in it, the first suffix of each ``length`` bytes
    stays and the later ones are repeats.
 
-Fingerprints stand for the bytes, as it matters which strings are equal, not which is smaller. A
+Fingerprints stand for the bytes, as it matters which strings are equal, not which is smaller. Those
+that decide have two independent numbers, of which at least 80 bits and the bucket are compared. A
 chunk sends each fingerprint once and gets back one bit for each, in the same order. So neither
 positions nor texts travel, and a passage that is in every document costs one entry for each chunk.
 """
@@ -36,20 +37,36 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: A difference cover of period 57: every shift from 0 to 56 is the difference of two members.
 PERIOD, COVER = 57, (0, 1, 3, 13, 32, 36, 43, 52)
-#: Bytes sent of a fingerprint, beside what its bucket tells. Samples only propose, suffixes decide.
-SAMPLE_WIDTH, SUFFIX_WIDTH = 5, 8
+#: Which bytes of a fingerprint are sent; its bucket tells the first number's highest bits. Samples only
+#: propose, so few bytes of one number do. Suffixes decide: the second number and two bytes of the first.
+SAMPLE_BYTES, SUFFIX_BYTES = [0, 1, 2, 3, 4], [8, 9, 10, 11, 12, 13, 14, 15, 0, 1]
+#: An odd factor for each number of a fingerprint.
+FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+#: About how much text a partition holds.
+PARTITION_BYTES = 64 << 20
 FIRST_ID = -(1 << 63)
 
 
-def fingerprints(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit fingerprint of the ``length`` (8 or more) bytes from each offset."""
+def fingerprints(data: np.ndarray, at: np.ndarray, length: int, numbers: int) -> np.ndarray:
+    """``numbers`` 64-bit fingerprints, one a row, of the ``length`` (8 or more) bytes from each offset."""
     eights = np.lib.stride_tricks.as_strided(data, (max(len(data) - 7, 0), 8), (1, 1))
-    out = np.full(len(at), length, np.uint64)
+    out = np.full((numbers, len(at)), length, np.uint64)
     for step in [*range(0, length - 8, 8), length - 8]:
-        out = (out ^ eights[at + step].view(np.uint64).ravel()) * np.uint64(0x9E3779B97F4A7C15)
-        out ^= out >> np.uint64(29)
+        read = eights[at + step].view(np.uint64).ravel()
+        for row, factor in zip(out, FACTORS):
+            row ^= read
+            row *= np.uint64(factor)
+            row ^= row >> np.uint64(29)
     out *= np.uint64(0xBF58476D1CE4E5B9)
-    return out ^ (out >> np.uint64(32))
+    out ^= out >> np.uint64(32)
+    return out
+
+
+def as_numbers(columns: np.ndarray, kind: type) -> np.ndarray:
+    """The bytes of each row as one number."""
+    wide = np.zeros((len(columns), np.dtype(kind).itemsize), np.uint8)
+    wide[:, :columns.shape[1]] = columns
+    return wide.view(kind).ravel()
 
 
 @dataclass
@@ -100,8 +117,17 @@ class Distinct:
     count: np.ndarray
 
     @classmethod
-    def of(cls, chunk: Chunk, at: np.ndarray, length: int) -> Distinct:
-        return cls(*np.unique(fingerprints(chunk.data, at, length), return_index=True, return_inverse=True, return_counts=True))
+    def of(cls, chunk: Chunk, at: np.ndarray, length: int, numbers: int) -> Distinct:
+        prints = fingerprints(chunk.data, at, length, numbers)
+        order = np.argsort(prints[0], kind="stable")
+        changes = np.diff(prints[:, order]) != 0
+        if (changes.any(0) != changes[0]).any():  # different strings share the first number
+            order = np.lexsort(prints[::-1])
+            changes = np.diff(prints[:, order]) != 0
+        new = np.concatenate((np.ones(min(len(at), 1), bool), changes.any(0)))
+        place = np.empty(len(at), np.int64)
+        place[order] = np.cumsum(new) - 1
+        return cls(prints[:, order[new]], order[new], place, np.diff(np.flatnonzero(np.append(new, True))))
 
 
 def read_bits(replies: pa.Scalar) -> np.ndarray:
@@ -110,8 +136,8 @@ def read_bits(replies: pa.Scalar) -> np.ndarray:
     return np.concatenate(parts).astype(bool) if parts else np.empty(0, bool)
 
 
-def write_chunks(texts: DataFrame, chunk_bytes: int, buckets: int) -> DataFrame:
-    """Packs texts into a stored table, bucketed by chunk so that replies reach it without moving it."""
+def write_chunks(texts: DataFrame, chunk_bytes: int, partitions: int) -> DataFrame:
+    """Packs texts into stored files, bucketed by chunk so that replies reach them without moving them."""
     schema = pa.schema([("data", pa.binary()), ("ends", pa.list_(pa.int64())), ("doc_ids", pa.list_(pa.int64())),
                         ("text_keys", pa.list_(pa.int64()))])
 
@@ -137,9 +163,11 @@ def write_chunks(texts: DataFrame, chunk_bytes: int, buckets: int) -> DataFrame:
     (texts.withColumn("doc_id", F.col("doc_id").cast("long"))
      .mapInArrow(pack, "data binary, ends array<long>, doc_ids array<long>, text_keys array<long>")
      .withColumn("chunk", F.monotonically_increasing_id())
-     .write.bucketBy(buckets, "chunk").option("compression", "zstd").option("path", fresh_folder(spark, "text-chunks"))
+     .write.bucketBy(partitions, "chunk").option("compression", "zstd").option("path", fresh_folder(spark, "text-chunks"))
      .format("parquet").saveAsTable(name))
-    return spark.table(name)
+    chunks = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # Only the catalog's entry goes; the files have a path of their own.
+    return chunks
 
 
 def copies_by_chunk(chunks: DataFrame) -> DataFrame:
@@ -154,12 +182,12 @@ def copies_by_chunk(chunks: DataFrame) -> DataFrame:
             .agg(F.collect_list("at").alias("copies")))
 
 
-def ask(chunks: DataFrame, distinct: Callable, buckets: int, width: int, earlier: bool) -> DataFrame:
+def ask(chunks: DataFrame, distinct: Callable, buckets: int, partitions: int, sent: list[int], earlier: bool) -> DataFrame:
     """(chunk, replies): a bit for each distinct fingerprint of a chunk, by bucket.
 
     ``distinct(batch, row)`` gives a chunk and its fingerprints with their offsets. With ``earlier``
     the bit says that a document with a smaller id has the fingerprint, else that another chunk has it.
-    Buckets are ranges of fingerprints, and within one the lowest ``width`` bytes tell them apart.
+    Buckets are ranges of fingerprints, and within one the bytes ``sent`` tell them apart.
     """
     edges = np.array([(b << 64) // buckets for b in range(1, buckets)], np.uint64)
 
@@ -167,15 +195,15 @@ def ask(chunks: DataFrame, distinct: Callable, buckets: int, width: int, earlier
         for batch in batches:
             for row in range(batch.num_rows):
                 chunk, at, found = distinct(batch, row)
-                low = found.values.view(np.uint8).reshape(-1, 8)[:, :width]
+                cells = np.ascontiguousarray(found.values.T).view(np.uint8)[:, sent]
                 owner = np.searchsorted(chunk.ends, at[found.first], side="right") if earlier else None
                 ids = np.array([FIRST_ID if i is None else i for i in batch["doc_ids"][row].as_py()], np.int64)
-                cuts = np.concatenate(([0], np.searchsorted(found.values, edges), [len(found.values)]))
+                cuts = np.concatenate(([0], np.searchsorted(found.values[0], edges), [len(found.first)]))
                 rows = []
                 for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])):
                     if i < j:
                         docs, of = np.unique(owner[i:j], return_inverse=True) if earlier else (np.empty(0, int), None)
-                        rows.append({"chunk": batch["chunk"][row].as_py(), "bucket": b, "cell": low[i:j].tobytes(), "docs": ids[docs],
+                        rows.append({"chunk": batch["chunk"][row].as_py(), "bucket": b, "cell": cells[i:j].tobytes(), "docs": ids[docs],
                                      "owners": of.astype(np.uint16 if len(docs) < 1 << 16 else np.uint32).tobytes() if earlier else b""})
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows, sent_schema)
@@ -185,18 +213,17 @@ def ask(chunks: DataFrame, distinct: Callable, buckets: int, width: int, earlier
 
     def answer(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by("chunk")
-        cells = [np.frombuffer(c.as_buffer(), np.uint8).reshape(-1, width) for c in table["cell"]]
+        cells = [np.frombuffer(c.as_buffer(), np.uint8).reshape(-1, len(sent)) for c in table["cell"]]
         sizes = np.array([len(c) for c in cells])
-        wide = np.zeros((sizes.sum(), 8), np.uint8)
-        wide[:, :width] = np.concatenate(cells)
-        values = wide.view(np.uint64).ravel()
+        cells = np.concatenate(cells)
+        values, rest = as_numbers(cells[:, :8], np.uint64), as_numbers(cells[:, 8:], np.uint16)
         if earlier:
             ids = np.concatenate([d.values.to_numpy()[np.frombuffer(o.as_buffer(), np.uint16 if len(d) < 1 << 16 else np.uint32)]
                                   for d, o in zip(table["docs"], table["owners"])])
-            order = np.lexsort((ids, values))
+            order = np.lexsort((ids, rest, values))
         else:
             order = np.argsort(values, kind="stable")
-        same = values[order][1:] == values[order][:-1]
+        same = (np.diff(values[order]) == 0) & (np.diff(rest[order]) == 0)
         repeat = np.zeros(len(values), bool)
         repeat[order[1:][same]] = True
         if not earlier:
@@ -206,7 +233,7 @@ def ask(chunks: DataFrame, distinct: Callable, buckets: int, width: int, earlier
                          "bits": pa.array(bits, pa.binary())})
 
     replies = (chunks.mapInArrow(send, "chunk long, bucket int, cell binary, docs array<long>, owners binary")
-               .groupBy("bucket").applyInArrow(answer, "chunk long, bucket int, size int, bits binary"))
+               .repartition(partitions, "bucket").groupBy("bucket").applyInArrow(answer, "chunk long, bucket int, size int, bits binary"))
     return replies.groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("bucket", "size", "bits"))).alias("replies"))
 
 
@@ -221,21 +248,21 @@ def remove_repeats(docs: DataFrame, length: int = 100, chunk_bytes: int = 4 << 2
     ``bucket_bytes`` of text. For hundreds of terabytes raise both, as chunks times buckets rows travel.
     """
     spark, sample = docs.sparkSession, length - PERIOD + 1
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    chunks = write_chunks(keyed_texts(docs).drop("row"), chunk_bytes, partitions)
-    text_bytes = chunks.agg(F.sum(F.element_at("ends", -1))).first()[0] or 0
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-text_bytes // PARTITION_BYTES))
     buckets = max(partitions, -(-text_bytes // bucket_bytes))
+    chunks = write_chunks(keyed_texts(docs).drop("row"), chunk_bytes, partitions)
 
     def sampled(batch: pa.RecordBatch, row: int) -> tuple[Chunk, np.ndarray, Distinct]:
         chunk = Chunk.of(batch, row)
         at = chunk.samples(sample)
-        return chunk, at, Distinct.of(chunk, at, sample)
+        return chunk, at, Distinct.of(chunk, at, sample, 1)
 
     def tied(batch: pa.RecordBatch, row: int) -> tuple[Chunk, np.ndarray, Distinct]:
         chunk, at, found = sampled(batch, row)
         repeated = at[(read_bits(batch["sample_replies"][row]) | (found.count > 1))[found.place]]
         at = chunk.suffixes(length, repeated)
-        return chunk, at, Distinct.of(chunk, at, length)
+        return chunk, at, Distinct.of(chunk, at, length, 2)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -256,9 +283,9 @@ def remove_repeats(docs: DataFrame, length: int = 100, chunk_bytes: int = 4 << 2
                                                  ["doc_id", "text_key", "kept", "n_bytes", "n_removed", "n_spans"])
 
     chunks = chunks.join(reliable_checkpoint(copies_by_chunk(chunks)), "chunk", "left")
-    samples = reliable_checkpoint(ask(chunks, sampled, buckets, SAMPLE_WIDTH, earlier=False))
+    samples = reliable_checkpoint(ask(chunks, sampled, buckets, partitions, SAMPLE_BYTES, earlier=False))
     chunks = chunks.join(samples.withColumnRenamed("replies", "sample_replies"), "chunk", "left")
-    replies = reliable_checkpoint(ask(chunks, tied, buckets, SUFFIX_WIDTH, earlier=True))
+    replies = reliable_checkpoint(ask(chunks, tied, buckets, partitions, SUFFIX_BYTES, earlier=True))
     chunks = chunks.join(replies, "chunk", "left")
     return chunks.mapInArrow(remove, "doc_id long, text_key long, kept binary, n_bytes long, n_removed long, n_spans long")
 

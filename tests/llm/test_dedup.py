@@ -135,6 +135,21 @@ def test_repeated_bytes_go_wherever_they_start(documents, chunk_bytes):
     assert all(r.n_bytes == len(r.kept) + r.n_removed and (r.n_spans > 0) == (r.n_removed > 0) for r in rows)
 
 
+def test_strings_that_share_a_number_of_their_fingerprints_stay_apart(monkeypatch):
+    prints = np.array([[7, 5, 7, 7, 5], [1, 2, 3, 1, 2]], np.uint64)
+    monkeypatch.setattr(byte_repeats, "fingerprints", lambda *_: prints)
+    chunk = byte_repeats.Chunk(np.zeros(5, np.uint8), np.array([5]), np.zeros(1, bool))
+    found = byte_repeats.Distinct.of(chunk, np.arange(5), 100, 2)
+    assert found.values.T.tolist() == [[5, 2], [7, 1], [7, 3]]
+    assert (found.first.tolist(), found.place.tolist(), found.count.tolist()) == ([1, 0, 2], [1, 0, 2, 1, 0], [2, 2, 1])
+
+
+def test_no_table_stays_in_the_catalog(spark, documents):
+    before = len(spark.catalog.listTables())
+    assert byte_repeats.remove_repeats(documents(["one", "two"])).count() == 2
+    assert len(spark.catalog.listTables()) == before
+
+
 def test_cover_has_every_shift():
     assert {(a - b) % byte_repeats.PERIOD for a in byte_repeats.COVER for b in byte_repeats.COVER} == set(range(byte_repeats.PERIOD))
 
