@@ -11,7 +11,7 @@ of the text. Only suffixes that share ``length`` bytes matter here, so it is bui
    stays and the later ones are repeats.
 
 Fingerprints stand for the bytes, as it matters which strings are equal, not which is smaller. Those
-that decide have two independent numbers, of which at least 80 bits and the bucket are compared. A
+that decide have two independent numbers, of which 80 bits are compared. A
 chunk sends each fingerprint once and gets back one bit for each, in the same order. So neither
 positions nor texts travel, and a passage that is in every document costs one entry for each chunk.
 """
@@ -37,9 +37,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: A difference cover of period 57: every shift from 0 to 56 is the difference of two members.
 PERIOD, COVER = 57, (0, 1, 3, 13, 32, 36, 43, 52)
-#: Which bytes of a fingerprint are sent; its bucket tells the first number's highest bits. Samples only
-#: propose, so few bytes of one number do. Suffixes decide: the second number and two bytes of the first.
-SAMPLE_BYTES, SUFFIX_BYTES = [0, 1, 2, 3, 4], [8, 9, 10, 11, 12, 13, 14, 15, 0, 1]
+#: What travels of a fingerprint: how far its first number is from the one before it, 16 bits of its
+#: second number, and the document that has it, by its place in the chunk.
+ENTRY = np.dtype([("step", "<u8"), ("second", "<u2"), ("owner", "<u4")])
+#: Lowest bits that are left out of a sample's number. Samples only propose, so 52 bits do; suffixes decide.
+SAMPLE_SHIFT = 12
 #: An odd factor for each number of a fingerprint.
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 #: About how much text a partition holds.
@@ -62,11 +64,21 @@ def fingerprints(data: np.ndarray, at: np.ndarray, length: int, numbers: int) ->
     return out
 
 
-def as_numbers(columns: np.ndarray, kind: type) -> np.ndarray:
-    """The bytes of each row as one number."""
-    wide = np.zeros((len(columns), np.dtype(kind).itemsize), np.uint8)
-    wide[:, :columns.shape[1]] = columns
-    return wide.view(kind).ravel()
+def pack_entries(numbers: np.ndarray, seconds: np.ndarray | int, owners: np.ndarray | int) -> bytes:
+    """Sorted numbers with what belongs to them, compressed byte column by byte column.
+
+    Steps between sorted numbers are small, so their high bytes are all zero and take no room.
+    """
+    entries = np.empty(len(numbers), ENTRY)
+    entries["step"], entries["second"], entries["owner"] = np.diff(numbers, prepend=np.uint64(0)), seconds, owners
+    return pa.compress(entries.view(np.uint8).reshape(-1, ENTRY.itemsize).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpack_entries(packed: bytes, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What ``pack_entries`` got, for ``size`` entries."""
+    columns = np.frombuffer(pa.decompress(packed, size * ENTRY.itemsize, "zstd"), np.uint8).reshape(ENTRY.itemsize, size)
+    entries = np.ascontiguousarray(columns.T).view(ENTRY).ravel()
+    return np.cumsum(entries["step"], dtype=np.uint64), entries["second"], entries["owner"]
 
 
 @dataclass
@@ -182,12 +194,12 @@ def copies_by_chunk(chunks: DataFrame) -> DataFrame:
             .agg(F.collect_list("at").alias("copies")))
 
 
-def ask(chunks: DataFrame, distinct: Callable, buckets: int, partitions: int, sent: list[int], earlier: bool) -> DataFrame:
+def ask(chunks: DataFrame, distinct: Callable, buckets: int, partitions: int, earlier: bool) -> DataFrame:
     """(chunk, replies): a bit for each distinct fingerprint of a chunk, by bucket.
 
     ``distinct(batch, row)`` gives a chunk and its fingerprints with their offsets. With ``earlier``
-    the bit says that a document with a smaller id has the fingerprint, else that another chunk has it.
-    Buckets are ranges of fingerprints, and within one the bytes ``sent`` tell them apart.
+    the bit says that a document with a smaller id has the fingerprint, else that another chunk has a
+    number like its first one. Buckets are ranges of first numbers.
     """
     edges = np.array([(b << 64) // buckets for b in range(1, buckets)], np.uint64)
 
@@ -195,44 +207,46 @@ def ask(chunks: DataFrame, distinct: Callable, buckets: int, partitions: int, se
         for batch in batches:
             for row in range(batch.num_rows):
                 chunk, at, found = distinct(batch, row)
-                cells = np.ascontiguousarray(found.values.T).view(np.uint8)[:, sent]
-                owner = np.searchsorted(chunk.ends, at[found.first], side="right") if earlier else None
                 ids = np.array([FIRST_ID if i is None else i for i in batch["doc_ids"][row].as_py()], np.int64)
+                owner = np.searchsorted(chunk.ends, at[found.first], side="right") if earlier else None
                 cuts = np.concatenate(([0], np.searchsorted(found.values[0], edges), [len(found.first)]))
                 rows = []
                 for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])):
-                    if i < j:
-                        docs, of = np.unique(owner[i:j], return_inverse=True) if earlier else (np.empty(0, int), None)
-                        rows.append({"chunk": batch["chunk"][row].as_py(), "bucket": b, "cell": cells[i:j].tobytes(), "docs": ids[docs],
-                                     "owners": of.astype(np.uint16 if len(docs) < 1 << 16 else np.uint32).tobytes() if earlier else b""})
+                    if i == j:
+                        continue
+                    if earlier:
+                        docs, of = np.unique(owner[i:j], return_inverse=True)
+                        packed = pack_entries(found.values[0, i:j], found.values[1, i:j].astype(np.uint16), of)
+                    else:
+                        docs, packed = np.empty(0, int), pack_entries(found.values[0, i:j] >> np.uint64(SAMPLE_SHIFT), 0, 0)
+                    rows.append({"chunk": batch["chunk"][row].as_py(), "bucket": b, "size": j - i, "entries": packed,
+                                 "docs": ids[docs]})
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows, sent_schema)
 
-    sent_schema = pa.schema([("chunk", pa.int64()), ("bucket", pa.int32()), ("cell", pa.binary()),
-                             ("docs", pa.list_(pa.int64())), ("owners", pa.binary())])
+    sent_schema = pa.schema([("chunk", pa.int64()), ("bucket", pa.int32()), ("size", pa.int32()), ("entries", pa.binary()),
+                             ("docs", pa.list_(pa.int64()))])
 
     def answer(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by("chunk")
-        cells = [np.frombuffer(c.as_buffer(), np.uint8).reshape(-1, len(sent)) for c in table["cell"]]
-        sizes = np.array([len(c) for c in cells])
-        cells = np.concatenate(cells)
-        values, rest = as_numbers(cells[:, :8], np.uint64), as_numbers(cells[:, 8:], np.uint16)
+        sizes = table["size"].to_numpy()
+        parts = [unpack_entries(e.as_buffer(), n) for e, n in zip(table["entries"], sizes)]
+        values = np.concatenate([p[0] for p in parts])
+        order = np.argsort(values, kind="stable")
+        same = np.diff(values[order]) == 0
+        tied = order[np.append(same, False) | np.append(False, same)]
         if earlier:
-            ids = np.concatenate([d.values.to_numpy()[np.frombuffer(o.as_buffer(), np.uint16 if len(d) < 1 << 16 else np.uint32)]
-                                  for d, o in zip(table["docs"], table["owners"])])
-            order = np.lexsort((ids, rest, values))
-        else:
-            order = np.argsort(values, kind="stable")
-        same = (np.diff(values[order]) == 0) & (np.diff(rest[order]) == 0)
+            second = np.concatenate([p[1] for p in parts])[tied]
+            ids = np.concatenate([d.values.to_numpy()[p[2]] for d, p in zip(table["docs"], parts)])[tied]
+            order = np.lexsort((ids, second, values[tied]))
+            tied, second = tied[order], second[order]
+            tied = tied[1:][(np.diff(values[tied]) == 0) & (second[1:] == second[:-1])]
         repeat = np.zeros(len(values), bool)
-        repeat[order[1:][same]] = True
-        if not earlier:
-            repeat[order[:-1][same]] = True
+        repeat[tied] = True
         bits = [np.packbits(r).tobytes() for r in np.split(repeat, np.cumsum(sizes)[:-1])]
-        return pa.table({"chunk": table["chunk"], "bucket": table["bucket"], "size": pa.array(sizes, pa.int32()),
-                         "bits": pa.array(bits, pa.binary())})
+        return pa.table({"chunk": table["chunk"], "bucket": table["bucket"], "size": table["size"], "bits": pa.array(bits, pa.binary())})
 
-    replies = (chunks.mapInArrow(send, "chunk long, bucket int, cell binary, docs array<long>, owners binary")
+    replies = (chunks.mapInArrow(send, "chunk long, bucket int, size int, entries binary, docs array<long>")
                .repartition(partitions, "bucket").groupBy("bucket").applyInArrow(answer, "chunk long, bucket int, size int, bits binary"))
     return replies.groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("bucket", "size", "bits"))).alias("replies"))
 
@@ -283,9 +297,9 @@ def remove_repeats(docs: DataFrame, length: int = 100, chunk_bytes: int = 4 << 2
                                                  ["doc_id", "text_key", "kept", "n_bytes", "n_removed", "n_spans"])
 
     chunks = chunks.join(reliable_checkpoint(copies_by_chunk(chunks)), "chunk", "left")
-    samples = reliable_checkpoint(ask(chunks, sampled, buckets, partitions, SAMPLE_BYTES, earlier=False))
+    samples = reliable_checkpoint(ask(chunks, sampled, buckets, partitions, earlier=False))
     chunks = chunks.join(samples.withColumnRenamed("replies", "sample_replies"), "chunk", "left")
-    replies = reliable_checkpoint(ask(chunks, tied, buckets, partitions, SUFFIX_BYTES, earlier=True))
+    replies = reliable_checkpoint(ask(chunks, tied, buckets, partitions, earlier=True))
     chunks = chunks.join(replies, "chunk", "left")
     return chunks.mapInArrow(remove, "doc_id long, text_key long, kept binary, n_bytes long, n_removed long, n_spans long")
 

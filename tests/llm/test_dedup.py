@@ -144,6 +144,13 @@ def test_strings_that_share_a_number_of_their_fingerprints_stay_apart(monkeypatc
     assert (found.first.tolist(), found.place.tolist(), found.count.tolist()) == ([1, 0, 2], [1, 0, 2, 1, 0], [2, 2, 1])
 
 
+def test_packed_entries_come_back():
+    numbers = np.array([0, 0, 3, 1 << 40, (1 << 64) - 1], np.uint64)
+    seconds, owners = np.array([9, 65535, 0, 1, 2], np.uint16), np.array([0, 70000, 1, 1, 0])
+    got = byte_repeats.unpack_entries(byte_repeats.pack_entries(numbers, seconds, owners), 5)
+    assert [g.tolist() for g in got] == [numbers.tolist(), seconds.tolist(), owners.tolist()]
+
+
 def test_no_table_stays_in_the_catalog(spark, documents):
     before = len(spark.catalog.listTables())
     assert byte_repeats.remove_repeats(documents(["one", "two"])).count() == 2
