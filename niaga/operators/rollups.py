@@ -16,6 +16,7 @@ from niaga.config import DEFAULT, Settings
 from niaga.functions import measures as M
 from niaga.operators.binning import with_quartile_bin
 from niaga.operators.common import join_null_safe
+from niaga.session import reliable_checkpoint
 
 WK = ["channel", "dt_range"]
 FIRST_ORDER = ["invoice_date", "system_date", "source_file", "source_row"]
@@ -151,11 +152,11 @@ def main_products(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
 def _matrix(lines: DataFrame, axis: str, out: str, settings: Settings, by: list[str] | None = None) -> DataFrame:
     """Zero-filled product x axis revenue grid per window (and per ``by``).
 
-    Products and axis values are taken from the aggregated sums, so the lines
-    are read once."""
+    Products, axis values and cells all come from the sums, which are stored
+    so that the lines are read and added up once."""
     by = by or []
-    sums = (lines.groupBy(*WK, *by, "product", F.col(axis).alias(out))
-            .agg(M.sum_amount("amount").alias("_amount")))
+    sums = reliable_checkpoint(lines.groupBy(*WK, *by, "product", F.col(axis).alias(out))
+                               .agg(M.sum_amount("amount").alias("_amount")))
     products = main_products(sums, settings)
     axis_vals = sums.select(*WK, *by, out).distinct()
     grid = products.join(axis_vals, WK)

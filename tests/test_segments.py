@@ -92,6 +92,16 @@ def test_kmeans_finds_planted_clusters(spark):
     assert max(r.distance for r in rows) < 0.2
 
 
+def test_mixture_finds_planted_clusters(spark):
+    rng = np.random.default_rng(11)
+    centres = np.array([[5, 1e6, 30, 10], [2, 2e5, 90, 300], [60, 9e6, 5, 100], [30, 5e6, 200, 400]])
+    x = np.vstack([c + rng.normal(0, 1, (40, 4)) * [1, 5e4, 3, 5] for c in centres])
+    rows = clustering.cluster_gmm(_points(spark, x)).collect()
+    out = {r.customer_id: r.cluster for r in rows}
+    assert [len({out[str(g * 40 + i)] for i in range(40)}) for g in range(4)] == [1] * 4 and len(set(out.values())) == 4
+    assert all(0.9 < r.probability <= 1 for r in rows)
+
+
 def test_silhouette_exact_small(spark):
     x = np.array([[0, 0, 0, 0], [0, 0, 0, 1], [5, 5, 5, 5], [5, 5, 5, 6]], dtype=float)
     df = _points(spark, x).withColumn("cluster", F.when(F.col("customer_id").isin("0", "1"), "a").otherwise("b"))
