@@ -205,5 +205,16 @@ def test_backfill_repairs_each_line_once(spark):
     before = {p.attempt for p in store.pieces()}
     assert sorted(r.city for r in loads.backfill_sales_locations(store, master).collect()) == ["NEW", "NEW", "PLACE"]
     assert sorted(str(r.city) for r in store.sales().collect()) == ["CITY NA", "NEW", "NEW", "None", "OLD", "PLACE"]
-    assert {p.invoice_month for p in store.pieces() if p.attempt in before} == {"2021-04"} and {p.load for p in store.pieces()} == {"load"}
+    assert {p.invoice_month for p in store.pieces() if p.attempt in before} == {"2021-03", "2021-04"} and {p.load for p in store.pieces()} == {"load"}
     assert loads.backfill_sales_locations(store, master).count() == 0
+
+
+def test_backfill_leaves_files_of_located_lines_alone(spark):
+    """Made-up lines of one channel and month, of which only one has no known city."""
+    store, day = SalesStore(spark, fresh_folder(spark, "store-test")), dt.date(2021, 3, 1)
+    store.append_sales(made_up_lines(spark, [("direct", "a", day, day, "OLD")] * 3 + [("direct", "a", day, day, "CITY NA")]))
+    known = {r[0] for r in store.sales().where("city = 'OLD'").select(F.input_file_name()).collect()}
+    master = conform(spark.createDataFrame([("a", "A", "NEW", "NON_INDO")], "customer_id string, customer_name string, city string, indo_type string"), schemas.CUSTOMERS)
+    assert loads.backfill_sales_locations(store, master).count() == 1
+    assert {r[0] for r in store.sales().where("city = 'OLD'").select(F.input_file_name()).collect()} == known
+    assert sorted(r.city for r in store.sales().collect()) == ["NEW", "OLD", "OLD", "OLD"]
