@@ -22,17 +22,25 @@ from niaga.sources.store import SalesStore
 SEGMENT_MEASURES = {"Time(Dark)": "time_dark", "Sales": "sales", "Time(Light)": "time_light", "Purchase": "purchase"}
 
 
-def _datasets(rows: DataFrame, surface: str, graph_type: str, label: str | None, at: str, name: Column | str, chart: str | None = None,
-              newest_first: bool = False) -> DataFrame:
+def _datasets(rows: DataFrame, surface: str, graph_type: str, label: str | None, at: str, name: Column | str,
+              chart: str | None = None) -> DataFrame:
     """A row for each value of ``label`` in each ``chart``, with its points in the order of ``at``."""
     column = lambda c: F.col(c) if c else F.lit("")
     name = F.col(name) if isinstance(name, str) else name
     points = F.array_sort(F.collect_list(F.struct(F.col(at).alias("at"), name.alias("name"), F.col("amount_million").alias("value"))))
-    drawn = rows.groupBy(*WK, column(chart).alias("chart"), column(label).alias("label")).agg((F.reverse(points) if newest_first else points).alias("p"))
+    drawn = rows.groupBy(*WK, column(chart).alias("chart"), column(label).alias("label")).agg(points.alias("p"))
     return drawn.select(F.lit(surface).alias("surface"), *WK, F.lit(graph_type).alias("graph_type"), "chart", "label",
                         F.col("p.name").alias("labels"), F.col("p.value").alias("data"))
 
 
+def _series(rows: DataFrame, surface: str, graph_type: str, label: str, chart: str | None = None, newest_first: bool = False) -> DataFrame:
+    """A row for each series of ``rows``, which hold it as arrays in the order of time."""
+    order = F.reverse if newest_first else F.col
+    return series.drawn_series(rows).select(
+        F.lit(surface).alias("surface"), *WK, F.lit(graph_type).alias("graph_type"), (F.col(chart) if chart else F.lit("")).alias("chart"),
+        F.col(label).alias("label"), order("labels").alias("labels"), order("data").alias("data"))
+
+
 def sales_charts(sums: DataFrame, lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """(surface, channel, dt_range, graph_type, chart, label, labels, data, backgroundColor, stack).
 
@@ -45,14 +53,14 @@ def sales_charts(sums: DataFrame, lines: DataFrame, settings: Settings = DEFAULT
         _datasets(rollups.product_by_city(sums, settings), "web", "bar_chart top performing location", "product", "city", "city"),
         _datasets(rollups.product_by_company(sums, settings), "web", "bar_chart top performing company", "product", "company", "company"),
         _datasets(rollups.product_by_company_in_city(sums, settings), "web", "all companies wihtin one city level", "product", "company", "company", "city"),
-        _datasets(series.weekly_product_sales(sums, settings), "web", "bar_com_weeks", "product", "week_start", "week_label", "company", newest_first=True),
-        _datasets(series.monthly_product_sales(sums, settings).withColumnRenamed("month_start", "start"), "mobile", "bar_com_weeks", "product", "start", month, "company"),
+        _series(series.weekly_product_arrays(sums), "web", "bar_com_weeks", "product", "company", newest_first=True),
+        _series(series.product_month_arrays(sums), "mobile", "bar_com_weeks", "product", "company"),
     ]
     by_month = [
         _datasets(monthly(series.monthly_total(sums, settings)), "mobile", "mobile bar monthly country data", None, "start", month),
-        _datasets(monthly(series.monthly_by_province(sums, settings)), "mobile", "mobile bar monthly province data", "province", "start", month),
-        _datasets(monthly(series.monthly_by_city(sums, settings)), "mobile", "mobile bar monthly city data", "city", "start", month),
-        _datasets(monthly(series.monthly_by_company(sums, settings)), "mobile", "mobile bar monthly companies data", "company", "start", month),
+        _series(series.province_month_arrays(sums), "mobile", "mobile bar monthly province data", "province"),
+        _series(series.city_month_arrays(sums), "mobile", "mobile bar monthly city data", "city"),
+        _series(series.company_month_arrays(sums), "mobile", "mobile bar monthly companies data", "company"),
     ]
     styles = dimensions.product_styles(lines.select("sku", "series_num"), settings).select(
         F.concat("sku", F.lit("; Series "), "series_num").alias("label"), F.array("color").alias("backgroundColor"), "stack")

@@ -87,6 +87,15 @@ def test_weekly_series_keeps_last_partial_week(spark):
     assert weeks == [dt.date(2020, 1, 6), dt.date(2020, 1, 13)]
 
 
+def test_a_series_stays_one_row(spark, capsys):
+    """A chart's series is built as arrays, not from a row for each week that is gathered again."""
+    lines = windows.chart_lines(sales(spark, [line(day=dt.date(2020, 1, 6)), line(day=dt.date(2020, 1, 22), row=2)])).localCheckpoint()
+    drawn = series.drawn_series(series.weekly_product_arrays(lines).where("dt_range = '6_month'"))
+    assert [(len(r.labels), r.data) for r in drawn.collect()] == [(3, [1.0, 0.0, 1.0])]
+    drawn.explain()
+    assert "Generate" not in capsys.readouterr().out
+
+
 def test_documents_split_into_parts_keep_every_record(spark):
     rows = spark.createDataFrame([("direct", "6_month", f"P{i}", float(i)) for i in range(7)],
                                  "channel string, dt_range string, province string, amount_million double")
