@@ -96,6 +96,21 @@ def test_a_series_stays_one_row(spark, capsys):
     assert "Generate" not in capsys.readouterr().out
 
 
+def test_a_product_grid_is_made_where_the_companies_are(spark, capsys):
+    """Joined by window alone, all companies of a window would come to one task."""
+    lines = windows.chart_lines(sales(spark, [line(name="A"), line(name="B", series="2", row=2)]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        grid = rollups.product_by_company(lines).where("dt_range = '6_month'")
+        grid.explain()
+        assert sorted((r.company, r["product"], r.amount_million) for r in grid.collect()) == [
+            ("A", "Booster A; Series 1", 1.0), ("A", "Booster A; Series 2", 0.0), ("B", "Booster A; Series 1", 0.0), ("B", "Booster A; Series 2", 1.0)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_documents_split_into_parts_keep_every_record(spark):
     rows = spark.createDataFrame([("direct", "6_month", f"P{i}", float(i)) for i in range(7)],
                                  "channel string, dt_range string, province string, amount_million double")
