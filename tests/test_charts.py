@@ -40,6 +40,13 @@ def test_display_values(spark):
     assert [r[0] for r in again] == ["Kab.Bogor", "City Na", "Kota  Baru"]
 
 
+def test_title_case_of_plain_and_other_letters(spark):
+    """Each run of letters is cased on its own, whatever stands before it."""
+    texts = ["KAB.BOGOR", "o'neil-2b (pUSAT)", "a\tbC d", "", " x", "é.ÀB c", "a\0b\0 c", "straße.ß", None]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(text.title_case("t")).collect()]
+    assert got == ["Kab.Bogor", "O'Neil-2B (Pusat)", "A\tBc D", "", " X", "É.Àb C", "A\0B\0 C", "Straße.Ss", None]
+
+
 def test_window_starts(spark):
     df = sales(spark, [line(day=dt.date(2020, 7, 1)), line(day=dt.date(2019, 12, 31), row=2),
                        line(day=dt.date(2019, 12, 30), row=3)])
