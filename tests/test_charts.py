@@ -162,6 +162,16 @@ def test_charts_are_the_same_from_weekly_sums(spark, data_root, dataset):
     summed.unpersist()
 
 
+def test_weekly_sums_of_lines_with_all_their_windows(spark, data_root):
+    """Each line summed once for all its windows gives the same charts, and a name is cleaned once for all its rows."""
+    lines = Tables(spark, f"{data_root}/sf0.001").invoice_lines
+    one_by_one, summed = windows.chart_lines(lines), windows.weekly_sums(windows.window_lines(lines, once=True)).cache()
+    assert "dt_ranges" not in summed.columns and "initcap" not in summed._jdf.queryExecution().toString().lower()
+    for chart in (rollups.sales_by_location, rollups.city_share, rollups.company_share, series.weekly_product_sales, series.monthly_by_company):
+        assert sorted(map(str, chart(one_by_one).collect())) == sorted(map(str, chart(summed).collect())), chart.__name__
+    summed.unpersist()
+
+
 def test_documents_hold_what_clients_draw(spark, data_root):
     """Every document parses; labels, datasets and colours fit each other; parts add up to the flat charts."""
     lines = windows.chart_lines(Tables(spark, f"{data_root}/sf0.001").invoice_lines).cache()
